@@ -89,9 +89,10 @@ def clean_body(c, max_chars: int = CLEAN_BODY_MAX_CHARS) -> Column:
 
 
 def subject_key(c) -> Column:
-    """Subject trimmed, with a placeholder for a null or empty one."""
-    s = strip_ws(c)
-    return F.when(s.isNull() | (s == ""), F.lit(NO_SUBJECT)).otherwise(s)
+    """Display subject: a placeholder for a null or empty subject, else the
+    subject trimmed."""
+    s = _col(c)
+    return F.when(s.isNull() | (s == ""), F.lit(NO_SUBJECT)).otherwise(strip_ws(s))
 
 
 def title_case(c) -> Column:

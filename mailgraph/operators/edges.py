@@ -97,13 +97,17 @@ def edge_table(contacts: DataFrame) -> DataFrame:
     return finish_edges(edge_partials(contacts))
 
 
+def valid_edge_rule() -> F.Column:
+    """Rule for stored edges the graph computation accepts: both ends
+    non-empty and a positive weight."""
+    return (F.col("src").isNotNull() & (F.col("src") != "")
+            & F.col("dst").isNotNull() & (F.col("dst") != "")
+            & F.col("weight").isNotNull() & (F.col("weight") > 0))
+
+
 def valid_edges(edge_docs: DataFrame) -> DataFrame:
-    """Stored edges the graph computation accepts: both ends non-empty and
-    a positive weight. Values are kept exactly as stored."""
-    ok = (F.col("src").isNotNull() & (F.col("src") != "")
-          & F.col("dst").isNotNull() & (F.col("dst") != "")
-          & F.col("weight").isNotNull() & (F.col("weight") > 0))
-    return edge_docs.where(ok).select("edge_id", "src", "dst", "weight")
+    """Accepted stored edges, values kept exactly as stored."""
+    return edge_docs.where(valid_edge_rule()).select("edge_id", "src", "dst", "weight")
 
 
 def edge_store_audit(edge_docs: DataFrame) -> DataFrame:
