@@ -65,3 +65,36 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Operators that run Python on executors (pandas UDFs, mapInPandas) call
+    this once per session: the package is zipped into the shared
+    checkpoint folder and added with addPyFile, which Spark distributes to
+    every executor. Harmless when the package is already installed there.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = scratch_dir(spark, "pyfiles")
+    local = folder.removeprefix("file:")
+    if not os.path.isdir(local):
+        local = tempfile.mkdtemp(prefix="mailgraph-pyfiles-")
+    target = os.path.join(local, "mailgraph.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

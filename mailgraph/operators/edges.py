@@ -13,12 +13,12 @@ from mailgraph.schemas import EDGE_COLUMNS
 EDGE_KEY = ("src", "dst")
 
 
-def email_edges(scored_signed: DataFrame) -> DataFrame:
+def email_edges(scored_signed: DataFrame, carry=()) -> DataFrame:
     """One row per (doc_id, distinct recipient) with sender != recipient.
 
     src is the trimmed, lower-cased sender (mail without '@' in it gives no
     rows); recipients are the distinct lower-cased addresses of to, cc and
-    bcc.
+    bcc. `carry` names extra columns to keep on every row.
     """
     src = text.norm_address("sender")
     return (scored_signed
@@ -26,7 +26,7 @@ def email_edges(scored_signed: DataFrame) -> DataFrame:
             .where(F.col("src").isNotNull() & F.col("src").contains("@"))
             .select("doc_id", "src",
                     F.explode(text.recipients("to", "cc", "bcc")).alias("dst"),
-                    "sent_at", "subject", "signed_sentiment")
+                    "sent_at", "subject", "signed_sentiment", *carry)
             .where(F.col("dst") != F.col("src")))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailgraph.config import INTERNAL_MARKER
+from mailgraph.config import INTERNAL_MARKER, ship_package
 from mailgraph.functions import text
 from mailgraph.operators.edges import valid_edge_rule
 
@@ -189,6 +189,7 @@ def approx_top_subjects(dedup: DataFrame, k: int = 20, capacity: int = 2000) ->
     0.0005 * N of the exact count and every clearly frequent subject ranks
     within the top k.
     """
+    ship_package(dedup.sparkSession)
     keys = dedup.select(text.subject_key("subject").alias("key"))
     schema = T.StructType([T.StructField("key", T.StringType()),
                            T.StructField("n", T.LongType())])

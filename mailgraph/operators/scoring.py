@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailgraph.config import PRIMARY_MODEL, SECONDARY_MODEL
+from mailgraph.config import PRIMARY_MODEL, SECONDARY_MODEL, ship_package
 from mailgraph.functions import sentiment as S
 from mailgraph.functions import text
 from mailgraph.functions.dates import record_time
@@ -157,6 +157,7 @@ def model_sentiment(bodies: DataFrame, factory: ClassifierFactory,
     `batch_size`, and empty texts are never sent (null label and score).
     Labels are normalized as scorer labels are.
     """
+    ship_package(bodies.sparkSession)
     out_type = T.StructType([T.StructField("label", T.StringType()),
                              T.StructField("score", T.DoubleType())])
 

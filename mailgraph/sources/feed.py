@@ -70,13 +70,14 @@ def kafka_options(bootstrap_servers: str, topic: str,
 def read_feed_stream(spark: SparkSession, source: str = "files",
                      path: str | None = None,
                      max_files_per_trigger: int | None = None,
-                     kafka: dict | None = None) -> DataFrame:
+                     kafka: dict | None = None,
+                     file_glob: str | None = None) -> DataFrame:
     """The feed as a streaming DataFrame with the feed schema.
 
     source='kafka' reads a topic (options from `kafka_options`) and maps
     Kafka's columns onto the feed schema; source='files' reads parquet feed
-    files from a folder (or one file), at most `max_files_per_trigger` per
-    micro-batch.
+    files from a folder (optionally only names matching `file_glob`), at
+    most `max_files_per_trigger` per micro-batch.
     """
     if source == "kafka":
         raw = spark.readStream.format("kafka").options(**(kafka or {})).load()
@@ -86,6 +87,8 @@ def read_feed_stream(spark: SparkSession, source: str = "files",
             F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"))
     reader = spark.readStream.schema(FEED_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailgraph.config import EXPORT_BATCH_SIZE
+from mailgraph.config import EXPORT_BATCH_SIZE, ship_package
 from mailgraph.schemas import RECORD_FIELDS
 
 
@@ -55,6 +55,7 @@ def write_record_batches(records: DataFrame, out_dir: str,
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
     spark = records.sparkSession
+    ship_package(spark)
     fs, target = _hadoop_fs(spark, out_dir)
     existing = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
         out_dir.rstrip("/") + "/batch_*.json"))
