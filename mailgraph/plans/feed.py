@@ -17,57 +17,57 @@ def _feed(spark: SparkSession, base: str) -> DataFrame:
     return TB.read_table(spark, base, TB.MAIL_FEED)
 
 
-def decoded(spark: SparkSession, base: str) -> DataFrame:
+def decode_feed(spark: SparkSession, base: str) -> DataFrame:
     return FD.decode_feed(_feed(spark, base))
 
 
-def quarantined(spark: SparkSession, base: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return FD.feed_quarantine(_feed(spark, base))
 
 
-def dedup(spark: SparkSession, base: str) -> DataFrame:
-    return R.dedup_emails(decoded(spark, base))
+def dedup_emails(spark: SparkSession, base: str) -> DataFrame:
+    return R.dedup_emails(decode_feed(spark, base))
 
 
-def normalized_scores(spark: SparkSession, base: str) -> DataFrame:
+def normalize_scores(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return SC.normalize_scores(TB.read_table(spark, base, TB.MODEL_SCORES))
 
 
-def scored(spark: SparkSession, base: str) -> DataFrame:
-    return SC.scored_emails(dedup(spark, base), normalized_scores(spark, base))
+def scored_emails(spark: SparkSession, base: str) -> DataFrame:
+    return SC.scored_emails(dedup_emails(spark, base), normalize_scores(spark, base))
 
 
 def scored_signed(spark: SparkSession, base: str) -> DataFrame:
-    return SC.with_signed_sentiment(scored(spark, base))
+    return SC.with_signed_sentiment(scored_emails(spark, base))
 
 
-def contacts(spark: SparkSession, base: str) -> DataFrame:
+def email_edges(spark: SparkSession, base: str) -> DataFrame:
     return E.email_edges(scored_signed(spark, base))
 
 
 def doc_ids(spark: SparkSession, base: str) -> DataFrame:
-    return R.doc_ids(decoded(spark, base))
+    return R.doc_ids(decode_feed(spark, base))
 
 
 def dedup_by_message_id(spark: SparkSession, base: str) -> DataFrame:
-    return R.dedup_by_message_id(decoded(spark, base))
+    return R.dedup_by_message_id(decode_feed(spark, base))
 
 
 def typed_emails(spark: SparkSession, base: str) -> DataFrame:
-    return R.typed_emails(dedup(spark, base))
+    return R.typed_emails(dedup_emails(spark, base))
 
 
 def recipient_lists(spark: SparkSession, base: str) -> DataFrame:
-    return R.recipient_lists(dedup(spark, base))
+    return R.recipient_lists(dedup_emails(spark, base))
 
 
 def clean_bodies(spark: SparkSession, base: str) -> DataFrame:
-    return R.clean_bodies(dedup(spark, base))
+    return R.clean_bodies(dedup_emails(spark, base))
 
 
 def signed_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    return SC.signed_sentiment(scored(spark, base))
+    return SC.signed_sentiment(scored_emails(spark, base))
 
 
 def email_edges_to_only(spark: SparkSession, base: str) -> DataFrame:
@@ -75,7 +75,7 @@ def email_edges_to_only(spark: SparkSession, base: str) -> DataFrame:
 
 
 def edge_table(spark: SparkSession, base: str) -> DataFrame:
-    return E.edge_table(contacts(spark, base))
+    return E.edge_table(email_edges(spark, base))
 
 
 def lexicon_sentiment(spark: SparkSession, base: str) -> DataFrame:
@@ -83,12 +83,12 @@ def lexicon_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scorer_agreement(spark: SparkSession, base: str) -> DataFrame:
-    return SC.scorer_agreement(normalized_scores(spark, base))
+    return SC.scorer_agreement(normalize_scores(spark, base))
 
 
 def sentiment_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return SC.sentiment_distribution(scored(spark, base))
+    return SC.sentiment_distribution(scored_emails(spark, base))
 
 
 def sender_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    return SC.sender_sentiment(scored(spark, base))
+    return SC.sender_sentiment(scored_emails(spark, base))

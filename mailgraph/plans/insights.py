@@ -17,7 +17,7 @@ DEFAULT_PERSON_A = "toren.quellbrook@corvane.example"
 
 
 def address_names(spark: SparkSession, base: str) -> DataFrame:
-    return N.address_names(F.dedup(spark, base))
+    return N.address_names(F.dedup_emails(spark, base))
 
 
 def display_names(spark: SparkSession, base: str) -> DataFrame:
@@ -25,15 +25,15 @@ def display_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def folder_names(spark: SparkSession, base: str) -> DataFrame:
-    return N.folder_names(F.decoded(spark, base))
+    return N.folder_names(F.decode_feed(spark, base))
 
 
 def sender_names(spark: SparkSession, base: str) -> DataFrame:
-    return N.sender_names(F.dedup(spark, base))
+    return N.sender_names(F.dedup_emails(spark, base))
 
 
 def email_name_map(spark: SparkSession, base: str) -> DataFrame:
-    return N.email_name_map(GP.edge_docs(spark, base), F.dedup(spark, base))
+    return N.email_name_map(GP.edge_docs(spark, base), F.dedup_emails(spark, base))
 
 
 def people_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -49,11 +49,11 @@ def people_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recent_emails(spark: SparkSession, base: str) -> DataFrame:
-    return RK.recent_emails(F.scored(spark, base))
+    return RK.recent_emails(F.scored_emails(spark, base))
 
 
 def latest_sent(spark: SparkSession, base: str) -> DataFrame:
-    return RK.latest_sent(F.scored(spark, base))
+    return RK.latest_sent(F.scored_emails(spark, base))
 
 
 def recent_mail_list(spark: SparkSession, base: str) -> DataFrame:
@@ -61,24 +61,24 @@ def recent_mail_list(spark: SparkSession, base: str) -> DataFrame:
 
 
 def traffic_by_scope(spark: SparkSession, base: str) -> DataFrame:
-    return RK.traffic_by_scope(F.contacts(spark, base))
+    return RK.traffic_by_scope(F.email_edges(spark, base))
 
 
 def approx_degrees(spark: SparkSession, base: str) -> DataFrame:
-    return G.approx_degrees(F.contacts(spark, base))
+    return G.approx_degrees(F.email_edges(spark, base))
 
 
 def approx_top_subjects(spark: SparkSession, base: str) -> DataFrame:
-    return RK.approx_top_subjects(F.dedup(spark, base))
+    return RK.approx_top_subjects(F.dedup_emails(spark, base))
 
 
 def pair_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return PR.pair_matrix(F.contacts(spark, base))
+    return PR.pair_matrix(F.email_edges(spark, base))
 
 
 def default_pair(spark: SparkSession, base: str, a: str = DEFAULT_PERSON_A) -> tuple[str, str]:
     """Person a and a's most frequent recipient (ties by address)."""
-    b = PR.busiest_recipient(F.contacts(spark, base), a)
+    b = PR.busiest_recipient(F.email_edges(spark, base), a)
     return a, b or ""
 
 

@@ -75,12 +75,13 @@ def stream_dedup_emails(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/emails")
 
 
-def scored_emails(spark: SparkSession, base: str) -> DataFrame:
+def build_email_table(spark: SparkSession, base: str) -> DataFrame:
     """Build and write the keyed email table; return it as written."""
-    return J.write_email_table(FP.scored(spark, base), scratch_dir(spark, "emails"))
+    return J.write_email_table(FP.scored_emails(spark, base), scratch_dir(spark, "emails"))
 
 
-def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+def write_feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Write the quarantine table of undecodable feed values; return it."""
     use_utc(spark)
     feed = TB.read_table(spark, base, TB.MAIL_FEED)
     return J.write_quarantine(feed, scratch_dir(spark, "quarantine"))
@@ -90,7 +91,7 @@ def edge_store_merge(spark: SparkSession, base: str) -> DataFrame:
     """Upsert the feed's edges into the stored edge table."""
     use_utc(spark)
     store = TB.read_table(spark, base, TB.EDGE_DOCS)
-    new = E.edge_table(FP.contacts(spark, base))
+    new = E.edge_table(FP.email_edges(spark, base))
     root = scratch_dir(spark, "edge-store")
     return J.upsert_edge_store(store, new, f"{root}/edges", batch_tag=base,
                                ledger=f"{root}/_merged_batches")

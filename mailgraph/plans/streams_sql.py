@@ -33,3 +33,57 @@ FROM (SELECT src, dst, count(*) AS weight, min(ts) AS first_contact_at, max(ts)
       FROM c GROUP BY src, dst) a
 LEFT JOIN pick p ON p.src = a.src AND p.dst = a.dst
 """
+
+EDGE_STORE_MERGE_SQL = FQ._with(FQ.DECODED, FQ.KEYED, FQ.DEDUP, FQ.CLEAN, FQ.SCORES, FQ.SCORED,
+                                FQ.EDGES) + """
+, j AS (
+  SELECT s.edge_id AS s_edge_id, s.src AS s_src, s.dst AS s_dst, s.weight AS s_weight,
+         s.first_contact_at AS s_first, s.last_contact_at AS s_last,
+         s.sample_subject AS s_subject, s.sentiment_sum AS s_sum, s.avg_sentiment AS s_avg,
+         n.*
+  FROM edge_docs s FULL OUTER JOIN edge_table n ON s.src = n.src AND s.dst = n.dst
+)
+SELECT
+  CASE WHEN src IS NULL THEN s_edge_id WHEN s_edge_id IS NOT NULL THEN s_edge_id ELSE edge_id END AS edge_id,
+  CASE WHEN src IS NULL THEN s_src ELSE src END AS src,
+  CASE WHEN src IS NULL THEN s_dst ELSE dst END AS dst,
+  CAST(CASE WHEN src IS NULL THEN s_weight ELSE coalesce(s_weight, 0) + weight END AS BIGINT) AS weight,
+  CASE WHEN src IS NULL THEN s_first ELSE least(s_first, first_contact_at) END AS first_contact_at,
+  CASE WHEN src IS NULL THEN s_last ELSE greatest(s_last, last_contact_at) END AS last_contact_at,
+  CASE WHEN src IS NULL THEN s_subject ELSE coalesce(sample_subject, s_subject) END AS sample_subject,
+  CASE WHEN src IS NULL THEN s_sum ELSE coalesce(s_sum, 0.0) + sentiment_sum END AS sentiment_sum,
+  CASE WHEN src IS NULL THEN s_avg
+       WHEN s_edge_id IS NULL THEN avg_sentiment
+       WHEN coalesce(s_weight, 0) + weight > 0
+         THEN (coalesce(s_sum, 0.0) + sentiment_sum) / (coalesce(s_weight, 0) + weight)
+       ELSE 0.0 END AS avg_sentiment
+FROM j
+"""
+
+INGEST_PROGRESS_SQL = FQ._with(FQ.DECODED, FQ.KEYED) + """
+, h AS (SELECT date_trunc('hour', arrived_at) AS hour, count(*) AS n FROM mail_feed GROUP BY 1),
+spine AS (
+  SELECT unnest(generate_series((SELECT min(hour) FROM h), (SELECT max(hour) FROM h),
+                                INTERVAL 1 HOUR)) AS hour
+),
+fd AS (SELECT doc_id, min(date_trunc('hour', arrived_at)) AS hour FROM keyed_ok GROUP BY doc_id),
+nd AS (SELECT hour, count(*) AS n FROM fd GROUP BY hour),
+t AS (
+  SELECT s.hour, coalesce(h.n, 0) AS rows_arrived,
+         sum(coalesce(h.n, 0)) OVER (ORDER BY s.hour) AS rows_so_far,
+         sum(coalesce(nd.n, 0)) OVER (ORDER BY s.hour) AS docs_so_far
+  FROM spine s LEFT JOIN h ON h.hour = s.hour LEFT JOIN nd ON nd.hour = s.hour
+)
+SELECT hour, rows_arrived, CAST(rows_so_far AS BIGINT) AS rows_so_far,
+       CAST(docs_so_far AS BIGINT) AS docs_so_far,
+       rows_so_far / (SELECT count(*) FROM mail_feed) AS progress, rows_arrived / 3600.0 AS rate_per_s
+FROM t
+"""
+
+TABLE_COUNTS_SQL = """
+SELECT 'mail_feed' AS table_name, count(*) AS n_rows FROM mail_feed
+UNION ALL SELECT 'mail_raw', count(*) FROM mail_raw
+UNION ALL SELECT 'model_scores', count(*) FROM model_scores
+UNION ALL SELECT 'edge_docs', count(*) FROM edge_docs
+UNION ALL SELECT 'sentiment_lexicon', count(*) FROM sentiment_lexicon
+"""

@@ -7,18 +7,18 @@ from mailgraph.plans import feed_sql as Q
 from tests.compare import assert_same_rows, duck
 
 CASES = [
-    ("decoded", Q.DECODE_FEED_SQL, ()),
-    ("quarantined", Q.FEED_QUARANTINE_SQL, ()),
+    ("decode_feed", Q.DECODE_FEED_SQL, ()),
+    ("feed_quarantine", Q.FEED_QUARANTINE_SQL, ()),
     ("doc_ids", Q.DOC_IDS_SQL, ()),
-    ("dedup", Q.DEDUP_EMAILS_SQL, ()),
+    ("dedup_emails", Q.DEDUP_EMAILS_SQL, ()),
     ("dedup_by_message_id", Q.DEDUP_BY_MESSAGE_ID_SQL, ()),
     ("typed_emails", Q.TYPED_EMAILS_SQL, ()),
     ("recipient_lists", Q.RECIPIENT_LISTS_SQL, ()),
     ("clean_bodies", Q.CLEAN_BODIES_SQL, ()),
-    ("normalized_scores", Q.NORMALIZE_SCORES_SQL, ()),
-    ("scored", Q.SCORED_EMAILS_SQL, ("ingested_at",)),
+    ("normalize_scores", Q.NORMALIZE_SCORES_SQL, ()),
+    ("scored_emails", Q.SCORED_EMAILS_SQL, ("ingested_at",)),
     ("signed_sentiment", Q.SIGNED_SENTIMENT_SQL, ()),
-    ("contacts", Q.EMAIL_EDGES_SQL, ()),
+    ("email_edges", Q.EMAIL_EDGES_SQL, ()),
     ("edge_table", Q.EDGE_TABLE_SQL, ()),
     ("email_edges_to_only", Q.EMAIL_EDGES_TO_ONLY_SQL, ()),
     ("lexicon_sentiment", Q.LEXICON_SENTIMENT_SQL, ()),

@@ -96,7 +96,7 @@ def test_dedup_stream_keeps_one_delivery_per_doc(spark, odd, tmp_path):
     got = spark.read.parquet(out)
     from mailgraph.plans import feed as FP
     from mailgraph.operators import records as R
-    decoded = R.with_doc_ids(FP.decoded(spark, odd))
+    decoded = R.with_doc_ids(FP.decode_feed(spark, odd))
     assert got.count() == got.select("doc_id").distinct().count()
     assert got.select("doc_id").distinct().count() == decoded.select("doc_id").distinct().count()
     cols = [c for c in got.columns]
