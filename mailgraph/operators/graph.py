@@ -2,9 +2,9 @@
 weighted), weakly connected components, per-person metrics, community
 summaries, graph stats and approximate distinct-correspondent counts.
 
-Iterative algorithms are DataFrame loops. Lineage is cut with reliable
-checkpoints in the session's checkpoint folder, so a lost executor only
-recomputes from the last checkpoint.
+Iterative algorithms are DataFrame loops. Lineage is cut every few rounds
+with reliable checkpoints in the session's checkpoint folder, so a lost
+executor only recomputes from the last checkpoint.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailgraph.config import INTERNAL_MARKER, PAGERANK_ITERATIONS, PAGERANK_RESET, checkpoint_root
+from mailgraph.config import INTERNAL_MARKER, PAGERANK_ITERATIONS, PAGERANK_RESET
 from mailgraph.operators.edges import valid_edges
+from mailgraph.operators.lineage import cut, pinned
 
-# Checkpoint iterative state every this many rounds.
-CHECKPOINT_EVERY = 3
+# Write iterative state every this many rounds.
+CHECKPOINT_EVERY = 5
 # Safety bound on component rounds; the algorithm needs O(log^2 n) rounds.
 MAX_COMPONENT_ROUNDS = 200
 
@@ -49,20 +50,28 @@ def degrees(valid: DataFrame) -> DataFrame:
 
 def _pagerank(edges: DataFrame, verts: DataFrame, reset: float, iterations: int) -> DataFrame:
     """edges: (src, dst, share) where share is the fraction of src's rank
-    passed to dst; verts: (id). Returns (email, pagerank) summing to N."""
-    checkpoint_root(edges.sparkSession)
-    links = edges.repartition("src").checkpoint()
-    ids = verts.select(F.col("email").alias("id")).repartition("id").checkpoint()
-    ranks = ids.select("id", F.lit(1.0).alias("rank"))
+    passed to dst; verts: (email). Returns (email, pagerank) summing to N.
+
+    Links are hash-partitioned by src once and kept, so each round's join
+    with the ranks (which leave the per-vertex sum partitioned by vertex)
+    shuffles neither side; the one shuffle per round is the per-destination
+    sum, partially aggregated map-side. Every vertex contributes a zero row
+    to that sum, so vertices without in-links keep a rank without a join
+    against the vertex list.
+    """
+    links = pinned(edges.repartition("src"))
+    zero = verts.select(F.col("email").alias("dst"), F.lit(0.0).alias("c"))
+    ranks = verts.select(F.col("email").alias("id"), F.lit(1.0).alias("rank"))
     for i in range(1, iterations + 1):
-        sums = (links.join(ranks, links.src == ranks.id)
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("s")))
-        ranks = (ids.join(sums, ids.id == sums.dst, "left")
-                 .select("id", (F.lit(reset) + F.lit(1.0 - reset)
-                                * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")))
+        contrib = (links.join(ranks, links.src == ranks.id)
+                   .select("dst", (F.col("rank") * F.col("share")).alias("c")))
+        ranks = (contrib.unionByName(zero).groupBy("dst").agg(F.sum("c").alias("s"))
+                 .select(F.col("dst").alias("id"),
+                         (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("rank")))
         if i % CHECKPOINT_EVERY == 0 or i == iterations:
-            ranks = ranks.checkpoint()
+            ranks = cut(ranks)
     totals = ranks.agg(F.count("*").alias("n"), F.sum("rank").alias("total")).first()
+    links.unpersist()
     scale = (totals["n"] / totals["total"]) if totals["total"] else 1.0
     return ranks.select(F.col("id").alias("email"), (F.col("rank") * F.lit(scale)).alias("pagerank"))
 
@@ -106,12 +115,10 @@ def connected_components(valid: DataFrame) -> DataFrame:
     component's minimum. Rounds are checkpointed; a heavy hub is handled by
     map-side partial aggregation of the per-node minimum.
     """
-    spark = valid.sparkSession
-    checkpoint_root(spark)
     verts = vertices(valid)
-    e = (valid.where(F.col("src") != F.col("dst"))
-         .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-         .distinct().checkpoint())
+    e = cut(valid.where(F.col("src") != F.col("dst"))
+            .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+            .distinct())
     for _ in range(MAX_COMPONENT_ROUNDS):
         # Large star: link every larger neighbour of x to min(N(x) + x).
         both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).union(
@@ -126,7 +133,7 @@ def connected_components(valid: DataFrame) -> DataFrame:
                  .select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(m.select("u", F.col("m").alias("v")))
                  .distinct())
-        e = small.checkpoint()
+        e = cut(small)
         if _is_star_forest(e):
             break
     else:

@@ -47,12 +47,22 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
         latest = R.keep_latest(kept, "message_id").select(
             "message_id", "file_path", "sender", "to", "sent_at", "subject", *DELIVERY)
         L.write_batch(latest, root, L.RECORDS, run, batch_id)
+        spark = batch.sparkSession
         if batch_id % recompute_every == 0:
-            refresh_graph_metrics(read_graph_edges(batch.sparkSession, root), f"{root}/graph")
+            refresh_graph_metrics(read_graph_edges(spark, root), f"{root}/graph")
+            _mark(spark, root, f"refreshed {run} {batch_id}")
+        else:
+            _mark(spark, root, f"pending {run} {batch_id}")
     finally:
         batch.unpersist()
 
 
+def _mark(spark: SparkSession, root: str, state: str) -> None:
+    """Record whether the latest batch's edges are in the graph snapshot."""
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write \
+        .mode("overwrite").text(f"{root}/_graph_state")
+
+
 def run_graph_stream(spark: SparkSession, root: str, checkpoint: str,
                      feed_path: str | None = None, kafka: dict | None = None,
                      recompute_every: int = 10, max_files_per_trigger: int | None = None,
@@ -68,5 +78,11 @@ def run_graph_stream(spark: SparkSession, root: str, checkpoint: str,
 
 
 def finish_graph_stream(spark: SparkSession, root: str) -> None:
-    """Final graph refresh once the stream has stopped."""
-    refresh_graph_metrics(read_graph_edges(spark, root), f"{root}/graph")
+    """Final graph refresh once the stream has stopped, unless the last
+    micro-batch already refreshed the snapshot."""
+    try:
+        state = spark.read.text(f"{root}/_graph_state").first()[0]
+    except Exception:
+        state = "pending"
+    if not state.startswith("refreshed"):
+        refresh_graph_metrics(read_graph_edges(spark, root), f"{root}/graph")
