@@ -16,8 +16,12 @@ from mailgraph.config import INTERNAL_MARKER, PAGERANK_ITERATIONS, PAGERANK_RESE
 from mailgraph.operators.edges import valid_edges
 from mailgraph.operators.lineage import cut, pinned
 
-# Write iterative state every this many rounds.
+# Cut iterative state every this many rounds.
 CHECKPOINT_EVERY = 5
+# Out-links above which a source's links are spread over several tasks,
+# and the most such heavy sources (their ranks are broadcast each round).
+SOURCE_SPLIT = 100_000
+MAX_HEAVY_SOURCES = 1_000_000
 # Safety bound on component rounds; the algorithm needs O(log^2 n) rounds.
 MAX_COMPONENT_ROUNDS = 200
 
@@ -48,53 +52,79 @@ def degrees(valid: DataFrame) -> DataFrame:
             .withColumn("total_degree", F.col("in_degree") + F.col("out_degree")))
 
 
-def _pagerank(edges: DataFrame, verts: DataFrame, reset: float, iterations: int) -> DataFrame:
-    """edges: (src, dst, share) where share is the fraction of src's rank
-    passed to dst; verts: (email). Returns (email, pagerank) summing to N.
-
-    Links are hash-partitioned by src once and kept, so each round's join
-    with the ranks (which leave the per-vertex sum partitioned by vertex)
-    shuffles neither side; the one shuffle per round is the per-destination
-    sum, partially aggregated map-side. Every vertex contributes a zero row
-    to that sum, so vertices without in-links keep a rank without a join
-    against the vertex list.
+def _pagerank(weighted_edges: DataFrame, verts: DataFrame, reset: float, iterations: int,
+              source_split: int | None = None) -> DataFrame:
+    """weighted_edges: distinct (src, dst, w); verts: (email). Each source
+    passes its rank to its out-links in proportion to w. Returns (email,
+    pagerank), scaled to sum to the vertex count.
+
+    Links of ordinary sources are hash-partitioned by src once and kept, so
+    each round's join with the ranks (which leave the per-vertex sum
+    partitioned by vertex) shuffles neither side; the one shuffle per round
+    is the per-destination sum, partially aggregated map-side. Every vertex
+    contributes a zero row to that sum, so vertices without in-links keep a
+    rank without a join against the vertex list.
+
+    Sources with more than `source_split` out-links are heavy: their links
+    are spread over (src, hash(dst) mod k) partitions, and their ranks (a
+    set of at most edges / source_split rows, counted before use) are
+    broadcast to them, so one sender holding a large share of all edges
+    does not load one task.
     """
-    links = pinned(edges.repartition("src"))
+    spark = weighted_edges.sparkSession
+    per_src = weighted_edges.groupBy("src").agg(F.count("*").alias("n"), F.sum("w").alias("wsum"))
+    n_edges = weighted_edges.count()
+    split = source_split or max(SOURCE_SPLIT, -(-n_edges // MAX_HEAVY_SOURCES))
+    heavy_srcs = pinned(per_src.where(F.col("n") > split)
+                        .select("src", F.ceil(F.col("n") / split).cast("int").alias("k")))
+    n_heavy = heavy_srcs.count()
+    links = (weighted_edges.join(per_src, "src")
+             .select("src", "dst", (F.col("w") / F.col("wsum")).alias("share")))
+    light = pinned(links.join(F.broadcast(heavy_srcs), "src", "left_anti").repartition("src"))
+    heavy = None
+    if n_heavy:
+        heavy = pinned(links.join(F.broadcast(heavy_srcs), "src")
+                       .withColumn("b", F.pmod(F.xxhash64("dst"), F.col("k")))
+                       .repartition("src", "b").drop("b", "k"))
     zero = verts.select(F.col("email").alias("dst"), F.lit(0.0).alias("c"))
     ranks = verts.select(F.col("email").alias("id"), F.lit(1.0).alias("rank"))
     for i in range(1, iterations + 1):
-        contrib = (links.join(ranks, links.src == ranks.id)
+        contrib = (light.join(ranks, light.src == ranks.id)
                    .select("dst", (F.col("rank") * F.col("share")).alias("c")))
+        if heavy is not None:
+            hot = ranks.join(F.broadcast(heavy_srcs.select(F.col("src").alias("id"))), "id", "left_semi")
+            contrib = contrib.unionByName(
+                heavy.join(F.broadcast(hot), heavy.src == hot.id)
+                .select("dst", (F.col("rank") * F.col("share")).alias("c")))
         ranks = (contrib.unionByName(zero).groupBy("dst").agg(F.sum("c").alias("s"))
                  .select(F.col("dst").alias("id"),
                          (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("rank")))
         if i % CHECKPOINT_EVERY == 0 or i == iterations:
             ranks = cut(ranks)
     totals = ranks.agg(F.count("*").alias("n"), F.sum("rank").alias("total")).first()
-    links.unpersist()
+    for df in (light, heavy, heavy_srcs):
+        if df is not None:
+            df.unpersist()
     scale = (totals["n"] / totals["total"]) if totals["total"] else 1.0
     return ranks.select(F.col("id").alias("email"), (F.col("rank") * F.lit(scale)).alias("pagerank"))
 
 
 def pagerank(valid: DataFrame, reset: float = PAGERANK_RESET,
-             iterations: int = PAGERANK_ITERATIONS) -> DataFrame:
+             iterations: int = PAGERANK_ITERATIONS, source_split: int | None = None) -> DataFrame:
     """PageRank over distinct directed edges (weight ignored): ranks start
     at 1.0, r' = reset + (1 - reset) * sum r(u)/outdeg(u); after the last
     round ranks are scaled to sum to the vertex count."""
-    e = distinct_edges(valid)
-    out = e.groupBy("src").agg(F.count("*").alias("outdeg"))
-    links = e.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("share"))
-    return _pagerank(links, vertices(valid), reset, iterations)
+    e = distinct_edges(valid).withColumn("w", F.lit(1.0))
+    return _pagerank(e, vertices(valid), reset, iterations, source_split)
 
 
 def weighted_pagerank(valid: DataFrame, reset: float = PAGERANK_RESET,
-                      iterations: int = PAGERANK_ITERATIONS) -> DataFrame:
+                      iterations: int = PAGERANK_ITERATIONS,
+                      source_split: int | None = None) -> DataFrame:
     """PageRank where each edge passes rank in proportion to its summed
     weight among the source's out-edges."""
     e = valid.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
-    out = e.groupBy("src").agg(F.sum("w").alias("wsum"))
-    links = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("wsum")).alias("share"))
-    return _pagerank(links, vertices(valid), reset, iterations)
+    return _pagerank(e, vertices(valid), reset, iterations, source_split)
 
 
 def _is_star_forest(e: DataFrame) -> bool:
