@@ -18,10 +18,18 @@ from mailgraph.operators.records import keep_latest
 from mailgraph.schemas import SCORED_EMAIL_COLUMNS
 
 
-def normalize_scores(scores: DataFrame) -> DataFrame:
+def normalize_scores(scores: DataFrame, model: str | None = None) -> DataFrame:
     """One row per (doc_key, model): the latest scoring, label normalized,
-    score null when missing, not finite, or when the label is null."""
-    latest = keep_latest(scores, ["doc_key", "model"], order=("scored_at",))
+    score null when missing, not finite, or when the label is null.
+
+    With `model`, only that model's rows are kept and the latest is taken
+    per doc_key, so the result is already partitioned by doc_key for a
+    join with the email table.
+    """
+    if model is not None:
+        latest = keep_latest(scores.where(F.col("model") == model), "doc_key", order=("scored_at",))
+    else:
+        latest = keep_latest(scores, ["doc_key", "model"], order=("scored_at",))
     sentiment = S.normalize_label("label")
     return latest.select(
         "doc_key", "model",

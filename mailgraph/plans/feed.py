@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailgraph.config import use_utc
+from mailgraph.config import PRIMARY_MODEL, use_utc
 from mailgraph.operators import edges as E
 from mailgraph.operators import records as R
 from mailgraph.operators import scoring as SC
@@ -35,7 +35,8 @@ def normalize_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scored_emails(spark: SparkSession, base: str) -> DataFrame:
-    return SC.scored_emails(dedup_emails(spark, base), normalize_scores(spark, base))
+    scores = SC.normalize_scores(TB.read_table(spark, base, TB.MODEL_SCORES), model=PRIMARY_MODEL)
+    return SC.scored_emails(dedup_emails(spark, base), scores, model=PRIMARY_MODEL)
 
 
 def scored_signed(spark: SparkSession, base: str) -> DataFrame:

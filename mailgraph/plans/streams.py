@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailgraph.config import scratch_dir, use_utc
+from mailgraph.config import PRIMARY_MODEL, scratch_dir, use_utc
 from mailgraph.operators import edges as E
 from mailgraph.operators import progress as PG
 from mailgraph.operators import scoring as SC
@@ -28,7 +28,7 @@ def _feed_files(base: str) -> dict:
 def _run_sentiment(spark: SparkSession, base: str) -> str:
     use_utc(spark)
     root = scratch_dir(spark, "sentiment-stream")
-    scores = SC.normalize_scores(TB.read_table(spark, base, TB.MODEL_SCORES))
+    scores = SC.normalize_scores(TB.read_table(spark, base, TB.MODEL_SCORES), model=PRIMARY_MODEL)
     q = SS.run_sentiment_stream(spark, root, f"{root}/_checkpoint", scores=scores,
                                 **_feed_files(base), trigger=RUN_TO_END)
     q.awaitTermination()

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgraph.config import PRIMARY_MODEL
 from mailgraph.operators import edges as E
+from mailgraph.operators.lineage import cut
 from mailgraph.operators import records as R
 from mailgraph.operators import scoring as SC
 from mailgraph.schemas import SCORED_EMAIL_COLUMNS
@@ -69,7 +71,7 @@ def run_sentiment_stream(spark: SparkSession, root: str, checkpoint: str,
     if kafka is not None:
         kafka = dict(kafka, startingOffsets=L.starting_offsets(spark, root))
     if scores is not None:
-        scores = scores.where(F.col("model") == "distil-sst2-en").checkpoint()
+        scores = cut(scores.where(F.col("model") == PRIMARY_MODEL))
     stream = L.feed_stream(spark, feed_path, kafka, max_files_per_trigger, file_glob)
 
     def handle(batch, batch_id):
