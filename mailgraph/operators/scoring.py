@@ -80,50 +80,35 @@ def signed_sentiment(scored: DataFrame) -> DataFrame:
         "doc_id", "sentiment", "sentiment_score", "signed_sentiment")
 
 
-# Largest lexicon that is inlined into the query plan as literal arrays.
-MAX_INLINE_LEXICON = 10_000
-
-
-def _lexicon_words(lexicon: DataFrame, polarity: str) -> DataFrame:
-    return (lexicon.where(F.col("polarity") == polarity)
-            .select(F.lower(text.strip_ws("word")).alias("word"))
-            .where(F.col("word").isNotNull() & (F.col("word") != ""))
-            .distinct())
+# Largest lexicon broadcast to the tasks; a larger one is joined by shuffle.
+MAX_BROADCAST_LEXICON = 1_000_000
 
 
 def lexicon_sentiment(bodies: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Count lexicon words in each cleaned body.
 
     Tokens: lower-cased clean_body cut at every character outside a-z.
-    A small lexicon (checked: at most MAX_INLINE_LEXICON words) is inlined
-    as two literal arrays, so scoring is a map-only pass with no shuffle;
-    a larger one is joined after exploding tokens.
+    Tokens are exploded and hash-joined with the lexicon (broadcast after a
+    row-count check); hits are summed per document together with one zero
+    row per document, so documents without hits need no join back and the
+    only shuffle carries per-partition partial sums.
     """
-    tokens = F.filter(F.split(F.lower("clean_body"), "[^a-z]+"),
-                      lambda t: F.length(t) > 0)
-    pos_df = _lexicon_words(lexicon, "positive")
-    neg_df = _lexicon_words(lexicon, "negative")
-    n_words = lexicon.count()
-    if n_words <= MAX_INLINE_LEXICON:
-        pos = [r.word for r in pos_df.collect()]
-        neg = [r.word for r in neg_df.collect()]
-        pos_arr = F.array(*[F.lit(w) for w in pos]) if pos else F.array().cast("array<string>")
-        neg_arr = F.array(*[F.lit(w) for w in neg]) if neg else F.array().cast("array<string>")
-        counted = bodies.select(
-            "doc_id",
-            F.size(F.filter(tokens, lambda t: F.array_contains(pos_arr, t))).cast("long").alias("pos_hits"),
-            F.size(F.filter(tokens, lambda t: F.array_contains(neg_arr, t))).cast("long").alias("neg_hits"),
-        )
-    else:
-        words = (pos_df.select("word", F.lit(1).alias("p"), F.lit(0).alias("n"))
-                 .unionByName(neg_df.select("word", F.lit(0).alias("p"), F.lit(1).alias("n")))
-                 .groupBy("word").agg(F.max("p").alias("p"), F.max("n").alias("n")))
-        exploded = bodies.select("doc_id", F.explode(tokens).alias("word"))
-        hits = (exploded.join(words, "word")
-                .groupBy("doc_id").agg(F.sum("p").cast("long").alias("pos_hits"),
-                                       F.sum("n").cast("long").alias("neg_hits")))
-        counted = (bodies.select("doc_id").join(hits, "doc_id", "left")
-                   .fillna(0, ["pos_hits", "neg_hits"]))
+    word = F.lower(text.strip_ws("word"))
+    words = (lexicon.where(F.col("polarity").isin("positive", "negative"))
+             .select(word.alias("word"),
+                     (F.col("polarity") == "positive").cast("int").alias("p"),
+                     (F.col("polarity") == "negative").cast("int").alias("n"))
+             .where(F.col("word").isNotNull() & (F.col("word") != ""))
+             .groupBy("word").agg(F.max("p").alias("p"), F.max("n").alias("n")))
+    if words.count() <= MAX_BROADCAST_LEXICON:
+        words = F.broadcast(words)
+    tokens = F.filter(F.split(F.lower("clean_body"), "[^a-z]+"), lambda t: F.length(t) > 0)
+    hits = (bodies.select("doc_id", F.explode(tokens).alias("word"))
+            .join(words, "word").select("doc_id", "p", "n"))
+    zero = bodies.select("doc_id", F.lit(0).alias("p"), F.lit(0).alias("n"))
+    counted = (hits.unionByName(zero).groupBy("doc_id")
+               .agg(F.sum("p").cast("long").alias("pos_hits"),
+                    F.sum("n").cast("long").alias("neg_hits")))
     p, n = F.col("pos_hits"), F.col("neg_hits")
     sentiment = (F.when(p > n, F.lit("POSITIVE")).when(n > p, F.lit("NEGATIVE")))
     return counted.select(
