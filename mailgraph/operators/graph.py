@@ -223,3 +223,21 @@ __all__ = [
     "vertices", "degrees", "pagerank", "weighted_pagerank", "connected_components",
     "vertex_metrics", "communities", "graph_stats", "approx_degrees", "valid_edges",
 ]
+
+
+def weighted_degrees(valid: DataFrame) -> DataFrame:
+    """Per vertex: mail sent and received, the sums of stored edge weights
+    on its out- and in-edges (every stored row counts), and the number of
+    distinct correspondents on each side."""
+    roles = (valid.select(F.col("src").alias("email"), F.col("weight").alias("w_out"),
+                          F.lit(0).alias("w_in"), F.col("dst").alias("other_out"),
+                          F.lit(None).cast("string").alias("other_in"))
+             .union(valid.select(F.col("dst").alias("email"), F.lit(0).alias("w_out"),
+                                 F.col("weight").alias("w_in"),
+                                 F.lit(None).cast("string").alias("other_out"),
+                                 F.col("src").alias("other_in"))))
+    return (roles.groupBy("email")
+            .agg(F.sum("w_out").cast("long").alias("mails_sent"),
+                 F.sum("w_in").cast("long").alias("mails_received"),
+                 F.count_distinct("other_out").alias("recipients"),
+                 F.count_distinct("other_in").alias("senders")))

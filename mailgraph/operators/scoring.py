@@ -210,3 +210,14 @@ def sender_sentiment(scored: DataFrame) -> DataFrame:
                  F.avg("signed_sentiment").alias("avg_signed"),
                  F.min("sent_at").alias("first_sent_at"),
                  F.max("sent_at").alias("last_sent_at")))
+
+
+def sentiment_by_month(scored: DataFrame) -> DataFrame:
+    """Per calendar month of sent_at (UTC): mail count, scored count and
+    mean signed sentiment (unscored mail counts 0.0). Mail without a send
+    time is left out. One aggregation over a month key."""
+    s = with_signed_sentiment(scored).where(F.col("sent_at").isNotNull())
+    return (s.groupBy(F.date_trunc("month", "sent_at").alias("month"))
+            .agg(F.count("*").alias("n_emails"),
+                 F.count("sentiment").alias("n_scored"),
+                 F.avg("signed_sentiment").alias("avg_signed")))

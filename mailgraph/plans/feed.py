@@ -93,3 +93,7 @@ def sentiment_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 def sender_sentiment(spark: SparkSession, base: str) -> DataFrame:
     return SC.sender_sentiment(scored_emails(spark, base))
+
+
+def sentiment_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return SC.sentiment_by_month(scored_emails(spark, base))

@@ -254,3 +254,9 @@ SELECT sender_norm, count(*) AS n_emails, count(sentiment) AS n_scored,
 FROM s WHERE sender_norm IS NOT NULL AND contains(sender_norm, '@')
 GROUP BY sender_norm
 """
+
+SENTIMENT_BY_MONTH_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED) + """
+SELECT date_trunc('month', sent_at) AS month, count(*) AS n_emails, count(sentiment) AS n_scored,
+       avg(signed_sentiment) AS avg_signed
+FROM signed WHERE sent_at IS NOT NULL GROUP BY 1
+"""

@@ -83,3 +83,7 @@ def top_subgraph(spark: SparkSession, base: str) -> DataFrame:
 
 def relations_overview(spark: SparkSession, base: str) -> DataFrame:
     return RK.relations_overview(RK.top_edges(edge_docs(spark, base), 30))
+
+
+def weighted_degrees(spark: SparkSession, base: str) -> DataFrame:
+    return G.weighted_degrees(valid_edges(spark, base))

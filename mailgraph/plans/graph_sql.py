@@ -181,3 +181,12 @@ WITH checks AS (
 )
 SELECT * FROM checks WHERE len(problems) > 0
 """
+
+WEIGHTED_DEGREES_SQL = _with(VALID) + """
+SELECT v.id AS email,
+       coalesce((SELECT sum(weight) FROM ve WHERE ve.src = v.id), 0) AS mails_sent,
+       coalesce((SELECT sum(weight) FROM ve WHERE ve.dst = v.id), 0) AS mails_received,
+       (SELECT count(DISTINCT dst) FROM ve WHERE ve.src = v.id) AS recipients,
+       (SELECT count(DISTINCT src) FROM ve WHERE ve.dst = v.id) AS senders
+FROM v
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("scorer_agreement", Q.SCORER_AGREEMENT_SQL, ()),
     ("sentiment_distribution", Q.SENTIMENT_DISTRIBUTION_SQL, ()),
     ("sender_sentiment", Q.SENDER_SENTIMENT_SQL, ()),
+    ("sentiment_by_month", Q.SENTIMENT_BY_MONTH_SQL, ()),
 ]
 
 

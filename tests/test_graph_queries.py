@@ -24,6 +24,7 @@ CASES = [
     ("community_overview", Q.COMMUNITY_OVERVIEW_SQL, ()),
     ("top_subgraph", Q.TOP_SUBGRAPH_SQL, ()),
     ("relations_overview", Q.RELATIONS_OVERVIEW_SQL, ()),
+    ("weighted_degrees", Q.WEIGHTED_DEGREES_SQL, ()),
 ]
 
 
