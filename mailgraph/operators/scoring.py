@@ -39,6 +39,21 @@ def normalize_scores(scores: DataFrame, model: str | None = None) -> DataFrame:
     )
 
 
+def email_columns(dedup: DataFrame) -> DataFrame:
+    """The email table's record columns: send time as a timestamp, empty
+    address lists as '', and the cleaned body."""
+    return dedup.select(
+        "doc_id", "file_path", "message_id",
+        record_time("sent_at").alias("sent_at"),
+        "sender",
+        F.coalesce("to", F.lit("")).alias("to"),
+        F.coalesce("cc", F.lit("")).alias("cc"),
+        F.coalesce("bcc", F.lit("")).alias("bcc"),
+        "subject", "x_folder", "x_origin", "x_filename", "body", "body_length",
+        text.clean_body("body").alias("clean_body"),
+    )
+
+
 def scored_emails(dedup: DataFrame, normalized_scores: DataFrame,
                   model: str = PRIMARY_MODEL) -> DataFrame:
     """The keyed email table: one row per document, cleaned body, the
@@ -51,17 +66,7 @@ def scored_emails(dedup: DataFrame, normalized_scores: DataFrame,
               .select(F.col("doc_key").alias("doc_id"),
                       F.col("sentiment").alias("_sent"),
                       F.col("score").alias("_score")))
-    emails = dedup.select(
-        "doc_id", "file_path", "message_id",
-        record_time("sent_at").alias("sent_at"),
-        "sender",
-        F.coalesce("to", F.lit("")).alias("to"),
-        F.coalesce("cc", F.lit("")).alias("cc"),
-        F.coalesce("bcc", F.lit("")).alias("bcc"),
-        "subject", "x_folder", "x_origin", "x_filename", "body", "body_length",
-        text.clean_body("body").alias("clean_body"),
-    )
-    joined = emails.join(scores, "doc_id", "left")
+    joined = email_columns(dedup).join(scores, "doc_id", "left")
     usable = (F.col("clean_body") != "") & F.col("_sent").isNotNull() & F.col("_score").isNotNull()
     return joined.select(
         *[c for c in SCORED_EMAIL_COLUMNS[:15]],
@@ -141,26 +146,21 @@ def transformers_classifier_factory(model_name: str = "distilbert-base-uncased-f
     return factory
 
 
-def model_sentiment(bodies: DataFrame, factory: ClassifierFactory,
-                    batch_size: int = 64) -> DataFrame:
-    """Score each clean_body with a two-class text classifier.
-
-    The classifier runs inside an iterator pandas UDF on the executors: the
-    factory is called once per task, texts go to it in batches of
-    `batch_size`, and empty texts are never sent (null label and score).
-    Labels are normalized as scorer labels are.
-    """
-    ship_package(bodies.sparkSession)
+def model_scores_column(texts, factory: ClassifierFactory, batch_size: int = 64):
+    """Struct (label, score) from a two-class text classifier, evaluated in
+    an iterator pandas UDF on the executors: the factory is called once per
+    task, texts go to it in batches of `batch_size`, and empty texts are
+    never sent (null label and score)."""
     out_type = T.StructType([T.StructField("label", T.StringType()),
                              T.StructField("score", T.DoubleType())])
 
     @F.pandas_udf(out_type)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         classify = factory()
-        for texts in batches:
-            labels = [None] * len(texts)
-            scores = [None] * len(texts)
-            todo = [(i, t) for i, t in enumerate(texts) if isinstance(t, str) and t]
+        for texts_ in batches:
+            labels = [None] * len(texts_)
+            scores = [None] * len(texts_)
+            todo = [(i, t) for i, t in enumerate(texts_) if isinstance(t, str) and t]
             for start in range(0, len(todo), batch_size):
                 chunk = todo[start:start + batch_size]
                 outputs = classify([t for _, t in chunk])
@@ -169,11 +169,40 @@ def model_sentiment(bodies: DataFrame, factory: ClassifierFactory,
                     scores[i] = float(out["score"])
             yield pd.DataFrame({"label": labels, "score": scores})
 
-    scored = bodies.select("doc_id", "clean_body", score("clean_body").alias("m"))
-    sentiment = S.normalize_label(F.col("m.label"))
-    return scored.select(
-        "doc_id", "clean_body", sentiment.alias("sentiment"),
-        F.when(sentiment.isNotNull(), S.finite_or_null(F.col("m.score"))).alias("sentiment_score"))
+    return score(texts)
+
+
+def _model_columns(m) -> list:
+    sentiment = S.normalize_label(m["label"])
+    return [sentiment.alias("sentiment"),
+            F.when(sentiment.isNotNull(), S.finite_or_null(m["score"])).alias("sentiment_score")]
+
+
+def model_sentiment(bodies: DataFrame, factory: ClassifierFactory,
+                    batch_size: int = 64) -> DataFrame:
+    """Score each clean_body with a two-class text classifier; labels are
+    normalized as scorer labels are."""
+    ship_package(bodies.sparkSession)
+    scored = bodies.select("doc_id", "clean_body",
+                           model_scores_column(F.col("clean_body"), factory, batch_size).alias("m"))
+    return scored.select("doc_id", "clean_body", *_model_columns(F.col("m")))
+
+
+def scored_with_model(dedup: DataFrame, factory: ClassifierFactory,
+                      batch_size: int = 64) -> DataFrame:
+    """The email table scored live by a classifier instead of stored scores
+    (the stream's production path)."""
+    ship_package(dedup.sparkSession)
+    emails = email_columns(dedup)
+    m = model_scores_column(F.col("clean_body"), factory, batch_size)
+    scored = emails.withColumn("m", m)
+    sentiment, score = _model_columns(F.col("m"))
+    usable = F.col("_sent").isNotNull() & F.col("_score").isNotNull()
+    return (scored.select("*", sentiment.alias("_sent"), score.alias("_score"))
+            .select(*SCORED_EMAIL_COLUMNS[:15],
+                    F.when(usable, F.col("_sent")).alias("sentiment"),
+                    F.when(usable, F.col("_score")).alias("sentiment_score"),
+                    F.current_timestamp().alias("ingested_at")))
 
 
 def scorer_agreement(normalized_scores: DataFrame, model_a: str = PRIMARY_MODEL,

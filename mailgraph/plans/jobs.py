@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mailgraph.operators import edges as E
 from mailgraph.operators import graph as G
+from mailgraph.operators.lineage import cut
 from mailgraph.sources import feed as FD
 
 
@@ -25,10 +26,10 @@ def refresh_graph_metrics(edge_store: DataFrame, out_root: str) -> DataFrame | N
     snapshot stays. Returns the vertex metrics as written, or None.
     """
     spark = edge_store.sparkSession
-    valid = E.valid_edges(edge_store).checkpoint()
+    valid = cut(E.valid_edges(edge_store))
     if valid.isEmpty():
         return None
-    metrics = G.vertex_metrics(valid).checkpoint()
+    metrics = cut(G.vertex_metrics(valid))
     comms = G.communities(metrics)
     stats = G.graph_stats(edge_store, metrics, comms)
     version = (datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")

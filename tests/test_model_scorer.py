@@ -33,3 +33,24 @@ def test_model_sentiment_query_covers_every_document(spark, odd):
         assert r.clean_body == bodies[r.doc_id]
         assert (r.sentiment is None) == (r.clean_body == "")
         assert (r.sentiment_score is None) == (r.sentiment is None)
+
+
+def test_sentiment_stream_with_live_scorer(spark, odd, tmp_path):
+    from functools import partial
+
+    from mailgraph.streaming import sentiment as SS
+    from tests.test_streams import _split_feed
+    feed_dir = str(tmp_path / "feed")
+    _split_feed(odd, feed_dir, 3)
+    root = str(tmp_path / "out")
+    scorer = partial(SC.scored_with_model, factory=models.keyword_classifier_factory)
+    SS.run_sentiment_stream(spark, root, str(tmp_path / "ckpt"), scorer=scorer,
+                            feed_path=feed_dir, max_files_per_trigger=1,
+                            trigger={"availableNow": True}).awaitTermination()
+    emails = SS.read_emails(spark, root)
+    from mailgraph.plans import feed
+    expected = feed.dedup_emails(spark, odd)
+    assert emails.count() == expected.count()
+    rows = emails.collect()
+    assert all((r.sentiment is None) == (r.clean_body == "") for r in rows)
+    assert SS.read_edge_table(spark, root).count() == feed.edge_table(spark, odd).count()
