@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mailgraph.operators import edges as E
 from mailgraph.operators import graph as G
 from mailgraph.operators.lineage import cut
+from mailgraph.schemas import SCORED_EMAIL_SCHEMA, conform
 from mailgraph.sources import feed as FD
 
 
@@ -52,11 +53,7 @@ def write_email_table(scored: DataFrame, out: str) -> DataFrame:
     """Write the keyed email table (one row per doc_id). Non-finite scores
     are nulled before writing, so the stored table holds no NaN or
     infinity."""
-    safe = scored.withColumn(
-        "sentiment_score",
-        F.when(~F.isnan("sentiment_score") & (F.abs("sentiment_score") != float("inf")),
-               F.col("sentiment_score")))
-    safe.write.mode("overwrite").parquet(out)
+    conform(scored, SCORED_EMAIL_SCHEMA).write.mode("overwrite").parquet(out)
     return scored.sparkSession.read.parquet(out)
 
 

@@ -62,3 +62,30 @@ VERTEX_METRIC_COLUMNS = (
     "email", "in_degree", "out_degree", "total_degree", "pagerank",
     "community_id", "is_internal",
 )
+
+
+def conform(df, schema: T.StructType):
+    """Project `df` onto a fixed schema before writing: columns in schema
+    order, cast to the schema's types (unreadable values become null),
+    missing columns as nulls, and non-finite doubles as null."""
+    from pyspark.sql import functions as F
+
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            c = F.col(field.name).try_cast(field.dataType)
+        else:
+            c = F.lit(None).cast(field.dataType)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
+
+
+SCORED_EMAIL_SCHEMA = T.StructType(
+    [T.StructField("doc_id", T.StringType())]
+    + [T.StructField(f.name, T.TimestampType() if f.name == "sent_at" else f.dataType)
+       for f in RECORD_SCHEMA.fields]
+    + [T.StructField("clean_body", T.StringType()), T.StructField("sentiment", T.StringType()),
+       T.StructField("sentiment_score", T.DoubleType()),
+       T.StructField("ingested_at", T.TimestampType())])

@@ -43,10 +43,14 @@ def _batch_arrays(batch_size: int):
 
 
 def write_record_batches(records: DataFrame, out_dir: str,
-                         batch_size: int = EXPORT_BATCH_SIZE) -> int:
+                         batch_size: int = EXPORT_BATCH_SIZE,
+                         max_records: int | None = None) -> int:
     """Write records as batch_000000.json, batch_000001.json, ... each a
     JSON array of at most `batch_size` records. Returns the file count.
 
+    `max_records` optionally caps the export (an arbitrary subset of that
+    size, for trial runs); by default every record is written.
+
     Records are serialized on the JVM and grouped per partition (no
     shuffle). Files are written to a hidden staging folder and renamed into
     place one by one, so no partly written batch file is ever visible. A
@@ -54,6 +58,8 @@ def write_record_batches(records: DataFrame, out_dir: str,
     """
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
+    if max_records is not None:
+        records = records.limit(int(max_records))
     spark = records.sparkSession
     ship_package(spark)
     fs, target = _hadoop_fs(spark, out_dir)

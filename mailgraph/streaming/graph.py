@@ -67,8 +67,12 @@ def run_graph_stream(spark: SparkSession, root: str, checkpoint: str,
                      feed_path: str | None = None, kafka: dict | None = None,
                      recompute_every: int = 10, max_files_per_trigger: int | None = None,
                      file_glob: str | None = None,
-                     trigger: dict | None = None):
+                     trigger: dict | None = None, start_mode: str = "auto"):
+    """Start the graph stream (trigger every 10 s by default, graph metrics
+    every `recompute_every` micro-batches). Returns the StreamingQuery."""
     run = L.run_tag(checkpoint)
+    if kafka is not None:
+        kafka = dict(kafka, startingOffsets=L.starting_offsets(spark, root, L.RECORDS, start_mode))
     stream = L.feed_stream(spark, feed_path, kafka, max_files_per_trigger, file_glob)
 
     def handle(batch, batch_id):

@@ -41,8 +41,18 @@ def has_rows(spark: SparkSession, root: str, table: str) -> bool:
     return df is not None and not df.isEmpty()
 
 
-def starting_offsets(spark: SparkSession, root: str, table: str = CONTACTS) -> str:
-    """Bootstrap from the earliest offset when the edge log is empty."""
+def starting_offsets(spark: SparkSession, root: str, table: str = CONTACTS,
+                     mode: str = "auto") -> str:
+    """Where a Kafka stream starts when its checkpoint is new.
+
+    'bootstrap' replays the topic from the earliest offset, 'normal' starts
+    at the latest, and 'auto' bootstraps only while the edge log is empty.
+    (An existing checkpoint always resumes where it stopped.)
+    """
+    if mode == "bootstrap":
+        return "earliest"
+    if mode == "normal":
+        return "latest"
     return "latest" if has_rows(spark, root, table) else "earliest"
 
 

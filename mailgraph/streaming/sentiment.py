@@ -63,13 +63,13 @@ def run_sentiment_stream(spark: SparkSession, root: str, checkpoint: str,
                          scores: DataFrame | None = None, feed_path: str | None = None,
                          kafka: dict | None = None, max_files_per_trigger: int | None = None,
                      file_glob: str | None = None,
-                         trigger: dict | None = None, scorer=None):
+                         trigger: dict | None = None, scorer=None, start_mode: str = "auto"):
     """Start the sentiment stream. Pass normalized `scores` (a scorer's
     stored output) or a `scorer` function (dedup rows -> scored rows).
     Returns the StreamingQuery; with trigger availableNow it ends by itself."""
     run = L.run_tag(checkpoint)
     if kafka is not None:
-        kafka = dict(kafka, startingOffsets=L.starting_offsets(spark, root))
+        kafka = dict(kafka, startingOffsets=L.starting_offsets(spark, root, mode=start_mode))
     if scores is not None:
         scores = cut(scores.where(F.col("model") == PRIMARY_MODEL))
     stream = L.feed_stream(spark, feed_path, kafka, max_files_per_trigger, file_glob)

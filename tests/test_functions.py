@@ -195,3 +195,25 @@ def test_scores_with_nan_are_unscored(spark):
     got = {r.doc_id: (r.sentiment, r.sentiment_score) for r in
            SC.scored_emails(emails, SC.normalize_scores(scores), model="m").collect()}
     assert got == {"d1": (None, None), "d2": ("NEGATIVE", 0.7), "d3": (None, None)}
+
+
+def test_conform_casts_orders_and_nulls_non_finite(spark):
+    from pyspark.sql import types as T
+
+    from mailgraph.schemas import conform
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("x", T.DoubleType()),
+                           T.StructField("missing", T.StringType())])
+    df = spark.createDataFrame([(float("nan"), "7"), (float("inf"), "bad"), (1.5, "2")],
+                               "x double, a string")
+    got = [tuple(r) for r in conform(df, schema).collect()]
+    assert got == [(7, None, None), (None, None, None), (2, 1.5, None)]
+
+
+def test_starting_offsets_modes(spark, tmp_path):
+    from mailgraph.streaming import logs as L
+    root = str(tmp_path)
+    assert L.starting_offsets(spark, root) == "earliest"
+    assert L.starting_offsets(spark, root, mode="normal") == "latest"
+    L.write_batch(spark.createDataFrame([("a",)], "doc_id string"), root, L.CONTACTS, "r", 0)
+    assert L.starting_offsets(spark, root) == "latest"
+    assert L.starting_offsets(spark, root, mode="bootstrap") == "earliest"
