@@ -11,11 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailgraph.schemas import FEED_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
 
 POSITION = ("topic", "partition", "offset")
 
+# The record schema plus a column that receives the raw text of any value
+# the parser could not read in full.
+_CORRUPT = "_unparsed"
+_PARSE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+
 
 def is_json_object(value) -> F.Column:
     """True when the text parses as a JSON object."""
@@ -28,13 +34,21 @@ def decode_feed(feed: DataFrame) -> DataFrame:
 
     A field that is missing, JSON null or (for body_length) not a JSON
     integer is null on its own; the other fields are kept.
+
+    Each value is parsed once. The parsed record is produced by a generator
+    (`inline` of a one-element array), which keeps later filters, such as
+    the document-id check, from being pushed below the parse and
+    re-parsing the value per field. Only values the parser flags (a field
+    of the wrong type, or not an object at all) get the separate
+    JSON-object check.
     """
-    rec = F.from_json(F.col("value"), RECORD_SCHEMA)
-    return (feed
-            .where(is_json_object("value"))
-            .select(*POSITION, "arrived_at", rec.alias("r"))
-            .select(*POSITION, "arrived_at",
-                    *[F.col("r")[f].alias(f) for f in RECORD_FIELDS]))
+    rec = F.from_json(F.col("value"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    parsed = feed.select(*POSITION, "arrived_at", "value",
+                         F.inline(F.array(F.struct(rec.alias("r")))))
+    r = F.col("r")
+    is_object = r.isNotNull() & (r[_CORRUPT].isNull() | is_json_object("value"))
+    return (parsed.where(is_object)
+            .select(*POSITION, "arrived_at", *[r[f].alias(f) for f in RECORD_FIELDS]))
 
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:
