@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -68,7 +69,7 @@ def write_record_batches(records: DataFrame, out_dir: str,
     if existing is not None and len(existing) > 0:
         raise FileExistsError(f"{out_dir} already holds {len(existing)} batch files")
     fs.mkdirs(target)
-    staging = out_dir.rstrip("/") + f"/_staging-{spark.sparkContext.applicationId}"
+    staging = out_dir.rstrip("/") + f"/_staging-{uuid.uuid4().hex}"
     arrays = (records.select(record_json(records).alias("j"))
               .mapInPandas(_batch_arrays(batch_size),
                            T.StructType([T.StructField("value", T.StringType())])))
