@@ -69,3 +69,25 @@ def feed_stream(spark: SparkSession, feed_path: str | None = None,
 def start(stream: DataFrame, handler, checkpoint: str, trigger: dict):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()
+
+
+def source_progress(spark: SparkSession, query) -> DataFrame:
+    """The latest progress of a running stream, one row per source: its
+    description, start/end/latest offsets (JSON text as Spark reports them;
+    for Kafka, per-partition offsets, whose end minus start is the backlog
+    read), rows in the last micro-batch and input/processing rates."""
+    import json
+
+    progress = query.lastProgress or {}
+    rows = []
+    for src in progress.get("sources", []):
+        def text(v):
+            return None if v is None else (v if isinstance(v, str) else json.dumps(v, sort_keys=True))
+        rows.append((progress.get("batchId"), src.get("description"), text(src.get("startOffset")),
+                     text(src.get("endOffset")), text(src.get("latestOffset")),
+                     int(src.get("numInputRows") or 0),
+                     float(src.get("inputRowsPerSecond") or 0.0),
+                     float(src.get("processedRowsPerSecond") or 0.0)))
+    return spark.createDataFrame(
+        rows, "batch_id long, source string, start_offset string, end_offset string, "
+              "latest_offset string, rows long, input_rows_per_s double, processed_rows_per_s double")

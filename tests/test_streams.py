@@ -113,3 +113,14 @@ def test_append_stream_restart_adds_no_row_twice(spark, odd, tmp_path):
         SM.run_append_stream(spark, out, ckpt, feed_path=feed_dir,
                              trigger={"availableNow": True}).awaitTermination()
     assert_same_rows(spark.read.parquet(out), duck(odd, Q.NOTEBOOK_APPEND_STREAM_SQL))
+
+
+def test_source_progress_reports_rows(spark, odd, tmp_path):
+    from mailgraph.streaming import logs as L
+    feed_dir = str(tmp_path / "feed")
+    _split_feed(odd, feed_dir, 2)
+    q = SM.run_append_stream(spark, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                             feed_path=feed_dir, trigger={"availableNow": True})
+    q.awaitTermination()
+    rows = L.source_progress(spark, q).collect()
+    assert len(rows) == 1 and rows[0].end_offset is not None
