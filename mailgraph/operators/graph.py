@@ -71,9 +71,10 @@ def _pagerank(weighted_edges: DataFrame, verts: DataFrame, reset: float, iterati
     broadcast to them, so one sender holding a large share of all edges
     does not load one task.
     """
-    spark = weighted_edges.sparkSession
-    per_src = weighted_edges.groupBy("src").agg(F.count("*").alias("n"), F.sum("w").alias("wsum"))
-    n_edges = weighted_edges.count()
+    weighted_edges = pinned(weighted_edges)
+    per_src = pinned(weighted_edges.groupBy("src").agg(F.count("*").alias("n"),
+                                                       F.sum("w").alias("wsum")))
+    n_edges = per_src.agg(F.sum("n")).first()[0] or 0
     split = source_split or max(SOURCE_SPLIT, -(-n_edges // MAX_HEAVY_SOURCES))
     heavy_srcs = pinned(per_src.where(F.col("n") > split)
                         .select("src", F.ceil(F.col("n") / split).cast("int").alias("k")))
@@ -102,7 +103,7 @@ def _pagerank(weighted_edges: DataFrame, verts: DataFrame, reset: float, iterati
         if i % CHECKPOINT_EVERY == 0 or i == iterations:
             ranks = cut(ranks)
     totals = ranks.agg(F.count("*").alias("n"), F.sum("rank").alias("total")).first()
-    for df in (light, heavy, heavy_srcs):
+    for df in (light, heavy, heavy_srcs, per_src, weighted_edges):
         if df is not None:
             df.unpersist()
     scale = (totals["n"] / totals["total"]) if totals["total"] else 1.0
