@@ -71,20 +71,21 @@ def _pagerank(weighted_edges: DataFrame, verts: DataFrame, reset: float, iterati
     broadcast to them, so one sender holding a large share of all edges
     does not load one task.
     """
-    weighted_edges = pinned(weighted_edges)
-    per_src = pinned(weighted_edges.groupBy("src").agg(F.count("*").alias("n"),
-                                                       F.sum("w").alias("wsum")))
-    n_edges = per_src.agg(F.sum("n")).first()[0] or 0
+    per_src = weighted_edges.groupBy("src").agg(F.count("*").alias("n"), F.sum("w").alias("wsum"))
+    links = pinned(weighted_edges.join(per_src, "src")
+                   .select("src", "dst", (F.col("w") / F.col("wsum")).alias("share"), "n")
+                   .repartition("src"))
+    n_edges = links.count()
     split = source_split or max(SOURCE_SPLIT, -(-n_edges // MAX_HEAVY_SOURCES))
-    heavy_srcs = pinned(per_src.where(F.col("n") > split)
-                        .select("src", F.ceil(F.col("n") / split).cast("int").alias("k")))
+    heavy_srcs = (links.where(F.col("n") > split)
+                  .select("src", F.ceil(F.col("n") / split).cast("int").alias("k")).distinct())
     n_heavy = heavy_srcs.count()
-    links = (weighted_edges.join(per_src, "src")
-             .select("src", "dst", (F.col("w") / F.col("wsum")).alias("share")))
-    light = pinned(links.join(F.broadcast(heavy_srcs), "src", "left_anti").repartition("src"))
+    # A filter over the cached, src-partitioned links keeps that partitioning.
+    light = links.where(F.col("n") <= split)
     heavy = None
     if n_heavy:
-        heavy = pinned(links.join(F.broadcast(heavy_srcs), "src")
+        heavy_srcs = pinned(heavy_srcs)
+        heavy = pinned(links.where(F.col("n") > split).join(F.broadcast(heavy_srcs), "src")
                        .withColumn("b", F.pmod(F.xxhash64("dst"), F.col("k")))
                        .repartition("src", "b").drop("b", "k"))
     zero = verts.select(F.col("email").alias("dst"), F.lit(0.0).alias("c"))
@@ -103,7 +104,7 @@ def _pagerank(weighted_edges: DataFrame, verts: DataFrame, reset: float, iterati
         if i % CHECKPOINT_EVERY == 0 or i == iterations:
             ranks = cut(ranks)
     totals = ranks.agg(F.count("*").alias("n"), F.sum("rank").alias("total")).first()
-    for df in (light, heavy, heavy_srcs, per_src, weighted_edges):
+    for df in (links, heavy, heavy_srcs if n_heavy else None):
         if df is not None:
             df.unpersist()
     scale = (totals["n"] / totals["total"]) if totals["total"] else 1.0
