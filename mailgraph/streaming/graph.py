@@ -37,10 +37,10 @@ def read_graph_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
                   recompute_every: int) -> None:
-    if batch.isEmpty():
-        return
     batch = batch.persist()
     try:
+        if batch.isEmpty():
+            return
         decoded = FD.decode_feed(batch)
         kept = decoded.where(F.col("message_id").isNotNull()
                              & (F.regexp_replace("message_id", r"(?U)^\s+|\s+$", "") != ""))

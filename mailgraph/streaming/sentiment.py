@@ -33,10 +33,10 @@ DELIVERY = list(R.DELIVERY_ORDER)
 def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
                   scores: DataFrame | None, scorer=None) -> None:
     """Handle one micro-batch of feed rows. Empty batches are skipped."""
-    if batch.isEmpty():
-        return
     batch = batch.persist()
     try:
+        if batch.isEmpty():
+            return
         L.write_batch(FD.feed_quarantine(batch), root, L.QUARANTINE, run, batch_id)
         keyed = R.with_doc_ids(FD.decode_feed(batch))
         latest = R.keep_latest(keyed, "doc_id")
