@@ -102,3 +102,21 @@ def read_edge_table(spark: SparkSession, root: str) -> DataFrame:
 
 def read_counters(spark: SparkSession, root: str) -> DataFrame:
     return L.read_log(spark, root, L.COUNTERS)
+
+
+COMPACTED_RUN = "compacted"
+
+
+def compact(spark: SparkSession, root: str, new_root: str) -> None:
+    """Write the current state of a stream's logs into `new_root` as one
+    partition: the latest delivery per document and the contacts of
+    exactly those deliveries. Reads then cost one partition instead of one
+    per micro-batch. The stream continues on `new_root` with its existing
+    checkpoint (later micro-batches land beside the compacted partition).
+    Nothing under `root` is changed or removed.
+    """
+    log = L.read_log(spark, root, L.EMAILS)
+    current = R.keep_latest(log, "doc_id").drop("run", "batch_id")
+    L.write_batch(current, new_root, L.EMAILS, COMPACTED_RUN, 0)
+    contacts = read_current_contacts(spark, root).drop("run", "batch_id")
+    L.write_batch(contacts, new_root, L.CONTACTS, COMPACTED_RUN, 0)

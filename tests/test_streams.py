@@ -124,3 +124,24 @@ def test_source_progress_reports_rows(spark, odd, tmp_path):
     q.awaitTermination()
     rows = L.source_progress(spark, q).collect()
     assert len(rows) == 1 and rows[0].end_offset is not None
+
+
+def test_compacted_logs_continue_exactly(spark, odd, tmp_path):
+    staged = str(tmp_path / "staged")
+    paths = _split_feed(odd, staged, 4)
+    feed_dir = str(tmp_path / "feed")
+    os.makedirs(feed_dir)
+    old_root, new_root, ckpt = str(tmp_path / "a"), str(tmp_path / "b"), str(tmp_path / "ckpt")
+    scores = SC.normalize_scores(TB.read_table(spark, odd, TB.MODEL_SCORES))
+    run = dict(scores=scores, feed_path=feed_dir, max_files_per_trigger=1,
+               trigger={"availableNow": True})
+    for p in paths[:2]:
+        shutil.copy(p, feed_dir)
+    SS.run_sentiment_stream(spark, old_root, ckpt, **run).awaitTermination()
+    SS.compact(spark, old_root, new_root)
+    for p in paths[2:]:
+        shutil.copy(p, feed_dir)
+    SS.run_sentiment_stream(spark, new_root, ckpt, **run).awaitTermination()
+    assert_same_rows(SS.read_edge_table(spark, new_root), duck(odd, Q.STREAM_EDGES_SQL), rel=1e-7)
+    assert_same_rows(SS.read_emails(spark, new_root), duck(odd, Q.SENTIMENT_STREAM_SQL),
+                     ignore=("ingested_at",))
