@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailgraph.config import PRIMARY_MODEL, scratch_dir, use_utc
 from mailgraph.operators import edges as E
+from mailgraph.operators import models
 from mailgraph.operators import progress as PG
 from mailgraph.operators import scoring as SC
 from mailgraph.plans import feed as FP
 from mailgraph.plans import jobs as J
+from mailgraph.schemas import VERTEX_METRICS_SCHEMA
 from mailgraph.sources import tables as TB
 from mailgraph.streaming import graph as SG
 from mailgraph.streaming import sentiment as SS
@@ -98,12 +100,13 @@ def edge_store_merge(spark: SparkSession, base: str) -> DataFrame:
 
 
 def graph_metrics_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Recompute and replace the graph snapshot tables from the stored
+    edges; return the vertex metrics written (none when no edge is valid)."""
     use_utc(spark)
     out = scratch_dir(spark, "graph")
     written = J.refresh_graph_metrics(TB.read_table(spark, base, TB.EDGE_DOCS), out)
     if written is None:
-        from mailgraph.operators.graph import vertex_metrics
-        return vertex_metrics(E.valid_edges(TB.read_table(spark, base, TB.EDGE_DOCS))).limit(0)
+        return spark.createDataFrame([], VERTEX_METRICS_SCHEMA)
     return written
 
 
@@ -120,6 +123,5 @@ def model_sentiment(spark: SparkSession, base: str, factory=None) -> DataFrame:
     """Score every cleaned body with a two-class model (a Hugging Face
     pipeline when `transformers` is installed, else the built-in keyword
     stand-in)."""
-    from mailgraph.operators import models
     factory = factory or models.default_classifier_factory()
     return SC.model_sentiment(FP.clean_bodies(spark, base), factory)

@@ -58,6 +58,16 @@ SCORED_EMAIL_COLUMNS = (
     "clean_body", "sentiment", "sentiment_score", "ingested_at",
 )
 
+VERTEX_METRICS_SCHEMA = T.StructType([
+    T.StructField("email", T.StringType()),
+    T.StructField("in_degree", T.LongType()),
+    T.StructField("out_degree", T.LongType()),
+    T.StructField("total_degree", T.LongType()),
+    T.StructField("pagerank", T.DoubleType()),
+    T.StructField("community_id", T.StringType()),
+    T.StructField("is_internal", T.BooleanType()),
+])
+
 VERTEX_METRIC_COLUMNS = (
     "email", "in_degree", "out_degree", "total_degree", "pagerank",
     "community_id", "is_internal",
