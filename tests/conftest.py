@@ -44,3 +44,8 @@ def odd(root):
 @pytest.fixture(scope="session")
 def tiny(root):
     return os.path.join(root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01(root):
+    return os.path.join(root, "sf0.1")

@@ -34,7 +34,7 @@ def test_matches_reference_sql(spark, request, which, name, sql, ignore):
     assert_same_rows(df, duck(base, sql), ignore=ignore, rel=1e-7)
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf001", "odd", "sf01"])
 def test_approx_degrees_within_bounds(spark, request, which):
     base = request.getfixturevalue(which)
     exact = duck(base, Q.EXACT_DEGREES_SQL).set_index("email")
@@ -55,7 +55,7 @@ def test_approx_degrees_within_bounds(spark, request, which):
     assert n_ok >= 0.95 * len(exact)
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf001", "odd", "sf01"])
 def test_approx_top_subjects_within_bounds(spark, request, which):
     base = request.getfixturevalue(which)
     exact = duck(base, Q.EXACT_SUBJECT_COUNTS_SQL)
@@ -68,3 +68,20 @@ def test_approx_top_subjects_within_bounds(spark, request, which):
     kth = sorted(counts.values(), reverse=True)[min(19, len(counts) - 1)]
     must = {s for s, c in counts.items() if c > kth + 0.002 * n_total}
     assert must <= set(got["subject"])
+
+
+def test_bounded_heavy_hitters_with_small_capacity(spark):
+    from collections import Counter
+
+    from mailgraph.operators.rankings import approx_top_subjects
+    # Made-up subjects with a skewed frequency: subject i appears ~1/(i+1) as often.
+    subjects = [f"topic {i}" for i in range(60) for _ in range(600 // (i + 1))]
+    subjects += ["", None, "  padded  "] * 5
+    df = spark.createDataFrame([(s,) for s in subjects], "subject string").repartition(4)
+    capacity = 10
+    got = {r.subject: r.est_count for r in approx_top_subjects(df, k=5, capacity=capacity).collect()}
+    exact = Counter("(无主题)" if s in ("", None) else s.strip() for s in subjects)
+    n = len(subjects)
+    for s, est in got.items():
+        assert 0 <= exact[s] - est <= n / (capacity + 1)
+    assert {"topic 0", "topic 1"} <= set(got)
