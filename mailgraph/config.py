@@ -74,10 +74,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Operators that run Python on executors (pandas UDFs, mapInPandas) call
-    this once per session: the package is zipped into the shared
-    checkpoint folder and added with addPyFile, which Spark distributes to
-    every executor. Harmless when the package is already installed there.
+    this once per session: the package is zipped in memory, written into
+    the shared checkpoint folder through the Hadoop file system API, and
+    added with addPyFile, which Spark distributes to every executor.
+    Harmless when the package is already installed there.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -85,16 +87,20 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = scratch_dir(spark, "pyfiles")
-    local = folder.removeprefix("file:")
-    if not os.path.isdir(local):
-        local = tempfile.mkdtemp(prefix="mailgraph-pyfiles-")
-    target = os.path.join(local, "mailgraph.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _, files in os.walk(pkg_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{checkpoint_root(spark)}/mailgraph/pyfiles-{uuid.uuid4().hex[:12]}/mailgraph.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(key)
