@@ -60,11 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run."""
-    path = f"{checkpoint_root(spark)}/mailgraph/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, unique (not yet existing) folder path under the checkpoint
+    root for one run; writers create it."""
+    return f"{checkpoint_root(spark)}/mailgraph/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set = set()

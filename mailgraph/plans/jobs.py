@@ -20,11 +20,13 @@ def refresh_graph_metrics(edge_store: DataFrame, out_root: str) -> DataFrame | N
     """Recompute per-person metrics, communities and stats from the whole
     edge store and replace the three snapshot tables.
 
-    Each snapshot is written to a new folder and then published by
-    replacing the table's pointer file, so readers see the previous
-    snapshot or the new one, never a mix, and people who left the graph do
-    not linger. When no edge is valid nothing is written and the previous
-    snapshot stays. Returns the vertex metrics as written, or None.
+    Each snapshot is written to a new version folder and then published by
+    appending its version to the table's version list; readers take the
+    newest published version, so they see the previous snapshot or the new
+    one, never a mix, and people who left the graph do not linger. Nothing
+    is deleted (old versions are left for retention by the operator). When
+    no edge is valid nothing is written and the previous snapshot stays.
+    Returns the vertex metrics as written, or None.
     """
     spark = edge_store.sparkSession
     valid = cut(E.valid_edges(edge_store))
@@ -36,46 +38,49 @@ def refresh_graph_metrics(edge_store: DataFrame, out_root: str) -> DataFrame | N
     version = (datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
                + "-" + uuid.uuid4().hex[:8])
     for name, df in (("vertex_metrics", metrics), ("communities", comms), ("graph_stats", stats)):
-        path = f"{out_root}/{name}/v={version}"
-        df.write.mode("errorifexists").parquet(path)
-        spark.createDataFrame([(path,)], "path string").coalesce(1).write \
-            .mode("overwrite").text(f"{out_root}/{name}/_current")
+        df.write.mode("errorifexists").parquet(f"{out_root}/{name}/v={version}")
+        spark.createDataFrame([(version,)], "version string").coalesce(1).write \
+            .mode("append").parquet(f"{out_root}/{name}/_versions")
     return spark.read.parquet(f"{out_root}/vertex_metrics/v={version}")
 
 
 def read_snapshot(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """The current snapshot of a graph table."""
-    path = spark.read.text(f"{out_root}/{name}/_current").first()[0]
-    return spark.read.parquet(path)
+    """The current (newest published) snapshot of a graph table."""
+    version = spark.read.parquet(f"{out_root}/{name}/_versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{out_root}/{name}/v={version}")
 
 
 def write_email_table(scored: DataFrame, out: str) -> DataFrame:
-    """Write the keyed email table (one row per doc_id). Non-finite scores
-    are nulled before writing, so the stored table holds no NaN or
-    infinity."""
-    conform(scored, SCORED_EMAIL_SCHEMA).write.mode("overwrite").parquet(out)
+    """Write the keyed email table (one row per doc_id) to a new folder.
+    Non-finite scores are nulled before writing, so the stored table holds
+    no NaN or infinity."""
+    conform(scored, SCORED_EMAIL_SCHEMA).write.mode("errorifexists").parquet(out)
     return scored.sparkSession.read.parquet(out)
 
 
 def write_quarantine(feed: DataFrame, out: str) -> DataFrame:
-    FD.feed_quarantine(feed).write.mode("overwrite").parquet(out)
+    """Write the feed rows whose value is not a JSON object to a new folder."""
+    FD.feed_quarantine(feed).write.mode("errorifexists").parquet(out)
     return feed.sparkSession.read.parquet(out)
 
 
 def upsert_edge_store(store: DataFrame, new_edges: DataFrame, out: str,
                       batch_tag: str, ledger: str) -> DataFrame:
     """Merge one batch of new edges into the store and write the result,
-    keyed by edge_id. The batch is recorded in a ledger; a batch already
-    merged is not merged again (the stored result is returned)."""
+    keyed by edge_id, to a new folder `out`. The batch is recorded in a
+    ledger; a batch already merged is not merged again (the result written
+    then is returned)."""
     spark = store.sparkSession
     try:
         merged_before = not spark.read.parquet(ledger).where(F.col("batch") == batch_tag).isEmpty()
     except Exception:
         merged_before = False
     if merged_before:
-        return spark.read.parquet(out)
+        done = spark.read.parquet(ledger).where(F.col("batch") == batch_tag).first()
+        return spark.read.parquet(done["out"])
     merged = E.merge_into_store(store, new_edges)
-    merged.repartition("edge_id").write.mode("overwrite").parquet(out)
-    spark.createDataFrame([(batch_tag,)], "batch string").write.mode("append").parquet(ledger)
+    merged.repartition("edge_id").write.mode("errorifexists").parquet(out)
+    spark.createDataFrame([(batch_tag, out)], "batch string, out string").write \
+        .mode("append").parquet(ledger)
     return spark.read.parquet(out)
 

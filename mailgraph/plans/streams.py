@@ -52,10 +52,10 @@ def batch_counters(spark: SparkSession, base: str) -> DataFrame:
 def relationship_graph_stream(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = scratch_dir(spark, "graph-stream")
-    q = SG.run_graph_stream(spark, root, f"{root}/_checkpoint", **_feed_files(base),
-                            trigger=RUN_TO_END)
+    checkpoint = f"{root}/_checkpoint"
+    q = SG.run_graph_stream(spark, root, checkpoint, **_feed_files(base), trigger=RUN_TO_END)
     q.awaitTermination()
-    SG.finish_graph_stream(spark, root)
+    SG.finish_graph_stream(spark, root, checkpoint)
     return SG.read_graph_edges(spark, root)
 
 

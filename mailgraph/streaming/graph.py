@@ -48,19 +48,19 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
             "message_id", "file_path", "sender", "to", "sent_at", "subject", *DELIVERY)
         L.write_batch(latest, root, L.RECORDS, run, batch_id)
         spark = batch.sparkSession
-        if batch_id % recompute_every == 0:
+        refresh = batch_id % recompute_every == 0
+        if refresh:
             refresh_graph_metrics(read_graph_edges(spark, root), f"{root}/graph")
-            _mark(spark, root, f"refreshed {run} {batch_id}")
-        else:
-            _mark(spark, root, f"pending {run} {batch_id}")
+        _mark(spark, root, run, batch_id, refresh)
     finally:
         batch.unpersist()
 
 
-def _mark(spark: SparkSession, root: str, state: str) -> None:
-    """Record whether the latest batch's edges are in the graph snapshot."""
-    spark.createDataFrame([(state,)], "state string").coalesce(1).write \
-        .mode("overwrite").text(f"{root}/_graph_state")
+def _mark(spark: SparkSession, root: str, run: str, batch_id: int, refreshed: bool) -> None:
+    """Append whether this batch's edges are in the graph snapshot."""
+    spark.createDataFrame([(run, int(batch_id), bool(refreshed))],
+                          "run string, batch_id long, refreshed boolean").coalesce(1).write \
+        .mode("append").parquet(f"{root}/_graph_state")
 
 
 def run_graph_stream(spark: SparkSession, root: str, checkpoint: str,
@@ -81,12 +81,16 @@ def run_graph_stream(spark: SparkSession, root: str, checkpoint: str,
     return L.start(stream, handle, checkpoint, trigger or {"processingTime": "10 seconds"})
 
 
-def finish_graph_stream(spark: SparkSession, root: str) -> None:
+def finish_graph_stream(spark: SparkSession, root: str, checkpoint: str | None = None) -> None:
     """Final graph refresh once the stream has stopped, unless the last
-    micro-batch already refreshed the snapshot."""
+    micro-batch of the run (of `checkpoint`, when given) already refreshed
+    the snapshot."""
     try:
-        state = spark.read.text(f"{root}/_graph_state").first()[0]
+        marks = spark.read.parquet(f"{root}/_graph_state")
+        if checkpoint:
+            marks = marks.where(F.col("run") == L.run_tag(checkpoint))
+        latest = marks.orderBy(F.col("batch_id").desc(), F.col("refreshed").asc()).first()
     except Exception:
-        state = "pending"
-    if not state.startswith("refreshed"):
+        latest = None
+    if latest is None or not latest["refreshed"]:
         refresh_graph_metrics(read_graph_edges(spark, root), f"{root}/graph")

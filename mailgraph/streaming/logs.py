@@ -23,7 +23,9 @@ def run_tag(checkpoint: str) -> str:
 
 
 def write_batch(df: DataFrame, root: str, table: str, run: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; replaces that batch's earlier output."""
+    """Write one micro-batch's rows. Only this run's own output for this
+    batch id is replaced (a replay after a failure); nothing else is
+    touched."""
     (df.withColumn("run", F.lit(run)).withColumn("batch_id", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run", "batch_id").parquet(f"{root}/{table}"))

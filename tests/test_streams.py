@@ -82,7 +82,8 @@ def test_graph_stream_multi_batch(spark, odd, tmp_path):
     q.awaitTermination()
     SG.finish_graph_stream(spark, root)
     assert_same_rows(SG.read_graph_edges(spark, root), duck(odd, Q.RELATIONSHIP_GRAPH_STREAM_SQL))
-    metrics = spark.read.parquet(spark.read.text(f"{root}/graph/vertex_metrics/_current").first()[0])
+    from mailgraph.plans.jobs import read_snapshot
+    metrics = read_snapshot(spark, f"{root}/graph", "vertex_metrics")
     assert metrics.count() > 0
 
 
