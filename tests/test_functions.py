@@ -217,3 +217,19 @@ def test_starting_offsets_modes(spark, tmp_path):
     L.write_batch(spark.createDataFrame([("a",)], "doc_id string"), root, L.CONTACTS, "r", 0)
     assert L.starting_offsets(spark, root) == "latest"
     assert L.starting_offsets(spark, root, mode="bootstrap") == "earliest"
+
+
+def test_kafka_options():
+    from mailgraph.sources.feed import kafka_options
+    plain = kafka_options("broker:9092", "mail.records")
+    assert plain == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "mail.records",
+                     "startingOffsets": "earliest", "failOnDataLoss": "false"}
+    # Made-up credentials for the test.
+    secure = kafka_options("b:9093", "t", starting_offsets="latest", max_offsets_per_trigger=200,
+                           security_protocol="SASL_SSL", sasl_mechanism="PLAIN",
+                           sasl_jaas_config="org.example.Login required username='u' password='p';")
+    assert secure["maxOffsetsPerTrigger"] == "200"
+    assert secure["startingOffsets"] == "latest"
+    assert secure["kafka.security.protocol"] == "SASL_SSL"
+    assert secure["kafka.sasl.mechanism"] == "PLAIN"
+    assert "kafka.sasl.jaas.config" in secure
