@@ -203,11 +203,14 @@ def graph_stats(edge_docs: DataFrame, metrics: DataFrame, comms: DataFrame) -> D
         F.current_timestamp().alias("last_computed_at"))
 
 
-def approx_degrees(contacts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_degrees(contacts: DataFrame, rsd: float = 0.025) -> DataFrame:
     """Approximate distinct correspondents per address (HyperLogLog++).
 
     Sketches are built map-side and merged, so a sender with millions of
     rows costs one sketch per partition, not one task holding its rows.
+    rsd 0.025 gives 2,048 registers (about 1.5 KB per person and side):
+    small cardinalities are counted almost exactly, large ones within a
+    few percent, well inside a 10% bound for nearly all people.
     """
     out = contacts.groupBy(F.col("src").alias("email")).agg(
         F.approx_count_distinct("dst", rsd).alias("est_out"))

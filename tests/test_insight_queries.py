@@ -85,3 +85,16 @@ def test_bounded_heavy_hitters_with_small_capacity(spark):
     for s, est in got.items():
         assert 0 <= exact[s] - est <= n / (capacity + 1)
     assert {"topic 0", "topic 1"} <= set(got)
+
+
+def test_approx_degrees_large_cardinality(spark):
+    from pyspark.sql import functions as F
+
+    from mailgraph.operators.graph import approx_degrees
+    hub = spark.range(20000).select(F.lit("hub@x").alias("src"),
+                                    F.concat(F.lit("p"), F.col("id").cast("string"), F.lit("@y")).alias("dst"))
+    small = spark.createDataFrame([("a@x", "b@y"), ("a@x", "b@y"), ("a@x", "c@y")], "src string, dst string")
+    got = {r.email: (r.est_out, r.est_in) for r in approx_degrees(hub.unionByName(small)).collect()}
+    assert abs(got["hub@x"][0] - 20000) <= 0.1 * 20000
+    assert got["a@x"] == (2, 0)
+    assert got["p17@y"] == (0, 1)
