@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from mailgraph.config import CLEAN_BODY_MAX_CHARS, NO_SUBJECT
 
-# Unicode-aware white space, so that text trims the way Python's str.strip does.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# All characters with the Unicode property White_Space.
+_WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+                "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _ANY_WS = r"(?U)\s+"
 
 
@@ -22,8 +23,8 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing (Unicode) white space."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing (Unicode) white space, in linear time."""
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def squeeze_ws(c) -> Column:
@@ -66,7 +67,7 @@ def recipients(to, cc, bcc) -> Column:
 # that start a quoted message. Quoted ('>') lines are blanked first.
 _QUOTED_LINE = r"(?imdU)^>.*$"
 _HEADER_LINES = (
-    r"(?imdU)^(?:-+\s*original message\s*-+|from:|sent:|to:|cc:|subject:).*$"
+    r"(?imdU)^(?:-+[ \t]*original message[ \t]*-+|from:|sent:|to:|cc:|subject:).*$"
 )
 # A stretch fenced by runs of six or more stars (disclaimers), across lines.
 _STAR_FENCE = r"(?s)\*{6,}.*?\*{6,}"

@@ -1,18 +1,14 @@
 """Text classifiers for the model scorer.
 
 A classifier is a function list[str] -> list[{"label", "score"}]; a
-factory builds it once per Python worker. The Hugging Face pipeline is the
-production choice; the keyword classifier is a small deterministic
-stand-in for environments without a model.
+factory builds it once per Python worker. Callers bring the factory of their
+model; the keyword classifier is a small deterministic one.
 """
 
 from __future__ import annotations
 
-import importlib.util
 import re
 
-from mailgraph.operators.scoring import transformers_classifier_factory
-
 # Stand-in vocabulary: common English words of clear polarity.
 POSITIVE_WORDS = ("good", "great", "thanks", "thank", "glad", "happy", "pleased",
                   "excellent", "success", "agree", "welcome", "appreciate")
@@ -37,9 +33,3 @@ def keyword_classifier(texts: list) -> list:
 
 def keyword_classifier_factory():
     return keyword_classifier
-
-
-def default_classifier_factory():
-    if importlib.util.find_spec("transformers") is None:
-        return keyword_classifier_factory
-    return transformers_classifier_factory()

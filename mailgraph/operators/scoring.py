@@ -125,26 +125,6 @@ def lexicon_sentiment(bodies: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 ClassifierFactory = Callable[[], Callable[[list], list]]
 
-_CLASSIFIERS: dict = {}
-
-
-def transformers_classifier_factory(model_name: str = "distilbert-base-uncased-finetuned-sst-2-english",
-                                    batch_size: int = 16) -> ClassifierFactory:
-    """Factory for a Hugging Face text-classification pipeline.
-
-    The pipeline is built once per Python worker and reused across tasks.
-    """
-    def factory():
-        key = ("hf", model_name)
-        if key not in _CLASSIFIERS:
-            from transformers import pipeline
-            clf = pipeline("sentiment-analysis", model=model_name,
-                           tokenizer=model_name, truncation=True)
-            _CLASSIFIERS[key] = lambda texts: clf(list(texts), batch_size=batch_size,
-                                                  truncation=True)
-        return _CLASSIFIERS[key]
-    return factory
-
 
 def model_scores_column(texts, factory: ClassifierFactory, batch_size: int = 64):
     """Struct (label, score) from a two-class text classifier, evaluated in

@@ -14,6 +14,7 @@ from mailgraph.operators import graph as G
 from mailgraph.operators.lineage import cut
 from mailgraph.schemas import SCORED_EMAIL_SCHEMA, conform
 from mailgraph.sources import feed as FD
+from mailgraph.sources.tables import path_exists
 
 
 def refresh_graph_metrics(edge_store: DataFrame, out_root: str) -> DataFrame | None:
@@ -71,15 +72,13 @@ def upsert_edge_store(store: DataFrame, new_edges: DataFrame, out: str,
     ledger; a batch already merged is not merged again (the result written
     then is returned)."""
     spark = store.sparkSession
-    try:
-        merged_before = not spark.read.parquet(ledger).where(F.col("batch") == batch_tag).isEmpty()
-    except Exception:
-        merged_before = False
+    merged_before = path_exists(spark, ledger) and not (
+        spark.read.parquet(ledger).where(F.col("batch") == batch_tag).isEmpty())
     if merged_before:
         done = spark.read.parquet(ledger).where(F.col("batch") == batch_tag).first()
         return spark.read.parquet(done["out"])
     merged = E.merge_into_store(store, new_edges)
-    merged.repartition("edge_id").write.mode("errorifexists").parquet(out)
+    merged.write.mode("errorifexists").parquet(out)
     spark.createDataFrame([(batch_tag, out)], "batch string, out string").write \
         .mode("append").parquet(ledger)
     return spark.read.parquet(out)

@@ -119,9 +119,7 @@ def table_counts(spark: SparkSession, base: str) -> DataFrame:
     return TB.table_counts(spark, base)
 
 
-def model_sentiment(spark: SparkSession, base: str, factory=None) -> DataFrame:
-    """Score every cleaned body with a two-class model (a Hugging Face
-    pipeline when `transformers` is installed, else the built-in keyword
-    stand-in)."""
-    factory = factory or models.default_classifier_factory()
+def model_sentiment(spark: SparkSession, base: str,
+                    factory=models.keyword_classifier_factory) -> DataFrame:
+    """Score every cleaned body with the two-class model of `factory`."""
     return SC.model_sentiment(FP.clean_bodies(spark, base), factory)

@@ -20,13 +20,22 @@ POSITION = ("topic", "partition", "offset")
 # The record schema plus a column that receives the raw text of any value
 # the parser could not read in full.
 _CORRUPT = "_unparsed"
+_STRICT = {"allowSingleQuotes": "false"}
 _PARSE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
 def is_json_object(value) -> F.Column:
-    """True when the text parses as a JSON object."""
+    """True when the text is one JSON object and nothing else."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v).isNotNull()
+    strict = F.from_json(v, f"{_CORRUPT} string", {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT})
+    return (F.json_object_keys(v).isNotNull() & _is_one_value(v)
+            & strict.isNotNull() & strict[_CORRUPT].isNull())
+
+
+def _is_one_value(v) -> F.Column:
+    """False when more text follows the first JSON value, which the JSON
+    functions pass over."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False))
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:
@@ -42,11 +51,13 @@ def decode_feed(feed: DataFrame) -> DataFrame:
     of the wrong type, or not an object at all) get the separate
     JSON-object check.
     """
-    rec = F.from_json(F.col("value"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    rec = F.from_json(F.col("value"), _PARSE_SCHEMA,
+                      {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT})
     parsed = feed.select(*POSITION, "arrived_at", "value",
                          F.inline(F.array(F.struct(rec.alias("r")))))
     r = F.col("r")
-    is_object = r.isNotNull() & (r[_CORRUPT].isNull() | is_json_object("value"))
+    is_object = (r.isNotNull() & _is_one_value(F.col("value"))
+                 & (r[_CORRUPT].isNull() | is_json_object("value")))
     return (parsed.where(is_object)
             .select(*POSITION, "arrived_at", *[r[f].alias(f) for f in RECORD_FIELDS]))
 
@@ -68,7 +79,7 @@ def kafka_options(bootstrap_servers: str, topic: str,
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))

@@ -14,20 +14,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailgraph.functions.dates import record_time
+from mailgraph.functions.text import strip_ws
 from mailgraph.operators import edges as E
 from mailgraph.operators import records as R
 from mailgraph.plans.jobs import refresh_graph_metrics
+from mailgraph.schemas import FEED_SCHEMA, RECORD_SCHEMA
 from mailgraph.sources import feed as FD
+from mailgraph.sources.tables import path_exists
 from mailgraph.streaming import logs as L
 
-DELIVERY = list(R.DELIVERY_ORDER)
+RECORD_LOG = T.StructType([
+    *(RECORD_SCHEMA[c] for c in ("message_id", "file_path", "sender", "to", "sent_at", "subject")),
+    *(FEED_SCHEMA[c] for c in R.DELIVERY_ORDER)])
 
 
 def read_graph_edges(spark: SparkSession, root: str) -> DataFrame:
     """The to-only edge store as of the last completed micro-batch."""
-    log = L.read_log(spark, root, L.RECORDS)
+    log = L.read_log(spark, root, L.RECORDS, RECORD_LOG)
     latest = R.keep_latest(log, "message_id")
     contacts = E.email_edges_to_only(latest).withColumn("sent_at", record_time("sent_at"))
     partials = E.edge_partials(contacts, order_cols=("sent_at", "message_id", "position"),
@@ -43,9 +49,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
             return
         decoded = FD.decode_feed(batch)
         kept = decoded.where(F.col("message_id").isNotNull()
-                             & (F.regexp_replace("message_id", r"(?U)^\s+|\s+$", "") != ""))
-        latest = R.keep_latest(kept, "message_id").select(
-            "message_id", "file_path", "sender", "to", "sent_at", "subject", *DELIVERY)
+                             & (strip_ws("message_id") != ""))
+        latest = R.keep_latest(kept, "message_id").select(*RECORD_LOG.names)
         L.write_batch(latest, root, L.RECORDS, run, batch_id)
         spark = batch.sparkSession
         refresh = batch_id % recompute_every == 0
@@ -67,13 +72,11 @@ def run_graph_stream(spark: SparkSession, root: str, checkpoint: str,
                      feed_path: str | None = None, kafka: dict | None = None,
                      recompute_every: int = 10, max_files_per_trigger: int | None = None,
                      file_glob: str | None = None,
-                     trigger: dict | None = None, start_mode: str = "auto"):
+                     trigger: dict | None = None):
     """Start the graph stream (trigger every 10 s by default, graph metrics
     every `recompute_every` micro-batches). Returns the StreamingQuery."""
     run = L.run_tag(checkpoint)
-    if kafka is not None:
-        kafka = dict(kafka, startingOffsets=L.starting_offsets(spark, root, L.RECORDS, start_mode))
-    stream = L.feed_stream(spark, feed_path, kafka, max_files_per_trigger, file_glob)
+    stream = L.feed_stream(spark, feed_path, L.from_earliest(kafka), max_files_per_trigger, file_glob)
 
     def handle(batch, batch_id):
         process_batch(batch, batch_id, root, run, recompute_every)
@@ -85,12 +88,11 @@ def finish_graph_stream(spark: SparkSession, root: str, checkpoint: str | None =
     """Final graph refresh once the stream has stopped, unless the last
     micro-batch of the run (of `checkpoint`, when given) already refreshed
     the snapshot."""
-    try:
+    latest = None
+    if path_exists(spark, f"{root}/_graph_state"):
         marks = spark.read.parquet(f"{root}/_graph_state")
         if checkpoint:
             marks = marks.where(F.col("run") == L.run_tag(checkpoint))
         latest = marks.orderBy(F.col("batch_id").desc(), F.col("refreshed").asc()).first()
-    except Exception:
-        latest = None
     if latest is None or not latest["refreshed"]:
         refresh_graph_metrics(read_graph_edges(spark, root), f"{root}/graph")

@@ -6,8 +6,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailgraph.sources.feed import read_feed_stream
+from mailgraph.sources.tables import path_exists
 
 EMAILS = "emails"
 CONTACTS = "contacts"
@@ -31,31 +33,22 @@ def write_batch(df: DataFrame, root: str, table: str, run: str, batch_id: int) -
      .partitionBy("run", "batch_id").parquet(f"{root}/{table}"))
 
 
-def read_log(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/{table}")
-    except Exception:
-        return None
+def read_log(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """All rows logged so far, with their run and batch id. The table is empty
+    until a micro-batch has written to it."""
+    full = T.StructType([*schema.fields, T.StructField("run", T.StringType()),
+                         T.StructField("batch_id", T.IntegerType())])
+    path = f"{root}/{table}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
-def has_rows(spark: SparkSession, root: str, table: str) -> bool:
-    df = read_log(spark, root, table)
-    return df is not None and not df.isEmpty()
-
-
-def starting_offsets(spark: SparkSession, root: str, table: str = CONTACTS,
-                     mode: str = "auto") -> str:
-    """Where a Kafka stream starts when its checkpoint is new.
-
-    'bootstrap' replays the topic from the earliest offset, 'normal' starts
-    at the latest, and 'auto' bootstraps only while the edge log is empty.
-    (An existing checkpoint always resumes where it stopped.)
-    """
-    if mode == "bootstrap":
-        return "earliest"
-    if mode == "normal":
-        return "latest"
-    return "latest" if has_rows(spark, root, table) else "earliest"
+def from_earliest(kafka: dict | None) -> dict | None:
+    """Options with which a new checkpoint replays the topic from its earliest
+    offset. Nothing between two runs is skipped; the logs count records that
+    come again once. (An existing checkpoint resumes where it stopped.)"""
+    return None if kafka is None else {**kafka, "startingOffsets": "earliest"}
 
 
 def feed_stream(spark: SparkSession, feed_path: str | None = None,

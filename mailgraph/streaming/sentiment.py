@@ -17,17 +17,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailgraph.config import PRIMARY_MODEL
 from mailgraph.operators import edges as E
 from mailgraph.operators.lineage import cut
 from mailgraph.operators import records as R
 from mailgraph.operators import scoring as SC
-from mailgraph.schemas import SCORED_EMAIL_COLUMNS
+from mailgraph.schemas import FEED_SCHEMA, SCORED_EMAIL_COLUMNS, SCORED_EMAIL_SCHEMA
 from mailgraph.sources import feed as FD
 from mailgraph.streaming import logs as L
 
 DELIVERY = list(R.DELIVERY_ORDER)
+EMAIL_LOG = T.StructType([*SCORED_EMAIL_SCHEMA.fields, *(FEED_SCHEMA[c] for c in DELIVERY)])
+COUNTER_LOG = "rows_read long, rows_deduped long, edges_built long, upserts long"
+
+
+def contact_log(spark: SparkSession) -> T.StructType:
+    emails = spark.createDataFrame([], EMAIL_LOG)
+    return E.email_edges(SC.with_signed_sentiment(emails), carry=DELIVERY).schema
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
@@ -51,7 +59,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
         n_emails = emails.count()
         counters = batch.sparkSession.createDataFrame(
             [(batch.count(), n_emails, contacts.count(), n_emails)],
-            "rows_read long, rows_deduped long, edges_built long, upserts long")
+            COUNTER_LOG)
         L.write_batch(counters, root, L.COUNTERS, run, batch_id)
         contacts.unpersist()
         emails.unpersist()
@@ -63,16 +71,14 @@ def run_sentiment_stream(spark: SparkSession, root: str, checkpoint: str,
                          scores: DataFrame | None = None, feed_path: str | None = None,
                          kafka: dict | None = None, max_files_per_trigger: int | None = None,
                      file_glob: str | None = None,
-                         trigger: dict | None = None, scorer=None, start_mode: str = "auto"):
+                         trigger: dict | None = None, scorer=None):
     """Start the sentiment stream. Pass normalized `scores` (a scorer's
     stored output) or a `scorer` function (dedup rows -> scored rows).
     Returns the StreamingQuery; with trigger availableNow it ends by itself."""
     run = L.run_tag(checkpoint)
-    if kafka is not None:
-        kafka = dict(kafka, startingOffsets=L.starting_offsets(spark, root, mode=start_mode))
     if scores is not None:
         scores = cut(scores.where(F.col("model") == PRIMARY_MODEL))
-    stream = L.feed_stream(spark, feed_path, kafka, max_files_per_trigger, file_glob)
+    stream = L.feed_stream(spark, feed_path, L.from_earliest(kafka), max_files_per_trigger, file_glob)
 
     def handle(batch, batch_id):
         process_batch(batch, batch_id, root, run, scores, scorer)
@@ -82,15 +88,15 @@ def run_sentiment_stream(spark: SparkSession, root: str, checkpoint: str,
 
 def read_emails(spark: SparkSession, root: str) -> DataFrame:
     """The email table: latest delivery per doc_id over all micro-batches."""
-    log = L.read_log(spark, root, L.EMAILS)
+    log = L.read_log(spark, root, L.EMAILS, EMAIL_LOG)
     return R.keep_latest(log, "doc_id").select(*SCORED_EMAIL_COLUMNS)
 
 
 def read_current_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Contacts of the current delivery of each document, once each."""
-    log = L.read_log(spark, root, L.EMAILS)
+    log = L.read_log(spark, root, L.EMAILS, EMAIL_LOG)
     current = R.keep_latest(log.select("doc_id", *DELIVERY), "doc_id")
-    contacts = L.read_log(spark, root, L.CONTACTS)
+    contacts = L.read_log(spark, root, L.CONTACTS, contact_log(spark))
     return (contacts.join(current, ["doc_id", *DELIVERY], "left_semi")
             .dropDuplicates(["doc_id", "dst"]))
 
@@ -101,7 +107,7 @@ def read_edge_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_counters(spark: SparkSession, root: str) -> DataFrame:
-    return L.read_log(spark, root, L.COUNTERS)
+    return L.read_log(spark, root, L.COUNTERS, T.StructType.fromDDL(COUNTER_LOG))
 
 
 COMPACTED_RUN = "compacted"
@@ -115,7 +121,7 @@ def compact(spark: SparkSession, root: str, new_root: str) -> None:
     checkpoint (later micro-batches land beside the compacted partition).
     Nothing under `root` is changed or removed.
     """
-    log = L.read_log(spark, root, L.EMAILS)
+    log = L.read_log(spark, root, L.EMAILS, EMAIL_LOG)
     current = R.keep_latest(log, "doc_id").drop("run", "batch_id")
     L.write_batch(current, new_root, L.EMAILS, COMPACTED_RUN, 0)
     contacts = read_current_contacts(spark, root).drop("run", "batch_id")

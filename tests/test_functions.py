@@ -209,21 +209,54 @@ def test_conform_casts_orders_and_nulls_non_finite(spark):
     assert got == [(7, None, None), (None, None, None), (2, 1.5, None)]
 
 
-def test_starting_offsets_modes(spark, tmp_path):
+def test_a_new_checkpoint_never_skips_records():
+    from mailgraph.sources.feed import kafka_options
     from mailgraph.streaming import logs as L
-    root = str(tmp_path)
-    assert L.starting_offsets(spark, root) == "earliest"
-    assert L.starting_offsets(spark, root, mode="normal") == "latest"
-    L.write_batch(spark.createDataFrame([("a",)], "doc_id string"), root, L.CONTACTS, "r", 0)
-    assert L.starting_offsets(spark, root) == "latest"
-    assert L.starting_offsets(spark, root, mode="bootstrap") == "earliest"
+    options = kafka_options("b:9092", "t", starting_offsets="latest")
+    assert L.from_earliest(options) == {**options, "startingOffsets": "earliest"}
+
+
+def test_trim_takes_linear_time(spark):
+    from mailgraph.functions.text import strip_ws
+    inner = "a" + " " * 1_000_000 + "b"
+    df = spark.createDataFrame([(f"\u3000\xa0 {inner}\u2003\n",)], "s string")
+    assert df.select(strip_ws("s")).first()[0] == inner
+
+
+def test_times_do_not_depend_on_the_session(spark):
+    from mailgraph.functions.dates import iso_millis, record_time
+    df = spark.createDataFrame([("2001-04-01 07:30:00 UTC",), ("2001-04-01 07:30:00",), (None,)], "s string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            rows = df.select(iso_millis(record_time("s"))).collect()
+            assert [r[0] for r in rows] == ["2001-04-01T07:30:00.000+0000", None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    from mailgraph.schemas import FEED_SCHEMA
+    from mailgraph.sources.feed import decode_feed, feed_quarantine
+    values = ['{"message_id":"m"}', "{'message_id':'m'}", '{"message_id":"m"} junk',
+              '{"message_id":"m"},{}', '[{"message_id":"m"}]', '{"message_id":"m"', '{"body_length":"7"}']
+    feed = spark.createDataFrame([("t", 0, i, None, None, v) for i, v in enumerate(values)], FEED_SCHEMA)
+    assert {r.offset for r in decode_feed(feed).collect()} == {0, 6}
+    assert {r.offset for r in feed_quarantine(feed).collect()} == {1, 2, 3, 4, 5}
+
+
+def test_a_banner_stays_within_its_line(spark):
+    from mailgraph.functions.text import clean_body
+    df = spark.createDataFrame([("--\noriginal message\n-- tail stays",), ("-- Original Message --\nx",)], "s string")
+    assert [r[0] for r in df.select(clean_body("s")).collect()] == ["-- original message -- tail stays", "x"]
 
 
 def test_kafka_options():
     from mailgraph.sources.feed import kafka_options
     plain = kafka_options("broker:9092", "mail.records")
     assert plain == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "mail.records",
-                     "startingOffsets": "earliest", "failOnDataLoss": "false"}
+                     "startingOffsets": "earliest", "failOnDataLoss": "true"}
     # Made-up credentials for the test.
     secure = kafka_options("b:9093", "t", starting_offsets="latest", max_offsets_per_trigger=200,
                            security_protocol="SASL_SSL", sasl_mechanism="PLAIN",

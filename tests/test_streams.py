@@ -146,3 +146,23 @@ def test_compacted_logs_continue_exactly(spark, odd, tmp_path):
     assert_same_rows(SS.read_edge_table(spark, new_root), duck(odd, Q.STREAM_EDGES_SQL), rel=1e-7)
     assert_same_rows(SS.read_emails(spark, new_root), duck(odd, Q.SENTIMENT_STREAM_SQL),
                      ignore=("ingested_at",))
+
+
+def test_streams_survive_a_first_batch_without_records(spark, tmp_path):
+    from mailgraph.schemas import FEED_SCHEMA
+    from mailgraph.streaming import graph, sentiment
+    import datetime
+    now = datetime.datetime(2001, 5, 1)
+    values = ["not json", '{"file_path":"a/1","sender":"a@x.example","to":"b@x.example"}',
+              '{"message_id":"m","file_path":"a/1","sender":"a@x.example","to":"b@x.example"}']
+    batches = [spark.createDataFrame([("t", 0, i, now, "k", v)], FEED_SCHEMA)
+               for i, v in enumerate(values)]
+    scores = spark.createDataFrame([], "doc_key string, model string, sentiment string, score double")
+    mail, contacts = str(tmp_path / "mail"), str(tmp_path / "graph")
+    assert sentiment.read_emails(spark, mail).count() == 0
+    for i, (batch, n_emails, n_edges) in enumerate(zip(batches, (0, 1, 2), (0, 0, 1))):
+        sentiment.process_batch(batch, i, mail, "r", scores)
+        graph.process_batch(batch, i, contacts, "r", recompute_every=1)
+        assert sentiment.read_emails(spark, mail).count() == n_emails
+        assert sentiment.read_edge_table(spark, mail).count() == min(n_emails, 1)
+        assert graph.read_graph_edges(spark, contacts).count() == n_edges
