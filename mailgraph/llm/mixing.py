@@ -23,7 +23,7 @@ from mailgraph.llm.tables import stored
 BLOCK = 16
 PERIOD = 10_000
 # Documents whose order is drawn in one task.
-BUCKET = 100_000
+BUCKET = 2_000
 
 
 def whole_weights(weights: dict, period: int = PERIOD) -> dict:
