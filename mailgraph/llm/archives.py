@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from mailgraph.config import ship_package
 from mailgraph.llm import batches
+from mailgraph.llm.tables import stored
 
 # Keys in a shard's range, compressed bytes at which a file is full, and the
 # smallest payload that a revisit record may stand for.
@@ -143,8 +144,11 @@ def write_archive(pages: DataFrame, folder: str, date: str, key_column: str = "p
     heads = (rows.where(large).groupBy("digest")
              .agg(F.max("key").alias("head"), F.min("key").alias("least"))
              .where("least < head").select("digest", "head"))
-    records = (rows.join(heads, "digest", "left")
-               .withColumn("refers_to", F.when(F.col("key") < F.col("head"), F.col("head")))
+    # payloads stay where they are while the revisits are found; few revisits
+    # then reach them without a shuffle
+    revisits = stored(rows.where(large).select("key", "digest").distinct().join(heads, "digest")
+                      .where("key < head").select("key", "digest", F.col("head").alias("refers_to")))
+    records = (rows.join(revisits, ["key", "digest"], "left")
                .withColumn("shard", F.floor(F.col("key") / KEYS_PER_SHARD))
                .select("shard", "key", "uri", "payload", "digest", "refers_to")
                .repartition("shard").sortWithinPartitions("shard", "key", "uri", "digest"))
