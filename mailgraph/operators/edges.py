@@ -30,18 +30,19 @@ def email_edges(scored_signed: DataFrame, carry=()) -> DataFrame:
             .where(F.col("dst") != F.col("src")))
 
 
-def email_edges_to_only(dedup_mid: DataFrame) -> DataFrame:
-    """The graph job's contacts: one row per kept to-item, case kept."""
+def email_edges_to_only(dedup_mid: DataFrame, carry=()) -> DataFrame:
+    """The graph job's contacts: one row per kept to-item, case kept.
+    `carry` names extra columns to keep on every row."""
     src = text.strip_ws("sender")
     return (dedup_mid
             .select("message_id", src.alias("src"),
                     F.posexplode(text.split_items("to")).alias("pos", "dst"),
-                    "sent_at", "subject")
+                    "sent_at", "subject", *carry)
             .where(F.col("src").isNotNull() & F.col("dst").isNotNull()
                    & (F.col("src") != F.col("dst"))
                    & F.col("src").contains("@") & F.col("dst").contains("@"))
             .select("message_id", (F.col("pos") + 1).cast("int").alias("position"),
-                    "src", "dst", "sent_at", "subject"))
+                    "src", "dst", "sent_at", "subject", *carry))
 
 
 def _subject_pick(subject, order_cols) -> F.Column:

@@ -18,11 +18,10 @@ from mailgraph.operators.lineage import cut, pinned
 # Cut iterative state every this many rounds.
 CHECKPOINT_EVERY = 3
 # Out-links above which a source's links are spread over several tasks,
-# and the most such heavy sources (their ranks are broadcast each round).
+# and the most such heavy sources: their ranks, some 100 bytes each, are
+# broadcast every round.
 SOURCE_SPLIT = 100_000
-MAX_HEAVY_SOURCES = 1_000_000
-# Safety bound on component rounds; the algorithm needs O(log^2 n) rounds.
-MAX_COMPONENT_ROUNDS = 200
+MAX_HEAVY_SOURCES = 100_000
 
 
 def vertices(valid: DataFrame) -> DataFrame:
@@ -64,29 +63,25 @@ def _pagerank(weighted_edges: DataFrame, verts: DataFrame, reset: float, iterati
     contributes a zero row to that sum, so vertices without in-links keep a
     rank without a join against the vertex list.
 
-    Sources with more than `source_split` out-links are heavy: their links
-    are spread over (src, hash(dst) mod k) partitions, and their ranks (a
-    set of at most edges / source_split rows, counted before use) are
-    broadcast to them, so one sender holding a large share of all edges
-    does not load one task.
+    Sources with more than `source_split` out-links are heavy. They are found
+    from the counts before any link moves: their links are spread over (src,
+    hash(dst) mod k) partitions and never meet in one task. Their ranks (at
+    most edges / source_split rows) are broadcast to them.
     """
-    per_src = weighted_edges.groupBy("src").agg(F.count("*").alias("n"), F.sum("w").alias("wsum"))
-    links = pinned(weighted_edges.join(per_src, "src")
-                   .select("src", "dst", (F.col("w") / F.col("wsum")).alias("share"), "n")
-                   .repartition("src"))
-    n_edges = links.count()
+    edges = pinned(weighted_edges)
+    per_src = pinned(edges.groupBy("src").agg(F.count("*").alias("n"), F.sum("w").alias("wsum")))
+    n_edges = per_src.agg(F.sum("n")).first()[0] or 0
     split = source_split or max(SOURCE_SPLIT, -(-n_edges // MAX_HEAVY_SOURCES))
-    heavy_srcs = (links.where(F.col("n") > split)
-                  .select("src", F.ceil(F.col("n") / split).cast("int").alias("k")).distinct())
-    n_heavy = heavy_srcs.count()
-    # A filter over the cached, src-partitioned links keeps that partitioning.
-    light = links.where(F.col("n") <= split)
-    heavy = None
-    if n_heavy:
-        heavy_srcs = pinned(heavy_srcs)
-        heavy = pinned(links.where(F.col("n") > split).join(F.broadcast(heavy_srcs), "src")
-                       .withColumn("b", F.pmod(F.xxhash64("dst"), F.col("k")))
-                       .repartition("src", "b").drop("b", "k"))
+    heavy_srcs = per_src.where(F.col("n") > split)
+    share = (F.col("w") / F.col("wsum")).alias("share")
+    light, heavy = edges, None
+    if not heavy_srcs.isEmpty():
+        light = edges.join(F.broadcast(heavy_srcs), "src", "left_anti")
+        part = F.pmod(F.xxhash64("dst"), F.ceil(F.col("n") / split))
+        heavy = pinned(edges.join(F.broadcast(heavy_srcs), "src")
+                       .select("src", "dst", share, part.alias("b"))
+                       .repartition("src", "b").drop("b"))
+    light = pinned(light.repartition("src").join(per_src, "src").select("src", "dst", share))
     zero = verts.select(F.col("email").alias("dst"), F.lit(0.0).alias("c"))
     ranks = verts.select(F.col("email").alias("id"), F.lit(1.0).alias("rank"))
     for i in range(1, iterations + 1):
@@ -103,7 +98,7 @@ def _pagerank(weighted_edges: DataFrame, verts: DataFrame, reset: float, iterati
         if i % CHECKPOINT_EVERY == 0 or i == iterations:
             ranks = cut(ranks)
     totals = ranks.agg(F.count("*").alias("n"), F.sum("rank").alias("total")).first()
-    for df in (links, heavy, heavy_srcs if n_heavy else None):
+    for df in (edges, per_src, light, heavy):
         if df is not None:
             df.unpersist()
     scale = (totals["n"] / totals["total"]) if totals["total"] else 1.0
@@ -137,38 +132,39 @@ def _is_star_forest(e: DataFrame) -> bool:
     return multi_parent.union(parent_is_child).isEmpty()
 
 
+def _smallest(pairs: DataFrame, node: str, other: str, name: str) -> DataFrame:
+    """`pairs` with the smallest `other` of each `node` as `name`.
+
+    The minima are stored before the join. Both sides then reach it straight
+    from a shuffle, which lets Spark split the partition of a hub.
+    """
+    return pairs.join(cut(pairs.groupBy(node).agg(F.min(other).alias(name))), node)
+
+
 def connected_components(valid: DataFrame) -> DataFrame:
     """Weakly connected components, each labelled by its smallest member.
 
     Alternating large-star / small-star rounds (Kiveris et al., 2014) over
-    an edge set oriented child > parent. When every child has one parent
-    and no parent is a child, the edges are stars rooted at each
-    component's minimum. Rounds are checkpointed; a heavy hub is handled by
-    map-side partial aggregation of the per-node minimum.
+    an edge set oriented child > parent, until every child has one parent
+    and no parent is a child: the edges are then stars rooted at each
+    component's minimum. Every round is checkpointed.
     """
     verts = vertices(valid)
     e = cut(valid.where(F.col("src") != F.col("dst"))
             .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
             .distinct())
-    for _ in range(MAX_COMPONENT_ROUNDS):
+    while not _is_star_forest(e):
         # Large star: link every larger neighbour of x to min(N(x) + x).
         both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).union(
             e.select(F.col("v").alias("x"), F.col("u").alias("y")))
-        mins = both.groupBy("x").agg(F.min("y").alias("my"))
-        large = (both.where(F.col("y") > F.col("x")).join(mins, "x")
-                 .select(F.col("y").alias("u"), F.least("x", "my").alias("v"))
-                 .distinct())
+        large = cut(_smallest(both, "x", "y", "my").where(F.col("y") > F.col("x"))
+                    .select(F.col("y").alias("u"), F.least("x", "my").alias("v"))
+                    .distinct())
         # Small star: link u and its smaller neighbours to the smallest one.
-        m = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(m, "u").where(F.col("v") != F.col("m"))
-                 .select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .union(m.select("u", F.col("m").alias("v")))
-                 .distinct())
-        e = cut(small)
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+        e = cut(_smallest(large, "u", "v", "m")
+                .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
+                        F.col("m").alias("v"))
+                .distinct())
     return (verts.join(e, verts.email == e.u, "left")
             .select("email", F.coalesce("v", "email").alias("community_id")))
 
@@ -182,11 +178,13 @@ def vertex_metrics(valid: DataFrame, marker: str = INTERNAL_MARKER) -> DataFrame
                     "community_id", F.col("email").contains(marker).alias("is_internal")))
 
 
-def communities(metrics: DataFrame) -> DataFrame:
-    return (metrics.groupBy("community_id")
+def communities(members: DataFrame) -> DataFrame:
+    """Sizes of the communities of `members` (community_id, is_internal), and
+    their largest PageRank when `members` has it."""
+    top = [F.max("pagerank").alias("max_pagerank")] if "pagerank" in members.columns else []
+    return (members.groupBy("community_id")
             .agg(F.count("*").alias("member_count"),
-                 F.sum(F.col("is_internal").cast("long")).alias("internal_member_count"),
-                 F.max("pagerank").alias("max_pagerank"))
+                 F.sum(F.col("is_internal").cast("long")).alias("internal_member_count"), *top)
             .withColumn("all_internal", F.col("member_count") == F.col("internal_member_count")))
 
 
@@ -206,21 +204,18 @@ def graph_stats(edge_docs: DataFrame, metrics: DataFrame, comms: DataFrame) -> D
 def approx_degrees(contacts: DataFrame, rsd: float = 0.025) -> DataFrame:
     """Approximate distinct correspondents per address (HyperLogLog++).
 
-    Sketches are built map-side and merged, so a sender with millions of
-    rows costs one sketch per partition, not one task holding its rows.
-    rsd 0.025 gives 2,048 registers (about 1.5 KB per person and side):
-    small cardinalities are counted almost exactly, large ones within a
-    few percent, well inside a 10% bound for nearly all people.
+    One pass gives each contact to both its ends. Sketches are built map-side
+    and merged, so a sender with millions of rows costs one sketch per
+    partition, not one task holding its rows. rsd 0.025 gives 2,048 registers
+    (about 1.5 KB per person and side): small cardinalities are counted
+    almost exactly, large ones within a few percent.
     """
-    out = contacts.groupBy(F.col("src").alias("email")).agg(
-        F.approx_count_distinct("dst", rsd).alias("est_out"))
-    inn = contacts.groupBy(F.col("dst").alias("email")).agg(
-        F.approx_count_distinct("src", rsd).alias("est_in"))
-    return (out.select("email", "est_out", F.lit(0).cast("long").alias("est_in"))
-            .union(inn.select("email", F.lit(0).cast("long").alias("est_out"), "est_in"))
-            .groupBy("email")
-            .agg(F.sum("est_out").cast("long").alias("est_out"),
-                 F.sum("est_in").cast("long").alias("est_in")))
+    nobody = F.lit(None).cast("string")
+    ends = F.array(F.struct(F.col("src").alias("email"), F.col("dst").alias("to"), nobody.alias("by")),
+                   F.struct(F.col("dst").alias("email"), nobody.alias("to"), F.col("src").alias("by")))
+    return (contacts.select(F.inline(ends)).groupBy("email")
+            .agg(F.approx_count_distinct("to", rsd).alias("est_out"),
+                 F.approx_count_distinct("by", rsd).alias("est_in")))
 
 
 def weighted_degrees(valid: DataFrame) -> DataFrame:

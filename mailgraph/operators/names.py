@@ -10,6 +10,7 @@ from mailgraph.config import NO_SUBJECT
 from mailgraph.functions import text
 from mailgraph.operators import graph as G
 from mailgraph.operators.edges import valid_edges
+from mailgraph.operators.lineage import cut
 
 
 def address_names(dedup: DataFrame) -> DataFrame:
@@ -69,11 +70,12 @@ def people_labels(name_map: DataFrame) -> DataFrame:
 
 
 def _with_names(small: DataFrame, name_map: DataFrame, pairs) -> DataFrame:
-    """Attach names to a small (top-n) table.
+    """Attach names to a small (top-n) table, which is computed once.
 
     The name map is first cut to the addresses the small table mentions
     (a broadcast semi join with a side bounded by n), then joined back.
     """
+    small = cut(small)
     keys = None
     for col, _ in pairs:
         k = small.select(text.norm_address(col).alias("email"))

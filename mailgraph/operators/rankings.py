@@ -7,14 +7,10 @@ top-n followed by a merge of at most n rows per partition; ranks and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from mailgraph.config import INTERNAL_MARKER, ship_package
+from mailgraph.config import INTERNAL_MARKER
 from mailgraph.functions import text
 from mailgraph.operators.edges import valid_edge_rule
 
@@ -155,45 +151,14 @@ def traffic_by_scope(contacts: DataFrame, marker: str = INTERNAL_MARKER) -> Data
                  F.avg("signed_sentiment").alias("avg_sentiment")))
 
 
-# --- heavy hitters with bounded memory ----------------------------------------
-
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over batches of keys.
-
-    Each batch is counted exactly, added to the running summary, and the
-    summary is cut back to `capacity` counters by subtracting the
-    (capacity+1)-th largest count (mergeable summaries, Agarwal et al.
-    2012). Every count is then an underestimate by at most
-    rows_seen / (capacity + 1).
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["key"].value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"key": summary.index.astype(str),
-                            "n": summary.values.astype("int64")})
-    return run
-
-
-def approx_top_subjects(dedup: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
+def approx_top_subjects(dedup: DataFrame, k: int = 20, capacity: int = 10_000) -> DataFrame:
     """Most frequent display subjects in one pass with bounded memory.
 
-    Each partition keeps at most `capacity` counters; partition summaries
-    are merged by summing counters per subject. Estimates undercount by at
-    most N / (capacity + 1), so with capacity 2000 every estimate is within
-    0.0005 * N of the exact count and every clearly frequent subject ranks
-    within the top k.
+    Each partition keeps a frequent-items sketch of at most `capacity`
+    subjects; the sketches are merged. An estimate is off by at most about
+    3 * N / capacity for N mails.
     """
-    ship_package(dedup.sparkSession)
-    keys = dedup.select(text.subject_key("subject").alias("key"))
-    schema = T.StructType([T.StructField("key", T.StringType()),
-                           T.StructField("n", T.LongType())])
-    summaries = keys.mapInPandas(_misra_gries(capacity), schema)
-    merged = summaries.groupBy("key").agg(F.sum("n").alias("est_count"))
-    return (merged.orderBy(F.col("est_count").desc(), F.col("key")).limit(k)
-            .select(F.col("key").alias("subject"), F.col("est_count").cast("long")))
+    top = dedup.select(text.subject_key("subject").alias("key")).agg(
+        F.expr(f"approx_top_k(key, {int(k)}, {int(capacity)})").alias("top"))
+    return top.select(F.inline("top")).select(
+        F.col("item").alias("subject"), F.col("count").cast("long").alias("est_count"))

@@ -39,9 +39,10 @@ def normalize_scores(scores: DataFrame, model: str | None = None) -> DataFrame:
     )
 
 
-def email_columns(dedup: DataFrame) -> DataFrame:
+def email_columns(dedup: DataFrame, carry=()) -> DataFrame:
     """The email table's record columns: send time as a timestamp, empty
-    address lists as '', and the cleaned body."""
+    address lists as '', and the cleaned body. `carry` names extra columns
+    to keep."""
     return dedup.select(
         "doc_id", "file_path", "message_id",
         record_time("sent_at").alias("sent_at"),
@@ -50,14 +51,14 @@ def email_columns(dedup: DataFrame) -> DataFrame:
         F.coalesce("cc", F.lit("")).alias("cc"),
         F.coalesce("bcc", F.lit("")).alias("bcc"),
         "subject", "x_folder", "x_origin", "x_filename", "body", "body_length",
-        text.clean_body("body").alias("clean_body"),
+        text.clean_body("body").alias("clean_body"), *carry,
     )
 
 
 def scored_emails(dedup: DataFrame, normalized_scores: DataFrame,
-                  model: str = PRIMARY_MODEL) -> DataFrame:
+                  model: str = PRIMARY_MODEL, carry=()) -> DataFrame:
     """The keyed email table: one row per document, cleaned body, the
-    model's sentiment and score.
+    model's sentiment and score, and the columns named in `carry`.
 
     Sentiment and score are null together: when the body cleans to '',
     when the model has no usable score for the document, or no row at all.
@@ -66,13 +67,13 @@ def scored_emails(dedup: DataFrame, normalized_scores: DataFrame,
               .select(F.col("doc_key").alias("doc_id"),
                       F.col("sentiment").alias("_sent"),
                       F.col("score").alias("_score")))
-    joined = email_columns(dedup).join(scores, "doc_id", "left")
+    joined = email_columns(dedup, carry).join(scores, "doc_id", "left")
     usable = (F.col("clean_body") != "") & F.col("_sent").isNotNull() & F.col("_score").isNotNull()
     return joined.select(
         *[c for c in SCORED_EMAIL_COLUMNS[:15]],
         F.when(usable, F.col("_sent")).alias("sentiment"),
         F.when(usable, F.col("_score")).alias("sentiment_score"),
-        F.current_timestamp().alias("ingested_at"),
+        F.current_timestamp().alias("ingested_at"), *carry,
     )
 
 
@@ -85,18 +86,13 @@ def signed_sentiment(scored: DataFrame) -> DataFrame:
         "doc_id", "sentiment", "sentiment_score", "signed_sentiment")
 
 
-# Largest lexicon broadcast to the tasks; a larger one is joined by shuffle.
-MAX_BROADCAST_LEXICON = 1_000_000
-
-
 def lexicon_sentiment(bodies: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Count lexicon words in each cleaned body.
 
     Tokens: lower-cased clean_body cut at every character outside a-z.
-    Tokens are exploded and hash-joined with the lexicon (broadcast after a
-    row-count check); hits are summed per document together with one zero
-    row per document, so documents without hits need no join back and the
-    only shuffle carries per-partition partial sums.
+    One pass over the bodies: the tokens (one null for a body without any)
+    are joined to the lexicon from the left, so every document stays, and
+    hits are summed per document.
     """
     word = F.lower(text.strip_ws("word"))
     words = (lexicon.where(F.col("polarity").isin("positive", "negative"))
@@ -105,15 +101,11 @@ def lexicon_sentiment(bodies: DataFrame, lexicon: DataFrame) -> DataFrame:
                      (F.col("polarity") == "negative").cast("int").alias("n"))
              .where(F.col("word").isNotNull() & (F.col("word") != ""))
              .groupBy("word").agg(F.max("p").alias("p"), F.max("n").alias("n")))
-    if words.count() <= MAX_BROADCAST_LEXICON:
-        words = F.broadcast(words)
     tokens = F.filter(F.split(F.lower("clean_body"), "[^a-z]+"), lambda t: F.length(t) > 0)
-    hits = (bodies.select("doc_id", F.explode(tokens).alias("word"))
-            .join(words, "word").select("doc_id", "p", "n"))
-    zero = bodies.select("doc_id", F.lit(0).alias("p"), F.lit(0).alias("n"))
-    counted = (hits.unionByName(zero).groupBy("doc_id")
-               .agg(F.sum("p").cast("long").alias("pos_hits"),
-                    F.sum("n").cast("long").alias("neg_hits")))
+    counted = (bodies.select("doc_id", F.explode_outer(tokens).alias("word"))
+               .join(words, "word", "left").groupBy("doc_id")
+               .agg(F.coalesce(F.sum("p"), F.lit(0)).cast("long").alias("pos_hits"),
+                    F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("neg_hits")))
     p, n = F.col("pos_hits"), F.col("neg_hits")
     sentiment = (F.when(p > n, F.lit("POSITIVE")).when(n > p, F.lit("NEGATIVE")))
     return counted.select(

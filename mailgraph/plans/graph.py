@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailgraph.config import use_utc
+from mailgraph.config import INTERNAL_MARKER, use_utc
 from mailgraph.operators import edges as E
 from mailgraph.operators import graph as G
 from mailgraph.operators import rankings as RK
@@ -53,8 +54,8 @@ def communities(spark: SparkSession, base: str) -> DataFrame:
 
 
 def graph_stats(spark: SparkSession, base: str) -> DataFrame:
-    metrics = vertex_metrics(spark, base)
-    return G.graph_stats(edge_docs(spark, base), metrics, G.communities(metrics))
+    members = components(spark, base)
+    return G.graph_stats(edge_docs(spark, base), members, members.select("community_id").distinct())
 
 
 def top_edges(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +75,9 @@ def top_people_by_degree(spark: SparkSession, base: str) -> DataFrame:
 
 
 def community_overview(spark: SparkSession, base: str) -> DataFrame:
-    return RK.community_overview(communities(spark, base))
+    members = components(spark, base).withColumn(
+        "is_internal", F.col("email").contains(INTERNAL_MARKER))
+    return RK.community_overview(G.communities(members))
 
 
 def top_subgraph(spark: SparkSession, base: str) -> DataFrame:

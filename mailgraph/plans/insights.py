@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import lit
 
 from mailgraph.operators import graph as G
 from mailgraph.operators import names as N
 from mailgraph.operators import pairs as PR
 from mailgraph.operators import rankings as RK
+from mailgraph.operators.edges import email_edges
 from mailgraph.plans import feed as F
 from mailgraph.plans import graph as GP
 
@@ -65,7 +67,9 @@ def traffic_by_scope(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_degrees(spark: SparkSession, base: str) -> DataFrame:
-    return G.approx_degrees(F.email_edges(spark, base))
+    # who wrote to whom does not depend on the scores
+    mail = F.dedup_emails(spark, base).withColumn("signed_sentiment", lit(0.0))
+    return G.approx_degrees(email_edges(mail))
 
 
 def approx_top_subjects(spark: SparkSession, base: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """The relationship-graph stream: to-only contact edges from the feed, the
 edge store kept current, and graph metrics refreshed every k micro-batches.
 
-Per micro-batch the decoded records with a non-blank message id are
-written (latest delivery per message id within the batch). The edge store
-is read as the to-only edges of the latest delivery per message id over
-all batches, so each message counts once despite redelivery, replay or
-restart. Graph metrics are recomputed after the first micro-batch, every
+Per micro-batch the decoded records with a non-blank message id give the
+deliveries and contacts that are logged (latest delivery per message id
+within the batch), and the edges of all pairs they touch are written anew.
+Edges count the latest delivery of each message over all batches, so a
+message counts once despite redelivery, replay or restart. Graph metrics are recomputed after the first micro-batch, every
 `recompute_every`-th one, and once more when the run ends. Errors
 propagate and stop the query instead of being skipped.
 """
@@ -24,25 +24,36 @@ from mailgraph.plans.jobs import refresh_graph_metrics
 from mailgraph.schemas import FEED_SCHEMA, RECORD_SCHEMA
 from mailgraph.sources import feed as FD
 from mailgraph.sources.tables import path_exists
+from mailgraph.streaming import edge_log
 from mailgraph.streaming import logs as L
 
-RECORD_LOG = T.StructType([
-    *(RECORD_SCHEMA[c] for c in ("message_id", "file_path", "sender", "to", "sent_at", "subject")),
-    *(FEED_SCHEMA[c] for c in R.DELIVERY_ORDER)])
+DELIVERY = list(R.DELIVERY_ORDER)
+DELIVERY_LOG = T.StructType([RECORD_SCHEMA["message_id"], *(FEED_SCHEMA[c] for c in DELIVERY)])
+
+
+def _contacts(latest: DataFrame) -> DataFrame:
+    return E.email_edges_to_only(latest, carry=DELIVERY).withColumn("sent_at", record_time("sent_at"))
+
+
+def _edges(contacts: DataFrame) -> DataFrame:
+    return E.finish_edges(E.edge_partials(
+        contacts, order_cols=("sent_at", "message_id", "position"), sentiment=None), sentiment=False)
+
+
+def contact_log(spark: SparkSession) -> T.StructType:
+    return _contacts(spark.createDataFrame([], T.StructType([
+        *RECORD_SCHEMA.fields, *(FEED_SCHEMA[c] for c in DELIVERY)]))).schema
 
 
 def read_graph_edges(spark: SparkSession, root: str) -> DataFrame:
     """The to-only edge store as of the last completed micro-batch."""
-    log = L.read_log(spark, root, L.RECORDS, RECORD_LOG)
-    latest = R.keep_latest(log, "message_id")
-    contacts = E.email_edges_to_only(latest).withColumn("sent_at", record_time("sent_at"))
-    partials = E.edge_partials(contacts, order_cols=("sent_at", "message_id", "position"),
-                               sentiment=None)
-    return E.finish_edges(partials, sentiment=False)
+    empty = spark.createDataFrame([], contact_log(spark))
+    return edge_log.read(spark, root, _edges(empty).schema)
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
                   recompute_every: int) -> None:
+    spark = batch.sparkSession
     batch = batch.persist()
     try:
         if batch.isEmpty():
@@ -50,9 +61,13 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
         decoded = FD.decode_feed(batch)
         kept = decoded.where(F.col("message_id").isNotNull()
                              & (strip_ws("message_id") != ""))
-        latest = R.keep_latest(kept, "message_id").select(*RECORD_LOG.names)
-        L.write_batch(latest, root, L.RECORDS, run, batch_id)
-        spark = batch.sparkSession
+        latest = R.keep_latest(kept, "message_id").persist()
+        L.write_batch(latest.select(*DELIVERY_LOG.names), root, L.DELIVERIES, run, batch_id)
+        L.write_batch(_contacts(latest), root, L.CONTACTS, run, batch_id)
+        edge_log.update(latest, L.read_log(spark, root, L.CONTACTS, contact_log(spark)),
+                        L.read_log(spark, root, L.DELIVERIES, DELIVERY_LOG),
+                        "message_id", "position", _edges, root, run, batch_id)
+        latest.unpersist()
         refresh = batch_id % recompute_every == 0
         if refresh:
             refresh_graph_metrics(read_graph_edges(spark, root), f"{root}/graph")

@@ -15,7 +15,7 @@ EMAILS = "emails"
 CONTACTS = "contacts"
 QUARANTINE = "quarantine"
 COUNTERS = "batch_counters"
-RECORDS = "records"
+DELIVERIES = "deliveries"
 
 
 def run_tag(checkpoint: str) -> str:

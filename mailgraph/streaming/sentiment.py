@@ -5,12 +5,12 @@ Per micro-batch (one persisted batch, a handful of actions):
   quarantine   undecodable values with their feed position
   emails       latest delivery per doc_id within the batch, scored
   contacts     the batch's sender-to-recipient rows, with the delivery key
+  edges        the new state of each sender-recipient pair it touches
   counters     rows read / after dedup / contacts built / upserts written
 
-Reading resolves the current state: the latest delivery per doc_id over
-all batches (email table), and the contacts of exactly those deliveries,
-aggregated into the edge table. Each document is therefore counted once
-however often it is delivered, replayed or re-read.
+The email table is the latest delivery per doc_id over all batches. The
+edge table counts the contacts of exactly those deliveries, so a document
+counts once however often it is delivered, replayed or re-read.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from mailgraph.operators import records as R
 from mailgraph.operators import scoring as SC
 from mailgraph.schemas import FEED_SCHEMA, SCORED_EMAIL_COLUMNS, SCORED_EMAIL_SCHEMA
 from mailgraph.sources import feed as FD
+from mailgraph.streaming import edge_log
 from mailgraph.streaming import logs as L
 
 DELIVERY = list(R.DELIVERY_ORDER)
@@ -38,6 +39,16 @@ def contact_log(spark: SparkSession) -> T.StructType:
     return E.email_edges(SC.with_signed_sentiment(emails), carry=DELIVERY).schema
 
 
+def edge_schema(spark: SparkSession) -> T.StructType:
+    return E.edge_table(spark.createDataFrame([], contact_log(spark))).schema
+
+
+def _logs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """All logged contacts and email deliveries."""
+    return (L.read_log(spark, root, L.CONTACTS, contact_log(spark)),
+            L.read_log(spark, root, L.EMAILS, EMAIL_LOG))
+
+
 def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
                   scores: DataFrame | None, scorer=None) -> None:
     """Handle one micro-batch of feed rows. Empty batches are skipped."""
@@ -46,16 +57,20 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
         if batch.isEmpty():
             return
         L.write_batch(FD.feed_quarantine(batch), root, L.QUARANTINE, run, batch_id)
-        keyed = R.with_doc_ids(FD.decode_feed(batch))
-        latest = R.keep_latest(keyed, "doc_id")
+        latest = R.keep_latest(R.with_doc_ids(FD.decode_feed(batch)), "doc_id").persist()
         if scorer is not None:
-            emails = scorer(latest)
+            emails = scorer(latest).join(latest.select("doc_id", *DELIVERY), "doc_id")
         else:
-            emails = SC.scored_emails(latest, scores)
-        emails = emails.join(latest.select("doc_id", *DELIVERY), "doc_id").persist()
+            # only this batch's scores go into the join
+            ids = latest.select(F.col("doc_id").alias("doc_key"))
+            emails = SC.scored_emails(latest, scores.join(ids, "doc_key", "left_semi"),
+                                      carry=DELIVERY)
+        emails = emails.persist()
         L.write_batch(emails, root, L.EMAILS, run, batch_id)
         contacts = E.email_edges(SC.with_signed_sentiment(emails), carry=DELIVERY).persist()
         L.write_batch(contacts, root, L.CONTACTS, run, batch_id)
+        edge_log.update(emails, *_logs(batch.sparkSession, root), "doc_id", "dst", E.edge_table,
+                        root, run, batch_id)
         n_emails = emails.count()
         counters = batch.sparkSession.createDataFrame(
             [(batch.count(), n_emails, contacts.count(), n_emails)],
@@ -63,6 +78,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
         L.write_batch(counters, root, L.COUNTERS, run, batch_id)
         contacts.unpersist()
         emails.unpersist()
+        latest.unpersist()
     finally:
         batch.unpersist()
 
@@ -92,18 +108,9 @@ def read_emails(spark: SparkSession, root: str) -> DataFrame:
     return R.keep_latest(log, "doc_id").select(*SCORED_EMAIL_COLUMNS)
 
 
-def read_current_contacts(spark: SparkSession, root: str) -> DataFrame:
-    """Contacts of the current delivery of each document, once each."""
-    log = L.read_log(spark, root, L.EMAILS, EMAIL_LOG)
-    current = R.keep_latest(log.select("doc_id", *DELIVERY), "doc_id")
-    contacts = L.read_log(spark, root, L.CONTACTS, contact_log(spark))
-    return (contacts.join(current, ["doc_id", *DELIVERY], "left_semi")
-            .dropDuplicates(["doc_id", "dst"]))
-
-
 def read_edge_table(spark: SparkSession, root: str) -> DataFrame:
     """The cumulative edge table as of the last completed micro-batch."""
-    return E.edge_table(read_current_contacts(spark, root))
+    return edge_log.read(spark, root, edge_schema(spark))
 
 
 def read_counters(spark: SparkSession, root: str) -> DataFrame:
@@ -115,14 +122,17 @@ COMPACTED_RUN = "compacted"
 
 def compact(spark: SparkSession, root: str, new_root: str) -> None:
     """Write the current state of a stream's logs into `new_root` as one
-    partition: the latest delivery per document and the contacts of
-    exactly those deliveries. Reads then cost one partition instead of one
-    per micro-batch. The stream continues on `new_root` with its existing
-    checkpoint (later micro-batches land beside the compacted partition).
+    partition: the latest delivery per document, the contacts of exactly
+    those deliveries and the edge table. Reads then cost one partition
+    instead of one per micro-batch. The stream continues on `new_root` with
+    its existing checkpoint (later micro-batches land beside the compacted
+    partition).
     Nothing under `root` is changed or removed.
     """
-    log = L.read_log(spark, root, L.EMAILS, EMAIL_LOG)
-    current = R.keep_latest(log, "doc_id").drop("run", "batch_id")
-    L.write_batch(current, new_root, L.EMAILS, COMPACTED_RUN, 0)
-    contacts = read_current_contacts(spark, root).drop("run", "batch_id")
-    L.write_batch(contacts, new_root, L.CONTACTS, COMPACTED_RUN, 0)
+    contacts, emails = _logs(spark, root)
+    L.write_batch(R.keep_latest(emails, "doc_id").drop("run", "batch_id"),
+                  new_root, L.EMAILS, COMPACTED_RUN, 0)
+    L.write_batch(edge_log.current_contacts(contacts, emails, "doc_id", "dst").drop("run", "batch_id"),
+                  new_root, L.CONTACTS, COMPACTED_RUN, 0)
+    L.write_batch(read_edge_table(spark, root).withColumn("version", F.lit(0).cast("long")),
+                  new_root, edge_log.EDGES, COMPACTED_RUN, 0)

@@ -4,6 +4,7 @@ and the heavy-source PageRank path against the reference SQL."""
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailgraph.operators import graph as G
 from mailgraph.plans import graph as P
@@ -89,3 +90,25 @@ def test_heavy_source_path_matches_reference_sql(spark, request, which):
     assert_same_rows(G.pagerank(valid, source_split=3), duck(base, Q.PAGERANK_SQL), rel=1e-7)
     assert_same_rows(G.weighted_pagerank(valid, source_split=3),
                      duck(base, Q.WEIGHTED_PAGERANK_SQL), rel=1e-7)
+
+
+def test_a_hub_is_split_over_tasks(spark):
+    pairs = spark.range(60_000).selectExpr(
+        "IF(id % 10 = 0, concat('n', id), 'hub') AS x", "concat('leaf', id) AS y").repartition(8)
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        # the largest y keeps that column in the rows that move
+        per_task = (G._smallest(pairs, "x", "y", "least").groupBy(F.spark_partition_id())
+                    .agg(F.count("*").alias("count"), F.max("y"), F.max("least")).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sum(r["count"] for r in per_task) == 60_000
+    assert max(r["count"] for r in per_task) < 30_000

@@ -166,3 +166,28 @@ def test_streams_survive_a_first_batch_without_records(spark, tmp_path):
         assert sentiment.read_emails(spark, mail).count() == n_emails
         assert sentiment.read_edge_table(spark, mail).count() == min(n_emails, 1)
         assert graph.read_graph_edges(spark, contacts).count() == n_edges
+
+
+def test_a_later_delivery_moves_its_edges(spark, tmp_path):
+    import datetime
+    import json
+    from mailgraph.schemas import FEED_SCHEMA
+    scores = spark.createDataFrame([], "doc_key string, model string, sentiment string, score double")
+
+    def batch(i, mails):
+        # made-up mail: (message id, recipients), all from one sender
+        rows = [("t", 0, 10 * i + j, datetime.datetime(2001, 5, 1 + i), "k", json.dumps(
+            {"message_id": m, "file_path": m, "sender": "a@x.example", "to": to}))
+            for j, (m, to) in enumerate(mails)]
+        return spark.createDataFrame(rows, FEED_SCHEMA)
+
+    mail, contacts = str(tmp_path / "mail"), str(tmp_path / "graph")
+    steps = [([("m1", "b@x.example"), ("m2", "b@x.example, c@x.example")], {"b": 2, "c": 1}),
+             ([("m2", "d@x.example")], {"b": 1, "d": 1}),
+             ([("m1", "d@x.example"), ("m3", "c@x.example")], {"c": 1, "d": 2})]
+    for i, (mails, want) in enumerate(steps):
+        SS.process_batch(batch(i, mails), i, mail, "r", scores)
+        SG.process_batch(batch(i, mails), i, contacts, "r", recompute_every=100)
+        for edges in (SS.read_edge_table(spark, mail), SG.read_graph_edges(spark, contacts)):
+            assert {r.dst[0]: r.weight for r in edges.collect()} == want
+            assert all("/edges/" in path for path in edges.inputFiles())
