@@ -151,14 +151,14 @@ def traffic_by_scope(contacts: DataFrame, marker: str = INTERNAL_MARKER) -> Data
                  F.avg("signed_sentiment").alias("avg_sentiment")))
 
 
-def approx_top_subjects(dedup: DataFrame, k: int = 20, capacity: int = 10_000) -> DataFrame:
+def approx_top_subjects(dedup: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
     """Most frequent display subjects in one pass with bounded memory.
 
-    Each partition keeps a frequent-items sketch of at most `capacity`
-    subjects; the sketches are merged. An estimate is off by at most about
-    3 * N / capacity for N mails.
+    Partitions keep frequent-items sketches, which are merged. They track four
+    subjects for each one of `capacity`, so that every estimate is within
+    N / (capacity + 1) of the exact count for N mails.
     """
     top = dedup.select(text.subject_key("subject").alias("key")).agg(
-        F.expr(f"approx_top_k(key, {int(k)}, {int(capacity)})").alias("top"))
+        F.expr(f"approx_top_k(key, {int(k)}, {4 * int(capacity)})").alias("top"))
     return top.select(F.inline("top")).select(
         F.col("item").alias("subject"), F.col("count").cast("long").alias("est_count"))

@@ -21,10 +21,10 @@ def refresh_graph_metrics(edge_store: DataFrame, out_root: str) -> DataFrame | N
     """Recompute per-person metrics, communities and stats from the whole
     edge store and replace the three snapshot tables.
 
-    Each snapshot is written to a new version folder and then published by
-    appending its version to the table's version list; readers take the
-    newest published version, so they see the previous snapshot or the new
-    one, never a mix, and people who left the graph do not linger. Nothing
+    Each table is written to a new version folder. The version is then
+    published for all three at once, by appending it to one version list;
+    readers take the newest published version, so they see the previous
+    snapshot or the new one, never a mix, and people who left the graph do not linger. Nothing
     is deleted (old versions are left for retention by the operator). When
     no edge is valid nothing is written and the previous snapshot stays.
     Returns the vertex metrics as written, or None.
@@ -40,14 +40,14 @@ def refresh_graph_metrics(edge_store: DataFrame, out_root: str) -> DataFrame | N
                + "-" + uuid.uuid4().hex[:8])
     for name, df in (("vertex_metrics", metrics), ("communities", comms), ("graph_stats", stats)):
         df.write.mode("errorifexists").parquet(f"{out_root}/{name}/v={version}")
-        spark.createDataFrame([(version,)], "version string").coalesce(1).write \
-            .mode("append").parquet(f"{out_root}/{name}/_versions")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write \
+        .mode("append").parquet(f"{out_root}/_versions")
     return spark.read.parquet(f"{out_root}/vertex_metrics/v={version}")
 
 
 def read_snapshot(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """The current (newest published) snapshot of a graph table."""
-    version = spark.read.parquet(f"{out_root}/{name}/_versions").agg(F.max("version")).first()[0]
+    version = spark.read.parquet(f"{out_root}/_versions").agg(F.max("version")).first()[0]
     return spark.read.parquet(f"{out_root}/{name}/v={version}")
 
 
