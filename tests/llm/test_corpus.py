@@ -88,6 +88,27 @@ def test_mix_stays_within_a_block_of_its_weights(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mix_serves_weights_too_small_to_round(spark):
+    sizes = {"large": 40_000, "small": 1}
+    docs = spark.range(40_001).select(F.col("id").alias("doc_id"), F.when(
+        F.col("id") < 40_000, "large").otherwise("small").alias("source"))
+    # weights as the sizes: every document once
+    got = mixing.mixed(docs, sizes, block=1)
+    assert got.count() == got.select("slot").distinct().count() == 40_001
+    assert got.where("repeat > 0").count() == 0
+
+
+def test_mix_of_many_small_sources_keeps_to_exact_weights():
+    documents = [5_000, 3_000, *[20] * 100]
+    weights = mixing.whole_weights([n ** 0.7 for n in documents])
+    length = mixing.mix_length(weights, documents, 16)
+    placed, total = [0] * len(weights), sum(weights)
+    for at, i in enumerate(mixing.schedule(weights, [-(-n // 16) for n in documents], length), 1):
+        placed[i] += 1
+        assert all(abs(n * total - at * w) < total for n, w in zip(placed, weights))
+    assert sum(placed) == length and all(16 * n >= d for n, d in zip(placed, documents))
+
+
 def test_archive_round_trip(spark):
     big = "<p>" + prose(1, 400)
     pages = [(1, "http://a/\r\nX: y", big), (2, None, big), (5000, "http://b/", big), (4, "http://c/", "é"),
