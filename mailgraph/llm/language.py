@@ -3,27 +3,35 @@
 Texts are read as lower-case letters with one gap between words. For each
 language the counts of all four-letter strings give a Kneser-Ney model: the
 highest order discounts the counts themselves, the lower ones discount the
-number of different letters seen in front. All models lie in sorted arrays
-of packed strings with one column of log probabilities per language. A text
-gets the language with the lowest cross-entropy per letter.
+number of different letters seen in front. A text gets the language with the
+lowest cross-entropy per letter.
+
+The models are made by Spark from all strings and grow with the corpus. A log
+probability is a sum: that of the single letter, plus what each longer string
+and its context add to it (nothing if a language doesn't have them). So the
+strings can be dealt by hash to parts of bounded size, and texts be scored
+part by part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailgraph.config import ship_package
 from mailgraph.llm import batches
+from mailgraph.llm.tables import stored
 
 ORDER = 4
-# The most frequent strings kept; what falls below is left to lower orders.
-MAX_STRINGS = 500_000
+# Values (one per string or context and language) in a part of the models.
+PART_VALUES = 2_000_000
 UNKNOWN = "und"
 # Letters that count as independent evidence in the score, and by how many
 # standard errors a text may exceed its language's usual cross-entropy.
@@ -74,7 +82,7 @@ def _tallies(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums[name] = merged(sums[name], (keys, n)) if name in sums else (keys, n)
     for name, (keys, n) in sums.items():
         yield pa.RecordBatch.from_arrays(
-            [pa.array([name] * len(keys)), pa.array(keys.view(np.int64)), pa.array(n)],
+            [pa.array([name] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n)],
             ["lang", "string", "n"])
 
 
@@ -101,106 +109,177 @@ class SortedHashes:
         return np.minimum(at, len(self.order) - 1), self.hashes[at] == wanted
 
 
+def _mask(size: int) -> int:
+    """The bits of a packed string's last `size` letters."""
+    return (1 << 16 * size) - 1
+
+
+class Addends(NamedTuple):
+    """What strings or contexts add to log probabilities: those of the i-th
+    key, by language, stand from `first[i]` to `first[i + 1]`."""
+
+    keys: SortedHashes
+    first: np.ndarray
+    langs: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, packed: np.ndarray, langs: np.ndarray, values: np.ndarray) -> Addends:
+        order = np.argsort(batches.mix(packed))
+        packed = packed[order]
+        new = np.ones(len(packed), bool)
+        new[1:] = packed[1:] != packed[:-1]
+        first = np.flatnonzero(new)
+        return cls(SortedHashes(packed[first]), np.append(first, len(packed)), langs[order],
+                   values[order])
+
+    def add(self, packed: np.ndarray, logs: np.ndarray) -> None:
+        at, found = self.keys.find(packed)
+        rows = np.flatnonzero(found)
+        start = self.first[at[rows]]
+        sizes = self.first[at[rows] + 1] - start
+        entry = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        logs[np.repeat(rows, sizes), self.langs[entry]] += self.values[entry]
+
+
 class LanguageModels(NamedTuple):
-    """`logs` and `weights` hold a row for each of `strings` and `contexts`,
-    and a column per language. Highest order first."""
+    """`strings` and `logs` hold the lowest order, single letters, with a
+    column per language, and `unseen` the log probabilities of other letters.
+    Each of `parts` has two `Addends` per higher order, highest first: of
+    strings and of contexts."""
 
     languages: list[str]
     strings: list[SortedHashes]
-    logs: list[np.ndarray]
-    contexts: list[SortedHashes]
-    weights: list[np.ndarray]
-    floor: float
+    logs: np.ndarray
+    unseen: np.ndarray
     usual: np.ndarray
     spread: np.ndarray
+    parts: list[Broadcast]
 
-    def log_probabilities(self, packed: np.ndarray, order: int = 0) -> np.ndarray:
+    def log_probabilities(self, packed: np.ndarray) -> np.ndarray:
         """Log probability of each string's last letter, per language."""
-        if order == len(self.strings):
-            return np.full((len(packed), len(self.languages)), self.floor)
-        at, found = self.strings[order].find(packed)
-        out = self.logs[order][at]
-        if not found.all():
-            rest = packed[~found]
-            at, known = self.contexts[order].find(rest >> _U64(16))
-            weight = np.where(known[:, None], self.weights[order][at], 0)
-            shorter = rest & _U64((1 << 16 * (len(self.strings) - order - 1)) - 1)
-            out[~found] = weight + self.log_probabilities(shorter, order + 1)
-        return out
-
-
-def build(languages: list[str], keys: np.ndarray, counts: np.ndarray) -> LanguageModels:
-    """Models from the counts (strings x languages) of packed strings."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(float)
-    levels, top = [(keys, counts)], counts
-    for size in range(ORDER - 1, 0, -1):
-        shorter, at = np.unique(levels[-1][0] & _U64((1 << 16 * size) - 1), return_inverse=True)
-        before = np.zeros((len(shorter), len(languages)))
-        np.add.at(before, at, levels[-1][1] > 0)
-        levels.append((shorter, before))
-    floor = -np.log(len(levels[-1][0]) + 1)
-    model = LanguageModels(languages, [], [], [], [], floor, np.zeros(0), np.zeros(0))
-    for keys, counts in reversed(levels):
-        contexts, at = np.unique(keys >> _U64(16), return_inverse=True)
-        total, kinds = (np.zeros((len(contexts), len(languages))) for _ in range(2))
-        np.add.at(total, at, counts)
-        np.add.at(kinds, at, counts > 0)
-        once, twice = (counts == 1).sum(axis=0), (counts == 2).sum(axis=0)
-        discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-        weight = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1)
-        size = len(model.strings)
-        lower = np.exp(model.log_probabilities(keys & _U64((1 << 16 * size) - 1)))
-        share = np.maximum(counts - discount, 0) / np.maximum(total, 1)[at]
-        logs = np.log(share + weight[at] * lower)
-        strings, contexts = SortedHashes(keys), SortedHashes(contexts)
-        model = model._replace(
-            strings=[strings, *model.strings], logs=[logs[strings.order], *model.logs],
-            contexts=[contexts, *model.contexts],
-            weights=[np.log(weight)[contexts.order], *model.weights])
-    share = top / np.maximum(top.sum(axis=0), 1)
-    usual = -(share * logs).sum(axis=0)
-    spread = np.sqrt((share * (logs + usual) ** 2).sum(axis=0))
-    return model._replace(usual=usual, spread=spread)
+        at, found = self.strings[-1].find(packed & _U64(_mask(1)))
+        logs = np.where(found[:, None], self.logs[at], self.unseen)
+        for part in self.parts:
+            for i, addends in enumerate(part.value):
+                own = packed & _U64(_mask(ORDER - i // 2))
+                addends.add(own >> _U64(16) if i % 2 else own, logs)
+        return logs
+
+
+def _probabilities(counts: DataFrame, lower: DataFrame, size: int) -> DataFrame:
+    """Probability `p` of each string's last letter, from the counts of
+    strings of `size` letters and the probabilities of the order below. The
+    string that `leads` stands for its context."""
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discounts = counts.groupBy("lang").agg(F.least(F.lit(0.9), F.greatest(
+        F.lit(0.1), once / F.greatest(once + 2 * twice, F.lit(1)))).alias("discount"))
+    same = Window.partitionBy("lang", "context")
+    return (counts.join(F.broadcast(discounts), "lang")
+            .withColumn("suffix", F.col("string").bitwiseAND(F.lit(_mask(size - 1))))
+            .join(lower.select("lang", F.col("string").alias("suffix"), F.col("p").alias("lower")),
+                  ["lang", "suffix"])
+            .withColumn("context", F.shiftrightunsigned("string", 16))
+            .withColumns({"total": F.sum("n").over(same), "kinds": F.count("*").over(same),
+                          "leads": F.col("string") == F.min("string").over(same)})
+            .withColumn("weight", F.col("discount") * F.col("kinds") / F.col("total"))
+            .withColumn("p", (F.col("n") - F.col("discount")) / F.col("total")
+                        + F.col("weight") * F.col("lower"))
+            .select("lang", "string", "context", "leads", "n", "weight", "lower", "p"))
 
 
 def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
-          max_strings: int = MAX_STRINGS) -> LanguageModels:
-    """Count the strings of all documents with a language. Only the
-    `max_strings` most frequent ones come to the driver."""
-    ship_package(docs.sparkSession)
+          part_values: int = PART_VALUES) -> LanguageModels:
+    """Models from all strings of all documents with a language. The driver
+    holds one part of about `part_values` values at a time."""
+    spark = docs.sparkSession
+    ship_package(spark)
     labelled = docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
-    counts = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-              .mapInArrow(_tallies, "lang string, string long, n long")
-              .groupBy("string", "lang").agg(F.sum("n").alias("n"))
-              .groupBy("string").agg(F.sum("n").alias("all"),
-                                     F.collect_list(F.struct("lang", "n")).alias("by"))
-              .orderBy(F.desc("all"), "string").limit(max_strings)
-              .select("string", "by").toArrow())
-    by = counts.column("by").combine_chunks()
-    langs = by.flatten().field("lang").to_pylist()
-    languages = sorted(set(langs))
+    counts = {ORDER: stored(labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+                            .mapInArrow(_tallies, "lang string, string long, n long")
+                            .groupBy("lang", "string").agg(F.sum("n").alias("n")))}
+    for size in range(ORDER - 1, 0, -1):
+        shorter = F.col("string").bitwiseAND(F.lit(_mask(size))).alias("string")
+        counts[size] = stored(counts[size + 1].groupBy("lang", shorter)
+                              .agg(F.count("*").alias("n")))
+    languages = sorted(r["lang"] for r in counts[1].select("lang").distinct().toLocalIterator())
+    none = np.zeros(0)
     if not languages:
-        return LanguageModels([], [], [], [], [], 0.0, np.zeros(0), np.zeros(0))
-    number = {x: i for i, x in enumerate(languages)}
-    table = np.zeros((len(by), len(languages)))
-    row = np.repeat(np.arange(len(by)), by.value_lengths().to_numpy())
-    table[row, [number[x] for x in langs]] = by.flatten().field("n").to_numpy()
-    return build(languages, counts.column("string").to_numpy().view(_U64), table)
+        return LanguageModels([], [SortedHashes(np.zeros(1, _U64))], np.zeros((1, 0)), none, none,
+                              none, [])
+    number = (F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1).cast("int")
+    floor = 1 / (counts[1].select("string").distinct().count() + 1)
+    level = counts[1].select("lang", F.lit(0).cast("long").alias("string"),
+                             F.lit(floor).alias("p")).distinct()
+    addends = []
+    for size in range(1, ORDER + 1):
+        level = stored(_probabilities(counts[size], level, size))
+        if size == 1:
+            letters = level.select("string", number.alias("lang"), "p", "weight").toArrow()
+            continue
+        kind = 2 * (ORDER - size)
+        addends += [
+            level.select(F.lit(kind).alias("kind"), "string", number.alias("lang"),
+                         F.log(F.col("p") / (F.col("weight") * F.col("lower"))).alias("value")),
+            level.where("leads").select(F.lit(kind + 1), "context", number, F.log("weight"))]
+    values = reduce(DataFrame.union, addends)
+
+    lang = letters["lang"].to_numpy()
+    found, row = np.unique(letters["string"].to_numpy().astype(_U64), return_inverse=True)
+    unseen = np.zeros(len(languages))
+    unseen[lang] = np.log(letters["weight"].to_numpy() * floor)
+    logs = np.tile(unseen, (len(found), 1))
+    logs[row, lang] = np.log(letters["p"].to_numpy())
+    single = SortedHashes(found)
 
+    log, n = F.log("p"), F.col("n")
+    seen = level.groupBy(number.alias("lang")).agg(
+        (F.sum(n * log) / F.sum(n)).alias("mean"),
+        (F.sum(n * log * log) / F.sum(n)).alias("square")).orderBy("lang").toArrow()
+    mean, square = seen["mean"].to_numpy(), seen["square"].to_numpy()
+    return LanguageModels(languages, [single], logs[single.order], unseen, -mean,
+                          np.sqrt(np.maximum(square - mean ** 2, 0)), _parts(values, part_values))
 
-def predict(part: pa.RecordBatch, models: LanguageModels) -> list[np.ndarray]:
-    """Language, score and acceptance of each text."""
+
+def _parts(values: DataFrame, part_values: int) -> list[Broadcast]:
+    """The values dealt by their strings' hashes, each part broadcast."""
+    parts = -(-values.count() // part_values)
+    if parts > 1:
+        # sorted, so that reading a part skips the files of others
+        values = stored(values.withColumn("part", F.pmod(F.xxhash64("string"), F.lit(parts)))
+                        .repartitionByRange(parts, "part").sortWithinPartitions("part"))
+    shared = []
+    for i in range(parts):
+        rows = (values.where(F.col("part") == i) if parts > 1 else values).toArrow()
+        kind, string, lang, value = (rows[c].to_numpy() for c in ("kind", "string", "lang", "value"))
+        shared.append(values.sparkSession.sparkContext.broadcast(
+            [Addends.of(string[kind == k].view(_U64), lang[kind == k], value[kind == k])
+             for k in range(2 * (ORDER - 1))]))
+    return shared
+
+
+def likelihoods(packed: np.ndarray, owner: np.ndarray, rows: int,
+                models: LanguageModels) -> np.ndarray:
+    """Summed log probabilities of each text, per language."""
+    sums = np.zeros((rows, len(models.languages)))
+    if len(owner):
+        distinct, at = np.unique(packed, return_inverse=True)
+        for i, logs in enumerate(np.ascontiguousarray(models.log_probabilities(distinct).T)):
+            sums[:, i] = np.bincount(owner, logs[at], rows)
+    return sums
+
+
+def predict(part: pa.RecordBatch, models: LanguageModels,
+            sums: np.ndarray | None = None) -> list[np.ndarray]:
+    """Language, score and acceptance of each text, from its summed log
+    probabilities if they are known."""
     rows = part.num_rows
     packed, owner = strings(part)
     letters = np.bincount(owner[packed & _U64(0xFFFF) != 0], minlength=rows)
     if not models.languages:
         return [np.full(rows, UNKNOWN), np.zeros(rows), np.zeros(rows, bool)]
-    sums = np.zeros((rows, len(models.languages)))
-    if len(owner):
-        logs = models.log_probabilities(packed)
-        for i in range(len(models.languages)):
-            sums[:, i] = np.bincount(owner, logs[:, i], rows)
+    if sums is None:
+        sums = likelihoods(packed, owner, rows, models)
     n = np.maximum(np.bincount(owner, minlength=rows), 1)
     entropy = -sums / n[:, None]
     best = entropy.argmin(axis=1)
@@ -218,9 +297,35 @@ def identified(docs: DataFrame, models: LanguageModels, text_column: str = "text
     language) and `accepted` (the text's cross-entropy is within what its
     language shows in training), from each whole text. Texts that are null
     or without a letter are `und`, with score 0."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(models)
+    ship_package(docs.sparkSession)
+    made = "lang_pred string, score double, accepted boolean"
+    if len(models.parts) <= 1:
+        return batches.with_text_columns(docs, text_column, made,
+                                         lambda part: predict(part, models))
+
+    # a pass over the texts for each part, so that a worker holds only one
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("at"),
+                              F.struct("*").alias("row")))
+    text = F.col("row").getField(text_column).alias("text")
+    sums = reduce(DataFrame.union, (_part_sums(rows.select("at", text), models, i)
+                                    for i in range(len(models.parts))))
+    sums = sums.groupBy("at").agg(F.array(*(
+        F.sum(F.col("sums")[i]) for i in range(len(models.languages)))).alias("sums"))
+    whole = models._replace(parts=[])
+    scored = batches.with_text_columns(
+        rows.join(sums, "at").select("row", "sums", text), "text", made,
+        lambda part: predict(part, whole, np.array(part["row"].field("sums").to_pylist())))
+    new = ["lang_pred", "score", "accepted"]
+    return scored.select(*(F.col("row").getField(c).alias(c) for c in docs.columns
+                           if c not in new), *new)
+
+
+def _part_sums(texts: DataFrame, models: LanguageModels, i: int) -> DataFrame:
+    """What part `i` adds to the texts' summed log probabilities. The first
+    part also adds those of the single letters."""
+    one = models._replace(parts=[models.parts[i]])
+    if i:
+        one = one._replace(logs=np.zeros_like(one.logs), unseen=np.zeros_like(one.unseen))
     return batches.with_text_columns(
-        docs, text_column, "lang_pred string, score double, accepted boolean",
-        lambda part: predict(part, shared.value))
+        texts, "text", "sums array<double>",
+        lambda part: [list(likelihoods(*strings(part), part.num_rows, one))]).select("at", "sums")

@@ -45,6 +45,29 @@ def test_language_of_odd_rows_and_no_rows(odd_docs, no_docs):
     assert {r.lang_pred for r in language.identified(odd_docs, nothing).collect()} == {"und"}
 
 
+def test_a_frequent_language_leaves_rare_ones_their_strings(spark):
+    # made-up languages: one with 600,000 different strings, each seen twice
+    draw = random.Random(3)
+    many = ["".join(map(chr, draw.choices(range(0x4E00, 0x9F00), k=20_000))) for _ in range(30)]
+    rows = [(t, "many") for t in many * 2] + [("kalo mika loka", "rare"), ("zuti tizu", "other")]
+    models = language.train(spark.createDataFrame(rows, "text string, lang string").repartition(8))
+    assert models.languages == ["many", "other", "rare"] and len(models.parts) > 1
+    texts = spark.createDataFrame([("mika kalo", "rare"), ("tizu zuti", "other"), (many[0], "many")],
+                                  "text string, truth string")
+    assert all(r.lang_pred == r.truth for r in language.identified(texts, models).collect())
+
+
+def test_models_in_parts_give_the_same(spark, odd_docs):
+    docs = odd_docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b"))
+    whole, split = language.train(docs), language.train(docs, part_values=1_500)
+    assert len(whole.parts) == 1 < len(split.parts)
+    one, other = (language.identified(docs, m).orderBy("doc_id") for m in (whole, split))
+    assert one.columns == other.columns
+    for a, b in zip(one.collect(), other.collect(), strict=True):
+        assert a.score == pytest.approx(b.score)
+        assert (a.doc_id, a.text, a.lang_pred, a.accepted) == (b.doc_id, b.text, b.lang_pred, b.accepted)
+
+
 def test_quality_of_held_out_documents(spark):
     # made-up junk: every word carries symbols
     good = [(i, prose(i, 80), 1) for i in range(60)]
