@@ -4,17 +4,28 @@
 all documents that the step before it kept, and returns a DataFrame, which is
 stored before the next step reads it. `docs` has the columns doc_id, text,
 lang, source and n_chars; `sf_dir` holds the tables `labels` and `benchmark`.
+
+Documents without a doc_id take part in all steps and keep their null. Of rows
+that repeat a doc_id and text (or a text without a doc_id), one is kept; rows
+that share a doc_id but not the text are documents of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailgraph.llm import (decontamination, mixing, near_duplicates, quality, repeated_text)
 from mailgraph.llm.tables import stored, table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with `key`: the doc_id or, without one, a number above usual ids
+    that is made from the text."""
+    made = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
+    return docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality ranking rejects."""
     ranking = quality.train(docs, table(spark, sf_dir, "labels"))
@@ -23,16 +34,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id",
-                     "left_semi").select(*docs.columns)
+    """Of each group of near copies keep the document with the smallest id,
+    and of rows that repeat an id and text keep one."""
+    docs = _keyed(docs)
+    groups = near_duplicates.near_duplicates(docs, "key")
+    kept = docs.join(groups.where("kept").select("key").distinct(), "key", "left_semi")
+    same = Window.partitionBy("key", "text").orderBy("source", "lang")
+    return (kept.withColumn("copy", F.row_number().over(same)).where("copy = 1")
+            .select(*(c for c in docs.columns if c != "key")))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut text that occurs earlier in the corpus. A document goes only if
     such text was all it held."""
-    cut = repeated_text.without_repeats(docs).where(
+    cut = repeated_text.without_repeats(_keyed(docs), "key").where(
         "n_removed = 0 OR trim(kept_text) <> ''")
     kept = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     size = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars"))
@@ -42,9 +57,10 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    found = decontamination.leaks(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(stored(found.select("doc_id").distinct()), "doc_id",
-                     "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    found = decontamination.leaks(keyed, table(spark, sf_dir, "benchmark"), "key")
+    return keyed.join(stored(found.select("key").distinct()), "key",
+                      "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -141,3 +141,22 @@ def test_pipeline_keeps_clean_documents(spark, tiny):
         assert kept.count() > 0.7 * docs.count()
         docs = kept
     assert corpus_pipeline.STAGES[-1][1](spark, docs, tiny).select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_with_missing_and_repeated_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    item = prose(90, 60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    texts = [(1, prose(1, 80)), (1, prose(1, 80)), (2, prose(2, 80)), (2, prose(3, 80)),
+             (None, prose(4, 80)), (None, prose(5, 80)), (None, prose(2, 80)),
+             (None, f"{prose(6, 80)} {item} {prose(7, 80)}")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("near_copies", "repeated_text", "benchmark_leaks"):
+        docs = stages[name](spark, docs, str(tmp_path))
+    # gone: the second delivery of 1, the copy of 2 without an id, and the leak
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted(
+        (i or 0, t) for i, t in [texts[0], *texts[2:6]])
