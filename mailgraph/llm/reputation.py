@@ -12,6 +12,7 @@ their domain, and a host needs evidence to differ from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,18 @@ from mailgraph.llm.tables import stored
 BOUND = 1.0
 LEAST_RATE = 0.5
 MAX_STRENGTH = 1_000.0
+# Common public suffixes of more than one label. Others can be passed.
+SUFFIXES = tuple("""
+    co.uk org.uk me.uk ltd.uk plc.uk net.uk ac.uk gov.uk nhs.uk
+    com.au net.au org.au edu.au gov.au id.au co.nz net.nz org.nz ac.nz govt.nz
+    co.jp ne.jp or.jp ac.jp ad.jp ed.jp go.jp co.kr or.kr ne.kr re.kr ac.kr go.kr
+    com.cn net.cn org.cn edu.cn gov.cn com.tw org.tw edu.tw gov.tw com.hk org.hk edu.hk
+    co.in net.in org.in ac.in gov.in com.sg edu.sg com.my co.id ac.id go.id co.th ac.th go.th
+    com.vn com.ph com.pk com.bd com.br net.br org.br gov.br com.ar com.mx org.mx gob.mx
+    com.co com.pe com.uy com.ve com.ec co.za org.za ac.za gov.za co.ke com.ng com.gh com.eg
+    com.tr org.tr edu.tr gov.tr co.il org.il ac.il com.sa com.ua com.pl net.pl org.pl
+    com.pt com.es com.gr co.at or.at ac.at
+""".split())
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -40,10 +53,18 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _levels(host: Column) -> dict[str, Column]:
-    labels = F.split(host, r"\.")
-    return {"host": host, "domain": F.array_join(F.slice(labels, F.greatest(
-        F.size(labels) - 1, F.lit(1)), 2), "."), "suffix": F.element_at(labels, -1)}
+def _levels(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
+    """The host, its registered domain (one label more than the suffix) and
+    its suffix: the longest of `suffixes` that fits, else the last label."""
+    def last(labels: int) -> Column:
+        return F.substring_index(host, ".", -labels)
+
+    domain, suffix = last(2), last(1)
+    for labels in sorted({s.count(".") + 1 for s in suffixes}):
+        fits = last(labels).isin([s for s in suffixes if s.count(".") + 1 == labels])
+        domain = F.when(fits, last(labels + 1)).otherwise(domain)
+        suffix = F.when(fits, last(labels)).otherwise(suffix)
+    return {"host": host, "domain": domain, "suffix": suffix}
 
 
 def _shrunk(children: DataFrame, parents: DataFrame | None, level: str, parent: str | None,
@@ -65,24 +86,25 @@ def _shrunk(children: DataFrame, parents: DataFrame | None, level: str, parent:
 
 
 def reputations(outcomes: DataFrame, url_column: str = "url",
-                good_column: str = "good") -> tuple[dict[str, DataFrame], float]:
+                good_column: str = "good", suffixes: Sequence[str] = SUFFIXES,
+                ) -> tuple[dict[str, DataFrame], float]:
     """Posterior `rate` and `weight` per host, domain and suffix, and the
     overall rate, from one row per labelled page. Rows without a label are
     ignored."""
     host = host_of(F.col(quoted(url_column)))
     counts = stored(outcomes.where(F.col(quoted(good_column)).isNotNull())
-                    .select(*(c.alias(k) for k, c in _levels(host).items()),
+                    .select(*(c.alias(k) for k, c in _levels(host, suffixes).items()),
                             F.col(quoted(good_column)).cast("int").alias("good"))
                     .groupBy("host", "domain", "suffix")
                     .agg(F.count("*").alias("n"), F.sum("good").alias("good")))
     total = counts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = (total["good"] or 0) / total["n"] if total["n"] else LEAST_RATE
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
-    suffixes = stored(_shrunk(counts.groupBy("suffix").agg(*sums), None, "suffix", None, overall))
-    domains = stored(_shrunk(counts.groupBy("domain", "suffix").agg(*sums), suffixes,
+    tops = stored(_shrunk(counts.groupBy("suffix").agg(*sums), None, "suffix", None, overall))
+    domains = stored(_shrunk(counts.groupBy("domain", "suffix").agg(*sums), tops,
                              "domain", "suffix", overall))
     hosts = stored(_shrunk(counts, domains, "host", "domain", overall))
-    return {"host": hosts, "domain": domains, "suffix": suffixes}, overall
+    return {"host": hosts, "domain": domains, "suffix": tops}, overall
 
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -98,7 +120,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def judged(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str],
            url_column: str = "url", good_column: str = "good", bound: float = BOUND,
-           least_rate: float = LEAST_RATE) -> DataFrame:
+           least_rate: float = LEAST_RATE, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """`pages` with `host`, `path`, `rule` (the rule that fits, or null),
     `rate` and `lower` (posterior mean and bound of the share of good pages)
     and `verdict`: the rule's, else `allow` if `lower` reaches `least_rate`,
@@ -107,11 +129,12 @@ def judged(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str],
     `rules` maps `host/path` to `allow` or `block`; the longest one wins.
     Unknown hosts get their domain's, suffix's or the overall rate. A null
     url has an empty host and path, and such pages share one reputation.
+    `suffixes` lists the public suffixes of more than one label.
     """
-    known, overall = reputations(outcomes, url_column, good_column)
+    known, overall = reputations(outcomes, url_column, good_column, suffixes)
     made = ("host", "path", "rule", "rate", "lower", "verdict")
     url = F.col(quoted(url_column))
-    levels = {f"at {k}": c for k, c in _levels(host_of(url)).items()}
+    levels = {f"at {k}": c for k, c in _levels(host_of(url), suffixes).items()}
     keep = [F.col(quoted(c)) for c in pages.columns if c not in made]
     rows = pages.select(*keep, path_of(url).alias("path"), *(c.alias(k) for k, c in levels.items()))
     for level, table in known.items():

@@ -35,6 +35,14 @@ def test_longest_rule_wins_else_reputation(spark):
     assert reputation.judged(docs.limit(0), docs.limit(0), rules).count() == 0
 
 
+def test_sites_below_a_longer_suffix_have_their_own_reputation(spark):
+    pages = [("http://good.co.uk/", True)] * 40 + [("http://bad.co.uk/", False)] * 40
+    pages += [("http://new.good.co.uk/", None), ("http://new.bad.co.uk/", None)]
+    docs = spark.createDataFrame(pages, "url string, good boolean")
+    got = {r.url: r.verdict for r in reputation.judged(docs, docs, {"x.org/": "block"}).collect()}
+    assert got["http://new.good.co.uk/"] == "allow" and got["http://new.bad.co.uk/"] == "block"
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = prose(1, 2000).split()
     rows = [(i, " ".join(words[:1000]), " ".join(words[k:1000 + k])) for i, k in enumerate((0, 200, 500, 1000))]
