@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgraph.config import scratch_dir
-from mailgraph.llm import (archives, decontamination, language, mixing, near_duplicates, quality,
-                           repeated_text)
+from mailgraph.llm import (archives, decontamination, language, mixing, near_duplicates, phrases,
+                           quality, repeated_text, toxicity)
 from mailgraph.llm.tables import table
 
 CAPTURE_DATE = "2024-01-01T00:00:00Z"
@@ -76,3 +76,21 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     return archives.read_archive(spark, folder).select(
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The toxicity score of every document and the number of its toxic
+    passages. The word scores are learned from two thirds of the labels; the
+    others are held out."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    held_out = _fold("doc_id", 3) == 1
+    model = toxicity.train(docs, table(spark, base, "labels").where(~held_out))
+    return toxicity.scored(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= toxicity.CUT).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"))
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, base, "documents"))
