@@ -34,6 +34,7 @@ STEMS = (6, 4)  # bytes
 PRIOR = 20.0  # word-document pairs that a prior weighs
 LEAST = 1.5  # log-odds from which a word is evidence
 CALIBRATION = 4  # one labelled text in so many is kept for step 3
+SAMPLE_PER_LABEL = 200_000  # most labelled texts of each label to learn from
 PART_ENTRIES = 4_000_000  # lexicon entries held by a task at a time
 CHANCE = 0.05  # expected number of chance segments at which one is significant
 CUT = 0.7
@@ -220,15 +221,21 @@ def evidence(scores: list[float], words: int, k: float) -> float:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "toxic", part_entries: int = PART_ENTRIES) -> Model:
-    """Learn from all `labels` (id, 1 toxic or 0 not; others are ignored).
-    Without labels of both kinds every text scores 0."""
+          label_column: str = "toxic", per_label: int = SAMPLE_PER_LABEL,
+          part_entries: int = PART_ENTRIES) -> Model:
+    """Learn from `labels` (id, 1 toxic or 0 not; others are ignored). At most
+    `per_label` rows of each label are used, in the order of a hash of their
+    ids, so texts need not be shuffled to meet them; the toxic share is counted
+    over all. Without labels of both kinds every text scores 0."""
     ship_package(docs.sparkSession)
     quoted = batches.quoted
     labels = labels.select(F.col(quoted(id_column)).alias("id"),
                            F.col(quoted(label_column)).cast("int").alias("toxic")).where("toxic IN (0, 1)")
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    picked = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(per_label)
+              for label in (0, 1)]
     texts = stored(docs.select(F.col(quoted(id_column)).alias("id"), F.col(quoted(text_column)).alias("text"))
-                   .join(labels, "id").where("text IS NOT NULL")
+                   .join(F.broadcast(picked[0].unionByName(picked[1])), "id").where("text IS NOT NULL")
                    .select("text", "toxic", (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION)) == 0).alias("kept")))
     lexicon = learn_lexicon(texts.where("NOT kept"), part_entries)
     other = lexicon.other
@@ -245,7 +252,6 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     # a toxic text's evidence is near its best score, less the logarithm of k n
     above = F.greatest(F.lit(0.0), F.col("best") - F.log(F.lit(k) * F.col("words")))
     toxic = seen.where("toxic = 1").agg(F.avg(above)).first()[0]
-    counts = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     share = counts[1] / sum(counts.values()) if len(counts) == 2 else 0.0
     return Model(lexicon, k, share, max(2.0, toxic or 0.0))
 
