@@ -82,8 +82,8 @@ class _Best:
 
 
 def _read(x: np.ndarray, ids: np.ndarray, labels: np.ndarray, anchors: Anchors, group: np.ndarray,
-          same: bool, best: _Best, lists=None) -> None:
-    """Let a group of anchors read a block of rows `x`."""
+          same: bool, best: _Best, lists: tuple) -> None:
+    """Let a group of anchors read a block of rows `x` with its `lists`."""
     ends, order, depths = lists
     n, windows = len(x), anchors.low.shape[1]
     a = anchors.vectors[group]
@@ -97,8 +97,8 @@ def _read(x: np.ndarray, ids: np.ndarray, labels: np.ndarray, anchors: Anchors,
         slots = group[:, None] * windows + np.arange(windows)
         open_ = (top[:, None] >= best.bar[slots]) & (anchors.high[group] >= anchors.low[group])
         group = group[open_.any(axis=1)]
-        depth = min(max(FIRST_DEPTH, 4 * depth), n - 1)
-        stop = n if 4 * depth * x.shape[1] >= n else int(np.searchsorted(depths, depth))
+        depth = max(FIRST_DEPTH, 4 * depth)
+        stop = n if 4 * depth * x.shape[1] >= n or depth >= n else int(np.searchsorted(depths, depth))
         met = order[start:stop]
         start = stop
         if not len(group) or not len(met):
