@@ -166,10 +166,12 @@ def pack_filter(grams: np.ndarray, counts: np.ndarray, known_bits: int) -> tuple
     """A filter of sorted, permuted n-grams that agree in their first
     `known_bits`: the quotient's bits, how many n-grams each quotient has,
     the remainders in whole bytes, and the counters."""
-    bits = min(max(len(grams).bit_length() - 1, 0), 62 - known_bits)
+    most = len(grams).bit_length() - 1
+    bits = (64 - known_bits) % 8  # so that remainders fill their bytes
+    bits = bits + (most - bits) // 8 * 8 if bits <= most else 0
     left = 64 - known_bits - bits
     quotients = (grams[:, 0] >> _U64(left)) & _U64((1 << bits) - 1)
-    runs = np.bincount(quotients.astype(np.int64), minlength=1 << bits).astype("<u4")
+    runs = np.bincount(quotients.astype(np.int64), minlength=1 << bits).astype("<u2")
     remainders = (grams[:, 0] & _U64((1 << left) - 1)).astype("<u8").view(np.uint8).reshape(-1, 8)
     rest = grams[:, 1:].astype("<u8").tobytes()
     return bits, runs.tobytes(), remainders[:, :-(-left // 8)].tobytes() + rest, counts.astype("<u4").tobytes()
@@ -183,7 +185,7 @@ def unpack_filter(prefix: int, known_bits: int, width: int, bits: int, runs: byt
     size = -(-left // 8)
     first = np.zeros((n, 8), np.uint8)
     first[:, :size] = np.frombuffer(remainders, np.uint8, n * size).reshape(n, size)
-    quotients = np.repeat(np.arange(1 << bits, dtype=_U64), np.frombuffer(runs, "<u4"))
+    quotients = np.repeat(np.arange(1 << bits, dtype=_U64), np.frombuffer(runs, "<u2"))
     grams = np.empty((n, width), _U64)
     grams[:, 0] = first.view("<u8")[:, 0] | quotients << _U64(left)
     if known_bits:
@@ -260,7 +262,7 @@ def _merge(n: int, known_bits: int, least: int):
         kept = counts >= least
         slot, bit = _bits(grams[kept])
         words = restored(grams[kept])
-        numbers = np.stack([words >> _U64(32), words & _U64(0xFFFFFFFF)], axis=2).reshape(len(words), -1)[:, :n]
+        numbers = np.stack([words >> _U64(32), words & _U64(0xFFFFFFFF)], axis=2).reshape(len(words), 2 * width)[:, :n]
         lists = pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * n,
                                          numbers.astype(np.int64).reshape(-1))
         return pa.RecordBatch.from_arrays(
