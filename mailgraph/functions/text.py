@@ -79,14 +79,14 @@ def clean_body(c, max_chars: int = CLEAN_BODY_MAX_CHARS) -> Column:
     Null gives ''. CR LF becomes LF; quoted lines, 'original message'
     banners and forwarded header lines become a space; star-fenced blocks
     become a space; white space is squeezed, the ends trimmed and the text
-    cut to `max_chars` characters (without a trailing space).
+    cut to `max_chars` characters (the last may be a space).
     """
     text = F.regexp_replace(F.coalesce(_col(c), F.lit("")), "\r\n", "\n")
     text = F.regexp_replace(text, _QUOTED_LINE, " ")
     text = F.regexp_replace(text, _HEADER_LINES, " ")
     text = F.regexp_replace(text, _STAR_FENCE, " ")
     text = squeeze_ws(text)
-    return F.rtrim(F.substring(text, 1, max_chars))
+    return F.substring(text, 1, max_chars)
 
 
 def subject_key(c) -> Column:

@@ -60,15 +60,15 @@ def scored_emails(dedup: DataFrame, normalized_scores: DataFrame,
     """The keyed email table: one row per document, cleaned body, the
     model's sentiment and score, and the columns named in `carry`.
 
-    Sentiment and score are null together: when the body cleans to '',
-    when the model has no usable score for the document, or no row at all.
+    Both are null when the body cleans to '' or the model has no row for the
+    document. A label without a finite score stays, with a null score.
     """
     scores = (normalized_scores.where(F.col("model") == model)
               .select(F.col("doc_key").alias("doc_id"),
                       F.col("sentiment").alias("_sent"),
                       F.col("score").alias("_score")))
     joined = email_columns(dedup, carry).join(scores, "doc_id", "left")
-    usable = (F.col("clean_body") != "") & F.col("_sent").isNotNull() & F.col("_score").isNotNull()
+    usable = F.col("clean_body") != ""
     return joined.select(
         *[c for c in SCORED_EMAIL_COLUMNS[:15]],
         F.when(usable, F.col("_sent")).alias("sentiment"),
@@ -169,12 +169,8 @@ def scored_with_model(dedup: DataFrame, factory: ClassifierFactory,
     m = model_scores_column(F.col("clean_body"), factory, batch_size)
     scored = emails.withColumn("m", m)
     sentiment, score = _model_columns(F.col("m"))
-    usable = F.col("_sent").isNotNull() & F.col("_score").isNotNull()
-    return (scored.select("*", sentiment.alias("_sent"), score.alias("_score"))
-            .select(*SCORED_EMAIL_COLUMNS[:15],
-                    F.when(usable, F.col("_sent")).alias("sentiment"),
-                    F.when(usable, F.col("_score")).alias("sentiment_score"),
-                    F.current_timestamp().alias("ingested_at")))
+    return scored.select(*SCORED_EMAIL_COLUMNS[:15], sentiment, score,
+                         F.current_timestamp().alias("ingested_at"))
 
 
 def scorer_agreement(normalized_scores: DataFrame, model_a: str = PRIMARY_MODEL,

@@ -44,14 +44,14 @@ dedup AS (
 CLEAN = f"""
 cleaned AS (
   SELECT *,
-    rtrim(substr(trim(regexp_replace(
+    substr(trim(regexp_replace(
       regexp_replace(
         regexp_replace(
           regexp_replace(replace(coalesce(body, ''), chr(13) || chr(10), chr(10)),
                          '(?im)^>.*$', ' ', 'g'),
           '(?im)^(?:-+{WS}*original message{WS}*-+|from:|sent:|to:|cc:|subject:).*$', ' ', 'g'),
         '(?s)\\*{{6,}}.*?\\*{{6,}}', ' ', 'g'),
-      '{WS}+', ' ', 'g')), 1, 4000)) AS clean_body
+      '{WS}+', ' ', 'g')), 1, 4000) AS clean_body
   FROM dedup
 )"""
 
@@ -85,15 +85,14 @@ scored AS (
          THEN try_strptime(c.sent_at, '%Y-%m-%d %H:%M:%S UTC') END AS sent_at,
     c.sender, coalesce(c."to", '') AS "to", coalesce(c.cc, '') AS cc, coalesce(c.bcc, '') AS bcc,
     c.subject, c.x_folder, c.x_origin, c.x_filename, c.body, c.body_length, c.clean_body,
-    CASE WHEN c.clean_body <> '' AND s.score IS NOT NULL THEN s.sentiment END AS sentiment,
-    CASE WHEN c.clean_body <> '' AND s.score IS NOT NULL THEN s.score END AS sentiment_score
+    CASE WHEN c.clean_body <> '' THEN s.sentiment END AS sentiment,
+    CASE WHEN c.clean_body <> '' THEN s.score END AS sentiment_score
   FROM cleaned c
   LEFT JOIN (SELECT * FROM norm_scores2 WHERE model = 'distil-sst2-en') s ON s.doc_key = c.doc_id
 ),
 signed AS (
-  SELECT *, CASE WHEN sentiment = 'POSITIVE' THEN sentiment_score
-                 WHEN sentiment = 'NEGATIVE' THEN -sentiment_score
-                 ELSE 0.0 END + 0.0 AS signed_sentiment
+  SELECT *, coalesce(CASE WHEN sentiment = 'POSITIVE' THEN sentiment_score
+                          WHEN sentiment = 'NEGATIVE' THEN -sentiment_score END, 0.0) + 0.0 AS signed_sentiment
   FROM scored
 )"""
 

@@ -23,13 +23,28 @@ lines AS (
   SELECT rid, file, i, string_split(hb, chr(10))[i] AS line
   FROM blocks, range(1, len(string_split(hb, chr(10))) + 1) r(i)
 ),
-classed AS (
-  SELECT *, CASE WHEN length(line) = 0 THEN 'skip'
+read_lines AS (
+  SELECT *, strpos(line, ':') > 0 AS colon,
+         strpos(line, ':') > 0 AND {_strip("substr(line, 1, strpos(line, ':') - 1)")} <> '' AS named,
+         CASE WHEN length(line) = 0 THEN 'skip'
                  WHEN regexp_matches(line, '^{WS}') THEN 'cont'
                  WHEN strpos(line, ':') = 0 THEN 'skip'
                  ELSE 'head' END AS kind
   FROM lines
 ),
+-- indented lines are read like others until a header with a name is there
+following AS (
+  SELECT *, max(CASE WHEN kind = 'head' THEN i END)
+              OVER (PARTITION BY rid ORDER BY i ROWS UNBOUNDED PRECEDING) AS latest
+  FROM read_lines
+),
+classed AS (
+  SELECT * REPLACE (CASE WHEN kind = 'cont' AND i <= first_named
+                         THEN CASE WHEN colon THEN 'head' ELSE 'skip' END ELSE kind END AS kind)
+  FROM (SELECT *, coalesce(min(CASE WHEN named AND kind <> 'skip' THEN i END)
+                             OVER (PARTITION BY rid, latest), 1e9) AS first_named
+        FROM following)
+),
 owned AS (
   SELECT *, max(CASE WHEN kind = 'head' THEN i END)
               OVER (PARTITION BY rid ORDER BY i ROWS UNBOUNDED PRECEDING) AS owner

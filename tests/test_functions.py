@@ -46,9 +46,9 @@ def test_clean_body(spark, body, expected):
     assert "  " not in got and got == got.strip()
 
 
-def test_clean_body_cut_never_ends_with_space(spark):
+def test_clean_body_keeps_a_space_at_the_cut(spark):
     got = one(spark, "a" * 3999 + " bcd", text.clean_body)
-    assert got == "a" * 3999
+    assert got == "a" * 3999 + " "
 
 
 @pytest.mark.parametrize("path,expected", [
@@ -181,7 +181,7 @@ def test_lexicon_counts_words_of_both_polarities_once_per_row(spark):
     assert (got["d3"].pos_hits, got["d3"].neg_hits) == (0, 0)
 
 
-def test_scores_with_nan_are_unscored(spark):
+def test_labels_without_a_finite_score_stay(spark):
     emails = spark.createDataFrame(
         [("d1", "body"), ("d2", "body"), ("d3", "")], "doc_id string, body string")
     for c in ("file_path", "message_id", "sent_at", "sender", "to", "cc", "bcc", "subject",
@@ -194,7 +194,7 @@ def test_scores_with_nan_are_unscored(spark):
     ).withColumn("scored_at", F.current_timestamp())
     got = {r.doc_id: (r.sentiment, r.sentiment_score) for r in
            SC.scored_emails(emails, SC.normalize_scores(scores), model="m").collect()}
-    assert got == {"d1": (None, None), "d2": ("NEGATIVE", 0.7), "d3": (None, None)}
+    assert got == {"d1": ("POSITIVE", None), "d2": ("NEGATIVE", 0.7), "d3": (None, None)}
 
 
 def test_conform_casts_orders_and_nulls_non_finite(spark):
