@@ -20,10 +20,18 @@ from mailgraph.llm.tables import stored, table
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """`docs` with `key`: the doc_id or, without one, a number above usual ids
-    that is made from the text."""
-    made = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
-    return docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), made))
+    """`docs` with `key`, the same only for rows of equal doc_id and text: the
+    doc_id or, without one and for all but one of the texts that share one, a
+    number above usual ids that is made from both."""
+    mark = F.xxhash64("text")
+    shared = stored(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("shared_id"))
+                    .agg(F.min(mark).alias("first"), F.max(mark).alias("last"))
+                    .where("first <> last").drop("last"))
+    made = F.lit(1 << 62) + F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1))
+    own = F.col("doc_id").isNotNull() & (F.col("first").isNull() | (F.col("first") == mark))
+    return (docs.join(shared, F.col("doc_id") == F.col("shared_id"), "left")
+            .withColumn("key", F.when(own, F.col("doc_id").cast("long")).otherwise(made))
+            .drop("shared_id", "first"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
