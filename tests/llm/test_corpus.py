@@ -168,3 +168,24 @@ def test_pipeline_with_missing_and_repeated_ids(spark, tmp_path):
     # gone: the second delivery of 1, the copy of 2 without an id, and the leak
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted(
         (i or 0, t) for i, t in [texts[0], *texts[2:6]])
+
+
+def test_pipeline_leaves_texts_alone_that_share_an_id(spark, tmp_path):
+    import corpus_pipeline
+
+    item, line = prose(90, 60), prose(91, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    whole = [(i, prose(10 + i, 120)) for i in (3, 4, 5)]
+    # under each id, beside a text of its own: a near copy, a repeated line, a leak
+    other = [(3, prose(1, 80) + " end"), (4, f"{prose(7, 80)} {line}"), (5, f"{prose(8, 80)} {item}")]
+    first = [(1, prose(1, 80)), (2, f"{line} {prose(9, 80)}")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in first + other + whole],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("near_copies", "repeated_text", "benchmark_leaks"):
+        docs = stages[name](spark, docs, str(tmp_path))
+    left = [(r.doc_id, r.text) for r in docs.collect()]
+    assert set(whole) < set(left) and first[0] in left
+    assert not {3, 5} & {i for i, t in left if (i, t) not in whole}
+    assert sum(line in t for _, t in left) == 1 and len(left) == 6
