@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgraph.functions import ids, text
+from mailgraph.functions.sentiment import finite_or_null
 from mailgraph.schemas import EDGE_COLUMNS
 
 EDGE_KEY = ("src", "dst")
@@ -133,6 +134,45 @@ def edge_store_audit(edge_docs: DataFrame) -> DataFrame:
             .where(F.size("problems") > 0))
 
 
+def _usable() -> F.Column:
+    """Both ends name someone, and mail was counted."""
+    named = [F.coalesce(text.strip_ws(c) != "", F.lit(False)) for c in EDGE_KEY]
+    return named[0] & named[1] & F.coalesce(F.col("weight") > 0, F.lit(False))
+
+
+def unusable_edges(edge_docs: DataFrame) -> DataFrame:
+    """Stored edges without an end or a positive weight, as stored."""
+    return edge_docs.where(~_usable())
+
+
+def repaired_edges(edge_docs: DataFrame) -> DataFrame:
+    """One edge per pair of trimmed, lower-cased ends, merged from all usable
+    stored ones: weights and finite sentiment sums add up, the contact span
+    covers all times, the subject is the latest one, and id and average are
+    made anew. Repairing the result changes nothing."""
+    pick = F.when(F.col("sample_subject") != "", F.struct("last_contact_at", "edge_id", "sample_subject"))
+    return (edge_docs.where(_usable())
+            .groupBy(*(text.norm_address(c).alias(c) for c in EDGE_KEY))
+            .agg(F.sum("weight").alias("weight"),
+                 F.min(F.least("first_contact_at", "last_contact_at")).alias("first_contact_at"),
+                 F.max(F.greatest("first_contact_at", "last_contact_at")).alias("last_contact_at"),
+                 F.max(pick).alias("pick"), F.sum(finite_or_null("sentiment_sum")).alias("sentiment_sum"))
+            .select(ids.edge_id("src", "dst").alias("edge_id"), *EDGE_KEY, "weight", "first_contact_at",
+                    "last_contact_at", F.col("pick.sample_subject").alias("sample_subject"), "sentiment_sum",
+                    (F.col("sentiment_sum") / F.col("weight")).alias("avg_sentiment")))
+
+
+def with_sentiment_of(edges: DataFrame, contacts: DataFrame) -> DataFrame:
+    """`edges` with the sentiment of `contacts` (all contacts of the stored
+    mail) for pairs with switched mail; the others keep their values."""
+    fresh = (contacts.groupBy(*EDGE_KEY).agg(F.sum("signed_sentiment").alias("fresh"),
+                                             F.bool_or("switched").alias("touched")).where("touched"))
+    total = F.coalesce("fresh", "sentiment_sum")
+    average = F.when(F.col("touched"), F.col("fresh") / F.col("weight")).otherwise(F.col("avg_sentiment"))
+    return (edges.join(fresh, list(EDGE_KEY), "left")
+            .withColumns({"sentiment_sum": total, "avg_sentiment": average}).select(*EDGE_COLUMNS))
+
+
 def merge_into_store(store: DataFrame, new_edges: DataFrame) -> DataFrame:
     """Upsert new edges into a stored edge table.
 

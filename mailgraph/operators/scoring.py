@@ -77,6 +77,19 @@ def scored_emails(dedup: DataFrame, normalized_scores: DataFrame,
     )
 
 
+def switched_to(emails: DataFrame, normalized_scores: DataFrame, model: str) -> DataFrame:
+    """The email table with another model's sentiment and score wherever that
+    model gave a label; `switched` tells which emails changed."""
+    new = (normalized_scores.where((F.col("model") == model) & F.col("sentiment").isNotNull())
+           .select(F.col("doc_key").alias("doc_id"), F.col("sentiment").alias("_sent"), F.col("score").alias("_score")))
+    use = F.col("_sent").isNotNull() & (F.col("clean_body") != "")
+    same = F.col("_sent").eqNullSafe(F.col("sentiment")) & F.col("_score").eqNullSafe(F.col("sentiment_score"))
+    return (emails.join(new, "doc_id", "left").withColumn("switched", use & ~same)
+            .withColumns({"sentiment": F.when(use, F.col("_sent")).otherwise(F.col("sentiment")),
+                          "sentiment_score": F.when(use, F.col("_score")).otherwise(F.col("sentiment_score"))})
+            .drop("_sent", "_score"))
+
+
 def with_signed_sentiment(scored: DataFrame) -> DataFrame:
     return scored.withColumn("signed_sentiment", S.signed("sentiment", "sentiment_score"))
 

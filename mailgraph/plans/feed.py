@@ -8,6 +8,7 @@ from mailgraph.config import PRIMARY_MODEL, use_utc
 from mailgraph.operators import edges as E
 from mailgraph.operators import records as R
 from mailgraph.operators import scoring as SC
+from mailgraph.operators import threads as TH
 from mailgraph.sources import feed as FD
 from mailgraph.sources import tables as TB
 
@@ -97,3 +98,11 @@ def sender_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 def sentiment_by_month(spark: SparkSession, base: str) -> DataFrame:
     return SC.sentiment_by_month(scored_emails(spark, base))
+
+
+def mail_threads(spark: SparkSession, base: str) -> DataFrame:
+    return TH.mail_threads(TH.thread_mail(dedup_emails(spark, base)))
+
+
+def reply_times(spark: SparkSession, base: str) -> DataFrame:
+    return TH.reply_times(TH.thread_mail(dedup_emails(spark, base)))

@@ -89,7 +89,9 @@ scored AS (
     CASE WHEN c.clean_body <> '' THEN s.score END AS sentiment_score
   FROM cleaned c
   LEFT JOIN (SELECT * FROM norm_scores2 WHERE model = 'distil-sst2-en') s ON s.doc_key = c.doc_id
-),
+)"""
+
+SIGNED = """
 signed AS (
   SELECT *, coalesce(CASE WHEN sentiment = 'POSITIVE' THEN sentiment_score
                           WHEN sentiment = 'NEGATIVE' THEN -sentiment_score END, 0.0) + 0.0 AS signed_sentiment
@@ -177,14 +179,14 @@ CLEAN_BODIES_SQL = _with(DECODED, KEYED, DEDUP, CLEAN) + "SELECT doc_id, body, c
 
 NORMALIZE_SCORES_SQL = _with(SCORES) + "SELECT * FROM norm_scores2"
 
-SCORED_EMAILS_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED) + "SELECT * FROM scored"
+SCORED_EMAILS_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED, SIGNED) + "SELECT * FROM scored"
 
-SIGNED_SENTIMENT_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED) + (
+SIGNED_SENTIMENT_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED, SIGNED) + (
     "SELECT doc_id, sentiment, sentiment_score, signed_sentiment FROM signed")
 
-EMAIL_EDGES_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED, EDGES) + "SELECT * FROM contacts"
+EMAIL_EDGES_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED, SIGNED, EDGES) + "SELECT * FROM contacts"
 
-EDGE_TABLE_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED, EDGES) + "SELECT * FROM edge_table"
+EDGE_TABLE_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED, SIGNED, EDGES) + "SELECT * FROM edge_table"
 
 EMAIL_EDGES_TO_ONLY_SQL = _with(DECODED) + f"""
 , dm AS (
@@ -237,7 +239,7 @@ SELECT sentiment_a, sentiment_b, count(*) AS n_docs,
 FROM both_scored GROUP BY ALL
 """
 
-SENTIMENT_DISTRIBUTION_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED) + """
+SENTIMENT_DISTRIBUTION_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED, SIGNED) + """
 , top AS (
   SELECT sentiment, count(*) AS n_emails FROM scored WHERE sentiment IS NOT NULL
   GROUP BY sentiment ORDER BY n_emails DESC, sentiment LIMIT 10
@@ -245,7 +247,7 @@ SENTIMENT_DISTRIBUTION_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED)
 SELECT sentiment, n_emails, n_emails / sum(n_emails) OVER () AS share FROM top
 """
 
-SENDER_SENTIMENT_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED) + f"""
+SENDER_SENTIMENT_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED, SIGNED) + f"""
 , s AS (SELECT *, lower(regexp_replace(sender, '^{WS}+|{WS}+$', '', 'g')) AS sender_norm FROM signed)
 SELECT sender_norm, count(*) AS n_emails, count(sentiment) AS n_scored,
        avg(signed_sentiment) AS avg_signed, min(sent_at) AS first_sent_at,
@@ -254,7 +256,7 @@ FROM s WHERE sender_norm IS NOT NULL AND contains(sender_norm, '@')
 GROUP BY sender_norm
 """
 
-SENTIMENT_BY_MONTH_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED) + """
+SENTIMENT_BY_MONTH_SQL = _with(DECODED, KEYED, DEDUP, CLEAN, SCORES, SCORED, SIGNED) + """
 SELECT date_trunc('month', sent_at) AS month, count(*) AS n_emails, count(sentiment) AS n_scored,
        avg(signed_sentiment) AS avg_signed
 FROM signed WHERE sent_at IS NOT NULL GROUP BY 1

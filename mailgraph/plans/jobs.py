@@ -1,54 +1,81 @@
-"""Batch jobs that write tables: the graph snapshot refresh, the email
-table, the feed quarantine and the edge-store upsert."""
+"""Batch jobs that write tables: the archive backfill, the graph snapshot
+refresh, repair and rescoring of the store, the email table, the feed
+quarantine and the edge-store upsert."""
 
 from __future__ import annotations
 
-import datetime
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgraph.operators import edges as E
 from mailgraph.operators import graph as G
+from mailgraph.operators import records as R
+from mailgraph.operators import scoring as SC
 from mailgraph.operators.lineage import cut
 from mailgraph.schemas import SCORED_EMAIL_SCHEMA, conform
 from mailgraph.sources import feed as FD
+from mailgraph.sources import raw as RW
+from mailgraph.sources import store
 from mailgraph.sources.tables import path_exists
 
 
+def _graph_tables(edge_store: DataFrame, valid: DataFrame) -> dict[str, DataFrame]:
+    metrics = cut(G.vertex_metrics(valid))
+    comms = G.communities(metrics)
+    return {"vertex_metrics": metrics, "communities": comms,
+            "graph_stats": G.graph_stats(edge_store, metrics, comms)}
+
+
 def refresh_graph_metrics(edge_store: DataFrame, out_root: str) -> DataFrame | None:
     """Recompute per-person metrics, communities and stats from the whole
-    edge store and replace the three snapshot tables.
-
-    Each table is written to a new version folder. The version is then
-    published for all three at once, by appending it to one version list;
-    readers take the newest published version, so they see the previous
-    snapshot or the new one, never a mix, and people who left the graph do not linger. Nothing
-    is deleted (old versions are left for retention by the operator). When
-    no edge is valid nothing is written and the previous snapshot stays.
-    Returns the vertex metrics as written, or None.
-    """
+    edge store and replace the three snapshot tables together, so that people
+    who left the graph do not linger. When no edge is valid nothing is written
+    and the previous snapshot stays. Returns the vertex metrics as written, or
+    None."""
     spark = edge_store.sparkSession
     valid = cut(E.valid_edges(edge_store))
     if valid.isEmpty():
         return None
-    metrics = cut(G.vertex_metrics(valid))
-    comms = G.communities(metrics)
-    stats = G.graph_stats(edge_store, metrics, comms)
-    version = (datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-               + "-" + uuid.uuid4().hex[:8])
-    for name, df in (("vertex_metrics", metrics), ("communities", comms), ("graph_stats", stats)):
-        df.write.mode("errorifexists").parquet(f"{out_root}/{name}/v={version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write \
-        .mode("append").parquet(f"{out_root}/_versions")
-    return spark.read.parquet(f"{out_root}/vertex_metrics/v={version}")
-
-
-def read_snapshot(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """The current (newest published) snapshot of a graph table."""
-    version = spark.read.parquet(f"{out_root}/_versions").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{out_root}/{name}/v={version}")
+    store.publish(spark, out_root, _graph_tables(edge_store, valid))
+    return store.read(spark, out_root, "vertex_metrics")
+
+
+read_snapshot = store.read
+
+
+def backfill(raw: DataFrame, scores: DataFrame, root: str) -> None:
+    """Build the whole store from the raw archive: emails, edges, vertex
+    metrics, communities and graph stats, published together. Of records with
+    the same document id the one with the greatest file path counts, so the
+    order of rows and repeated rows change nothing."""
+    spark = raw.sparkSession
+    records = R.with_doc_ids(RW.normalize_messages(raw))
+    emails = cut(SC.scored_emails(R.keep_latest(records, "doc_id", order=("file_path",)), scores))
+    edges = cut(E.edge_table(E.email_edges(SC.with_signed_sentiment(emails))))
+    store.publish(spark, root, {"emails": emails, "edges": edges,
+                                **_graph_tables(edges, E.valid_edges(edges))})
+
+
+def repair_edge_store(edge_docs: DataFrame, root: str) -> None:
+    """Replace the edge table by the repaired one, and the quarantine table by
+    the stored edges that cannot be used."""
+    store.publish(edge_docs.sparkSession, root, {
+        "edges": E.repaired_edges(edge_docs), "edge_quarantine": E.unusable_edges(edge_docs)})
+
+
+def rescore_store(spark: SparkSession, root: str, scores: DataFrame, model: str) -> None:
+    """Switch the stored emails to another model's labels where it has some,
+    and correct the sentiment of the edges that they touch.
+
+    Both tables are replaced together, and edges are summed anew from the
+    emails instead of adding differences: a run that failed or is repeated
+    applies nothing twice.
+    """
+    emails = store.read(spark, root, "emails")
+    switched = cut(SC.switched_to(emails, scores, model))
+    edges = E.with_sentiment_of(store.read(spark, root, "edges"),
+                                E.email_edges(SC.with_signed_sentiment(switched), carry=["switched"]))
+    store.publish(spark, root, {"emails": switched, "edges": edges})
 
 
 def write_email_table(scored: DataFrame, out: str) -> DataFrame:

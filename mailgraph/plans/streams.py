@@ -4,16 +4,20 @@ the session's checkpoint root and returns the resulting table."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from mailgraph.config import PRIMARY_MODEL, scratch_dir, use_utc
+from mailgraph.config import PRIMARY_MODEL, SECONDARY_MODEL, scratch_dir, use_utc
 from mailgraph.operators import edges as E
 from mailgraph.operators import models
 from mailgraph.operators import progress as PG
+from mailgraph.operators.lineage import cut
 from mailgraph.operators import scoring as SC
+from mailgraph.operators import trained_scorer as TS
 from mailgraph.plans import feed as FP
 from mailgraph.plans import jobs as J
 from mailgraph.schemas import VERTEX_METRICS_SCHEMA
+from mailgraph.sources import store as ST
 from mailgraph.sources import tables as TB
 from mailgraph.streaming import graph as SG
 from mailgraph.streaming import sentiment as SS
@@ -123,3 +127,43 @@ def model_sentiment(spark: SparkSession, base: str,
                     factory=models.keyword_classifier_factory) -> DataFrame:
     """Score every cleaned body with the two-class model of `factory`."""
     return SC.model_sentiment(FP.clean_bodies(spark, base), factory)
+
+
+def archive_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Build the whole store from the raw archive; return the vertex metrics."""
+    scores = FP.normalize_scores(spark, base)
+    root = scratch_dir(spark, "store")
+    J.backfill(TB.read_table(spark, base, TB.MAIL_RAW), scores, root)
+    return ST.read(spark, root, "vertex_metrics")
+
+
+def edge_store_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Repair the stored edge table; return it as written."""
+    use_utc(spark)
+    root = scratch_dir(spark, "store")
+    J.repair_edge_store(TB.read_table(spark, base, TB.EDGE_DOCS), root)
+    return ST.read(spark, root, "edges")
+
+
+def rescore_store(spark: SparkSession, base: str, model: str = SECONDARY_MODEL) -> DataFrame:
+    """Store the feed's emails and edges, switch them to `model` and return
+    the corrected edge table."""
+    root = scratch_dir(spark, "store")
+    emails = cut(FP.scored_emails(spark, base))
+    ST.publish(spark, root, {"emails": emails, "edges": E.edge_table(
+        E.email_edges(SC.with_signed_sentiment(emails)))})
+    J.rescore_store(spark, root, FP.normalize_scores(spark, base), model)
+    return ST.read(spark, root, "edges")
+
+
+def fast_sentiment_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Train the light scorer on the stored labels, save it to `model_path` (by
+    default a new folder), and score every email with the saved model."""
+    emails = cut(FP.scored_emails(spark, base).select("doc_id", "clean_body", "sentiment"))
+    emails = emails.withColumn("held_out", TS.held_out())
+    model = TS.train(emails.where("NOT held_out"))
+    if model is not None:
+        path = model_path or scratch_dir(spark, "model")
+        model.save(path)
+        model = PipelineModel.load(path)
+    return TS.scored(emails, model).select("doc_id", "held_out", "sentiment", "prob_positive", "predicted")

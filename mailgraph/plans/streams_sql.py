@@ -87,3 +87,31 @@ UNION ALL SELECT 'model_scores', count(*) FROM model_scores
 UNION ALL SELECT 'edge_docs', count(*) FROM edge_docs
 UNION ALL SELECT 'sentiment_lexicon', count(*) FROM sentiment_lexicon
 """
+
+# The edge table after the emails with a label of the second model took it.
+RESCORED_EDGES_SQL = FQ._with(
+    FQ.DECODED, FQ.KEYED, FQ.DEDUP, FQ.CLEAN, FQ.SCORES, FQ.SCORED, """
+switched AS (
+  SELECT s.* REPLACE (CASE WHEN n.sentiment IS NULL THEN s.sentiment ELSE n.sentiment END AS sentiment,
+                      CASE WHEN n.sentiment IS NULL THEN s.sentiment_score ELSE n.score END AS sentiment_score)
+  FROM scored s
+  LEFT JOIN (SELECT * FROM norm_scores2 WHERE model = 'senti-small-v2') n
+    ON n.doc_key = s.doc_id AND s.clean_body <> ''
+)""", FQ.SIGNED.replace("FROM scored", "FROM switched"), FQ.EDGES) + "SELECT * FROM edge_table"
+
+REPAIRED_EDGES_SQL = f"""
+WITH usable AS (
+  SELECT * REPLACE (lower(regexp_replace(src, '^{FQ.WS}+|{FQ.WS}+$', '', 'g')) AS src,
+                    lower(regexp_replace(dst, '^{FQ.WS}+|{FQ.WS}+$', '', 'g')) AS dst)
+  FROM edge_docs
+  WHERE regexp_matches(src, '[^ ]') AND regexp_matches(dst, '[^ ]') AND weight > 0
+)
+SELECT md5(src || '||' || dst) AS edge_id, src, dst, sum(weight)::BIGINT AS weight,
+       min(least(first_contact_at, last_contact_at)) AS first_contact_at,
+       max(greatest(first_contact_at, last_contact_at)) AS last_contact_at,
+       first(sample_subject ORDER BY last_contact_at DESC NULLS LAST, edge_id DESC)
+         FILTER (sample_subject <> '') AS sample_subject,
+       sum(sentiment_sum) FILTER (isfinite(sentiment_sum)) AS sentiment_sum,
+       sum(sentiment_sum) FILTER (isfinite(sentiment_sum)) / sum(weight) AS avg_sentiment
+FROM usable GROUP BY src, dst
+"""

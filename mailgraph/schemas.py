@@ -99,3 +99,24 @@ SCORED_EMAIL_SCHEMA = T.StructType(
     + [T.StructField("clean_body", T.StringType()), T.StructField("sentiment", T.StringType()),
        T.StructField("sentiment_score", T.DoubleType()),
        T.StructField("ingested_at", T.TimestampType())])
+
+
+EDGE_TABLE_SCHEMA = T.StructType([
+    T.StructField(f.name, T.LongType() if f.name == "weight" else f.dataType)
+    for f in EDGE_DOC_SCHEMA.fields])
+
+# Tables of a store, each written with this schema on every run.
+STORE_SCHEMAS = {
+    "emails": SCORED_EMAIL_SCHEMA,
+    "edges": EDGE_TABLE_SCHEMA,
+    "edge_quarantine": EDGE_DOC_SCHEMA,
+    "vertex_metrics": VERTEX_METRICS_SCHEMA,
+    "communities": T.StructType([
+        T.StructField("community_id", T.StringType()), T.StructField("member_count", T.LongType()),
+        T.StructField("internal_member_count", T.LongType()), T.StructField("max_pagerank", T.DoubleType()),
+        T.StructField("all_internal", T.BooleanType())]),
+    "graph_stats": T.StructType([
+        T.StructField("total_edges", T.LongType()), T.StructField("total_vertices", T.LongType()),
+        T.StructField("total_communities", T.LongType()),
+        T.StructField("last_computed_at", T.TimestampType())]),
+}

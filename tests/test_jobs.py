@@ -17,6 +17,8 @@ CASES = [
     ("graph_metrics_refresh", GQ.VERTEX_METRICS_SQL, ()),
     ("build_email_table", FQ.SCORED_EMAILS_SQL, ("ingested_at",)),
     ("write_feed_quarantine", FQ.FEED_QUARANTINE_SQL, ()),
+    ("edge_store_repair", Q.REPAIRED_EDGES_SQL, ()),
+    ("rescore_store", Q.RESCORED_EDGES_SQL, ()),
 ]
 
 
