@@ -24,6 +24,9 @@ CLEAN_BODY_MAX_CHARS = 4000
 # Records per exported JSON batch file.
 EXPORT_BATCH_SIZE = 5000
 
+# Feed topic of the email records.
+RECORD_TOPIC = "mail.records"
+
 # PageRank settings.
 PAGERANK_RESET = 0.15
 PAGERANK_ITERATIONS = 10

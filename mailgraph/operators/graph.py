@@ -68,7 +68,7 @@ def _pagerank(weighted_edges: DataFrame, verts: DataFrame, reset: float, iterati
     hash(dst) mod k) partitions and never meet in one task. Their ranks (at
     most edges / source_split rows) are broadcast to them.
     """
-    edges = pinned(weighted_edges)
+    edges, verts = pinned(weighted_edges), pinned(verts)
     per_src = pinned(edges.groupBy("src").agg(F.count("*").alias("n"), F.sum("w").alias("wsum")))
     n_edges = per_src.agg(F.sum("n")).first()[0] or 0
     split = source_split or max(SOURCE_SPLIT, -(-n_edges // MAX_HEAVY_SOURCES))
@@ -98,7 +98,7 @@ def _pagerank(weighted_edges: DataFrame, verts: DataFrame, reset: float, iterati
         if i % CHECKPOINT_EVERY == 0 or i == iterations:
             ranks = cut(ranks)
     totals = ranks.agg(F.count("*").alias("n"), F.sum("rank").alias("total")).first()
-    for df in (edges, per_src, light, heavy):
+    for df in (edges, verts, per_src, light, heavy):
         if df is not None:
             df.unpersist()
     scale = (totals["n"] / totals["total"]) if totals["total"] else 1.0
@@ -171,6 +171,7 @@ def connected_components(valid: DataFrame) -> DataFrame:
 
 def vertex_metrics(valid: DataFrame, marker: str = INTERNAL_MARKER) -> DataFrame:
     """Degrees, PageRank, community and internal flag per vertex."""
+    valid = cut(distinct_edges(valid))
     return (degrees(valid)
             .join(pagerank(valid), "email")
             .join(connected_components(valid), "email")

@@ -38,8 +38,9 @@ def _is_one_value(v) -> F.Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False))
 
 
-def decode_feed(feed: DataFrame) -> DataFrame:
-    """Decoded records with feed position and arrival time.
+def decode_feed(feed: DataFrame, carry=()) -> DataFrame:
+    """Decoded records with feed position, arrival time and the feed columns
+    named in `carry`.
 
     A field that is missing, JSON null or (for body_length) not a JSON
     integer is null on its own; the other fields are kept.
@@ -53,13 +54,13 @@ def decode_feed(feed: DataFrame) -> DataFrame:
     """
     rec = F.from_json(F.col("value"), _PARSE_SCHEMA,
                       {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = feed.select(*POSITION, "arrived_at", "value",
+    parsed = feed.select(*POSITION, "arrived_at", *carry, "value",
                          F.inline(F.array(F.struct(rec.alias("r")))))
     r = F.col("r")
     is_object = (r.isNotNull() & _is_one_value(F.col("value"))
                  & (r[_CORRUPT].isNull() | is_json_object("value")))
     return (parsed.where(is_object)
-            .select(*POSITION, "arrived_at", *[r[f].alias(f) for f in RECORD_FIELDS]))
+            .select(*POSITION, "arrived_at", *carry, *[r[f].alias(f) for f in RECORD_FIELDS]))
 
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:

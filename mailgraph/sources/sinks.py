@@ -91,14 +91,23 @@ def feed_messages(records: DataFrame) -> DataFrame:
     return records.select(F.col("file_path").alias("key"), record_json(records).alias("value"))
 
 
-def publish_records(records: DataFrame, kafka: dict, topic: str) -> None:
-    """Publish records to a Kafka topic, keyed by file path.
+def kafka_sink_options(kafka: dict) -> dict:
+    """The connection options of `kafka`. A send counts only when all in-sync
+    replicas acknowledge it, whatever the caller set."""
+    return {**{k: v for k, v in kafka.items() if k.startswith("kafka.")}, "kafka.acks": "all"}
 
-    A send counts only when all in-sync replicas acknowledge it
-    (acks=all); the Kafka sink retries failed sends, and a failed task is
-    re-run by Spark.
-    """
-    opts = {k: v for k, v in kafka.items() if k.startswith("kafka.")}
-    opts["kafka.acks"] = "all"
-    (feed_messages(records).write.format("kafka").options(**opts)
+
+def publish_records(records: DataFrame, kafka: dict, topic: str) -> None:
+    """Publish records to a Kafka topic, keyed by file path. The Kafka sink
+    retries failed sends, and a failed task is re-run by Spark."""
+    (feed_messages(records).write.format("kafka").options(**kafka_sink_options(kafka))
      .option("topic", topic).save())
+
+
+def publish_files(records: DataFrame, folder: str, topic: str) -> None:
+    """Write records to a new folder of feed files, as the stream jobs read
+    them. Offsets tell the folder's rows apart."""
+    arrived = F.current_timestamp()
+    (feed_messages(records).select(
+        F.lit(topic).alias("topic"), F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        arrived.alias("arrived_at"), "key", "value").write.mode("errorifexists").parquet(folder))
