@@ -49,6 +49,21 @@ def stream_edges(spark: SparkSession, base: str) -> DataFrame:
     return SS.read_edge_table(spark, _run_sentiment(spark, base))
 
 
+def stream_compaction(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
+    """Replay the feed in `parts` micro-batches, compacting the store on the
+    way and at the end; return the email table just as it is then stored."""
+    use_utc(spark)
+    root = scratch_dir(spark, "compacted-stream")
+    feed = TB.read_table(spark, base, TB.MAIL_FEED)
+    feed.repartitionByRange(parts, "arrived_at", "partition", "offset").write.parquet(f"{root}/feed")
+    scores = SC.normalize_scores(TB.read_table(spark, base, TB.MODEL_SCORES), model=PRIMARY_MODEL)
+    SS.run_sentiment_stream(spark, f"{root}/store", f"{root}/_checkpoint", scores=scores,
+                            feed_path=f"{root}/feed", max_files_per_trigger=1, trigger=RUN_TO_END,
+                            compact_every=2).awaitTermination()
+    SS.compact(spark, f"{root}/store")
+    return SS.stored_emails(spark, f"{root}/store")
+
+
 def batch_counters(spark: SparkSession, base: str) -> DataFrame:
     return SS.read_counters(spark, _run_sentiment(spark, base))
 

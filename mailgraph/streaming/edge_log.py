@@ -57,12 +57,17 @@ def update(docs: DataFrame, contacts: DataFrame, deliveries: DataFrame, key: str
         touched.unpersist()
 
 
-def _log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def _log(spark: SparkSession, root: str, schema: T.StructType, upto=None) -> DataFrame:
     return L.read_log(spark, root, EDGES, T.StructType(
-        [*schema.fields, T.StructField("version", T.LongType())]))
+        [*schema.fields, T.StructField("version", T.LongType())]), upto)
+
+
+def latest(spark: SparkSession, root: str, schema: T.StructType, upto=None) -> DataFrame:
+    """The newest version of each edge that still has mail."""
+    return R.keep_latest(_log(spark, root, schema, upto), PAIR, order=("version",)).where(
+        F.col("weight").isNotNull())
 
 
 def read(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The edge table as of the last micro-batch."""
-    latest = R.keep_latest(_log(spark, root, schema), PAIR, order=("version",))
-    return latest.where(F.col("weight").isNotNull()).select(*schema.names)
+    return latest(spark, root, schema).select(*schema.names)

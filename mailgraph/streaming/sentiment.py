@@ -86,10 +86,12 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, run: str,
 def run_sentiment_stream(spark: SparkSession, root: str, checkpoint: str,
                          scores: DataFrame | None = None, feed_path: str | None = None,
                          kafka: dict | None = None, max_files_per_trigger: int | None = None,
-                     file_glob: str | None = None,
-                         trigger: dict | None = None, scorer=None):
+                         file_glob: str | None = None,
+                         trigger: dict | None = None, scorer=None,
+                         compact_every: int | None = None):
     """Start the sentiment stream. Pass normalized `scores` (a scorer's
-    stored output) or a `scorer` function (dedup rows -> scored rows).
+    stored output) or a `scorer` function (dedup rows -> scored rows). With
+    `compact_every` the store is compacted after every so many micro-batches.
     Returns the StreamingQuery; with trigger availableNow it ends by itself."""
     run = L.run_tag(checkpoint)
     if scores is not None:
@@ -98,6 +100,8 @@ def run_sentiment_stream(spark: SparkSession, root: str, checkpoint: str,
 
     def handle(batch, batch_id):
         process_batch(batch, batch_id, root, run, scores, scorer)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, root)
 
     return L.start(stream, handle, checkpoint, trigger or {"processingTime": "15 seconds"})
 
@@ -117,22 +121,32 @@ def read_counters(spark: SparkSession, root: str) -> DataFrame:
     return L.read_log(spark, root, L.COUNTERS, T.StructType.fromDDL(COUNTER_LOG))
 
 
-COMPACTED_RUN = "compacted"
+def compact(spark: SparkSession, root: str) -> None:
+    """Store each email and each edge once: the latest delivery per document,
+    the contacts of exactly those deliveries, and the edge table.
 
-
-def compact(spark: SparkSession, root: str, new_root: str) -> None:
-    """Write the current state of a stream's logs into `new_root` as one
-    partition: the latest delivery per document, the contacts of exactly
-    those deliveries and the edge table. Reads then cost one partition
-    instead of one per micro-batch. The stream continues on `new_root` with
-    its existing checkpoint (later micro-batches land beside the compacted
-    partition).
-    Nothing under `root` is changed or removed.
+    The stream may be running. Only completed micro-batches are compacted;
+    readers and the stream itself switch to the result at once, and go on with
+    the logs of later batches. A compaction that fails changes nothing and can
+    be repeated; without new batches a further one has nothing to do.
     """
-    contacts, emails = _logs(spark, root)
-    L.write_batch(R.keep_latest(emails, "doc_id").drop("run", "batch_id"),
-                  new_root, L.EMAILS, COMPACTED_RUN, 0)
-    L.write_batch(edge_log.current_contacts(contacts, emails, "doc_id", "dst").drop("run", "batch_id"),
-                  new_root, L.CONTACTS, COMPACTED_RUN, 0)
-    L.write_batch(read_edge_table(spark, root).withColumn("version", F.lit(0).cast("long")),
-                  new_root, edge_log.EDGES, COMPACTED_RUN, 0)
+    # known before the logs are read: what is written later stays in the logs
+    done = L.completed(spark, root, L.COUNTERS)
+    if not done or L.is_compacted(spark, root, done):
+        return
+    emails = L.read_log(spark, root, L.EMAILS, EMAIL_LOG, upto=done)
+    contacts = L.read_log(spark, root, L.CONTACTS, contact_log(spark), upto=done)
+    L.publish_compaction(spark, root, done, {
+        L.EMAILS: R.keep_latest(emails, "doc_id"),
+        L.CONTACTS: edge_log.current_contacts(contacts, emails, "doc_id", "dst"),
+        edge_log.EDGES: edge_log.latest(spark, root, edge_schema(spark), upto=done)})
+
+
+def stored_emails(spark: SparkSession, root: str) -> DataFrame:
+    """The email table just as the last compaction stored it."""
+    return L.read_compacted(spark, root, L.EMAILS).select(*SCORED_EMAIL_COLUMNS)
+
+
+def stored_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The edge table just as the last compaction stored it."""
+    return L.read_compacted(spark, root, edge_log.EDGES).select(*edge_schema(spark).names)

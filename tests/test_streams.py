@@ -6,6 +6,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mailgraph.operators import scoring as SC
 from mailgraph.plans import streams as P
@@ -19,6 +20,7 @@ from tests.compare import assert_same_rows, duck
 
 @pytest.mark.parametrize("name,sql,ignore", [
     ("sentiment_stream", Q.SENTIMENT_STREAM_SQL, ("ingested_at",)),
+    ("stream_compaction", Q.SENTIMENT_STREAM_SQL, ("ingested_at",)),
     ("stream_edges", Q.STREAM_EDGES_SQL, ()),
     ("relationship_graph_stream", Q.RELATIONSHIP_GRAPH_STREAM_SQL, ()),
     ("notebook_append_stream", Q.NOTEBOOK_APPEND_STREAM_SQL, ()),
@@ -127,25 +129,85 @@ def test_source_progress_reports_rows(spark, odd, tmp_path):
     assert len(rows) == 1 and rows[0].end_offset is not None
 
 
-def test_compacted_logs_continue_exactly(spark, odd, tmp_path):
-    staged = str(tmp_path / "staged")
-    paths = _split_feed(odd, staged, 4)
+def test_a_compacted_store_continues_exactly(spark, odd, tmp_path, monkeypatch):
+    paths = _split_feed(odd, str(tmp_path / "staged"), 4)
     feed_dir = str(tmp_path / "feed")
     os.makedirs(feed_dir)
-    old_root, new_root, ckpt = str(tmp_path / "a"), str(tmp_path / "b"), str(tmp_path / "ckpt")
+    root, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
     scores = SC.normalize_scores(TB.read_table(spark, odd, TB.MODEL_SCORES))
     run = dict(scores=scores, feed_path=feed_dir, max_files_per_trigger=1,
                trigger={"availableNow": True})
+
+    def state():
+        return (sorted(map(str, SS.read_emails(spark, root).collect())),
+                sorted(map(str, SS.read_edge_table(spark, root).collect())))
+
     for p in paths[:2]:
         shutil.copy(p, feed_dir)
-    SS.run_sentiment_stream(spark, old_root, ckpt, **run).awaitTermination()
-    SS.compact(spark, old_root, new_root)
+    SS.run_sentiment_stream(spark, root, ckpt, **run).awaitTermination()
+    before = state()
+    # a compaction that fails half-way changes nothing and can be repeated
+    with monkeypatch.context() as m:
+        m.setattr(SS.edge_log, "latest", lambda *a, **k: spark.range(1).select(F.raise_error(F.lit("full"))))
+        with pytest.raises(Exception, match="full"):
+            SS.compact(spark, root)
+    assert state() == before
+    SS.compact(spark, root)
+    assert state() == before
+    # the stream goes on, also with a file that it had before the compaction
+    shutil.copy(paths[0], os.path.join(feed_dir, "feed-again.parquet"))
     for p in paths[2:]:
         shutil.copy(p, feed_dir)
-    SS.run_sentiment_stream(spark, new_root, ckpt, **run).awaitTermination()
-    assert_same_rows(SS.read_edge_table(spark, new_root), duck(odd, Q.STREAM_EDGES_SQL), rel=1e-7)
-    assert_same_rows(SS.read_emails(spark, new_root), duck(odd, Q.SENTIMENT_STREAM_SQL),
-                     ignore=("ingested_at",))
+    SS.run_sentiment_stream(spark, root, ckpt, compact_every=2, **run).awaitTermination()
+    edges, emails = duck(odd, Q.STREAM_EDGES_SQL), duck(odd, Q.SENTIMENT_STREAM_SQL)
+    assert_same_rows(SS.read_edge_table(spark, root), edges, rel=1e-7)
+    assert_same_rows(SS.read_emails(spark, root), emails, ignore=("ingested_at",))
+    SS.compact(spark, root)
+    stored = SS.stored_emails(spark, root)
+    assert_same_rows(stored, emails, ignore=("ingested_at",))
+    assert_same_rows(SS.stored_edges(spark, root), edges, rel=1e-7)
+    SS.compact(spark, root)
+    assert SS.stored_emails(spark, root).inputFiles() == stored.inputFiles()
+
+
+def test_compaction_around_replays_and_unfinished_batches(spark, tmp_path, monkeypatch):
+    scores = spark.createDataFrame([], "doc_key string, model string, sentiment string, score double")
+    root = str(tmp_path / "store")
+
+    def edges():
+        return {r.dst[0]: r.weight for r in SS.read_edge_table(spark, root).collect()}
+
+    first, second = _mails(spark, 0, [("m1", "b@x.example")]), _mails(spark, 1, [("m1", "c@x.example")])
+    SS.process_batch(first, 0, root, "r", scores)
+    # a batch that stopped before its edges were written is not compacted
+    with monkeypatch.context() as m:
+        m.setattr(SS.edge_log, "update", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            SS.process_batch(second, 1, root, "r", scores)
+    SS.compact(spark, root)
+    assert edges() == {"b": 1}
+    SS.process_batch(second, 1, root, "r", scores)
+    assert edges() == {"c": 1}
+    SS.compact(spark, root)
+    SS.process_batch(second, 1, root, "r", scores)  # replayed after the compaction
+    SS.process_batch(first, 2, root, "r", scores)   # an old delivery comes again
+    assert edges() == {"c": 1} and SS.read_emails(spark, root).count() == 1
+    # a new stream under the old name starts with batch 0 again
+    SS.process_batch(_mails(spark, 5, [("m1", "d@x.example"), ("m2", "b@x.example")]), 0, root, "r", scores)
+    assert edges() == {"d": 1, "b": 1}
+    SS.compact(spark, root)
+    assert SS.stored_emails(spark, root).count() == 2 and SS.stored_edges(spark, root).count() == 2
+
+
+def _mails(spark, day, mails):
+    # made-up mail: (message id, recipients), all from one sender
+    import datetime
+    import json
+    from mailgraph.schemas import FEED_SCHEMA
+    return spark.createDataFrame(
+        [("t", 0, 10 * day + j, datetime.datetime(2001, 5, 1 + day), "k", json.dumps(
+            {"message_id": m, "file_path": m, "sender": "a@x.example", "to": to}))
+         for j, (m, to) in enumerate(mails)], FEED_SCHEMA)
 
 
 def test_streams_survive_a_first_batch_without_records(spark, tmp_path):
@@ -169,25 +231,15 @@ def test_streams_survive_a_first_batch_without_records(spark, tmp_path):
 
 
 def test_a_later_delivery_moves_its_edges(spark, tmp_path):
-    import datetime
-    import json
-    from mailgraph.schemas import FEED_SCHEMA
     scores = spark.createDataFrame([], "doc_key string, model string, sentiment string, score double")
 
-    def batch(i, mails):
-        # made-up mail: (message id, recipients), all from one sender
-        rows = [("t", 0, 10 * i + j, datetime.datetime(2001, 5, 1 + i), "k", json.dumps(
-            {"message_id": m, "file_path": m, "sender": "a@x.example", "to": to}))
-            for j, (m, to) in enumerate(mails)]
-        return spark.createDataFrame(rows, FEED_SCHEMA)
-
     mail, contacts = str(tmp_path / "mail"), str(tmp_path / "graph")
     steps = [([("m1", "b@x.example"), ("m2", "b@x.example, c@x.example")], {"b": 2, "c": 1}),
              ([("m2", "d@x.example")], {"b": 1, "d": 1}),
              ([("m1", "d@x.example"), ("m3", "c@x.example")], {"c": 1, "d": 2})]
     for i, (mails, want) in enumerate(steps):
-        SS.process_batch(batch(i, mails), i, mail, "r", scores)
-        SG.process_batch(batch(i, mails), i, contacts, "r", recompute_every=100)
+        SS.process_batch(_mails(spark, i, mails), i, mail, "r", scores)
+        SG.process_batch(_mails(spark, i, mails), i, contacts, "r", recompute_every=100)
         for edges in (SS.read_edge_table(spark, mail), SG.read_graph_edges(spark, contacts)):
             assert {r.dst[0]: r.weight for r in edges.collect()} == want
             assert all("/edges/" in path for path in edges.inputFiles())
