@@ -10,6 +10,8 @@ agreement that they show by chance is subtracted.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,11 +23,28 @@ from mailgraph.llm import batches
 
 BINS = 512
 BITS = 4  # divides 8
-STEPS = 24
+STEPS = 24  # of a walk that are taken for all texts together
 
 _U64 = np.uint64
 
 
+def _donor(bin_: np.ndarray, step: int) -> np.ndarray:
+    """Where the walk of each bin is at a step. It is the same for all texts."""
+    return (batches.mix(bin_.astype(_U64) + _U64(step * BINS)) % _U64(BINS)).astype(np.int64)
+
+
+@functools.cache
+def _arrivals() -> np.ndarray:
+    """The step at which the walk of each bin (row) first comes to each bin."""
+    bins, step = np.arange(BINS), 0
+    first = np.zeros((BINS, BINS), np.int64)
+    while not first.all():
+        step += 1
+        donor = _donor(bins, step)
+        first[bins, donor] = np.where(first[bins, donor], first[bins, donor], step)
+    return first
+
+
 def bins_of(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The smallest hash of each bin, one row per set, empty bins filled.
     `hashes` holds the sets one after another; an empty set gives zeros."""
@@ -38,17 +57,15 @@ def bins_of(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     filled = out != empty
     row, bin_ = np.nonzero(~filled)
     for step in range(1, STEPS + 1):
-        # the walk of a bin is the same for all texts
-        donor = (batches.mix(bin_.astype(_U64) + _U64(step * BINS)) % _U64(BINS)).astype(np.int64)
+        donor = _donor(bin_, step)
         hit = filled[row, donor]
         out[row[hit], bin_[hit]] = out[row[hit], donor[hit]]
         row, bin_ = row[~hit], bin_[~hit]
-    if len(row):
-        # sets that fill few bins: on to the next filled one, round the end
-        last = donor[~hit]
-        ahead = np.where(np.tile(filled, 2), np.arange(2 * BINS), 2 * BINS)
-        ahead = np.minimum.accumulate(ahead[:, ::-1], axis=1)[:, ::-1]
-        out[row, bin_] = out[row, ahead[row, last] % BINS]
+    # sets that fill few bins: the filled one that the rest of the walk meets first
+    ones, starts = np.unique(row, return_index=True)
+    for one, bins in zip(ones, np.split(bin_, starts[1:])):
+        donors = np.flatnonzero(filled[one])
+        out[one, bins] = out[one, donors[_arrivals()[np.ix_(bins, donors)].argmin(axis=1)]]
     return out
 
 
