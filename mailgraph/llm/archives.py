@@ -31,6 +31,8 @@ from mailgraph.llm.tables import stored
 KEYS_PER_SHARD = 2_000
 FILE_BYTES = 128 << 20
 REVISIT_BYTES = 1_000
+# Compressed bytes that a task reads back.
+TASK_BYTES = 4 << 20
 
 _MANIFEST = "file string, shard long, records long, bytes long, sha256 string"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -228,5 +230,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                             found, size = [], 0
                 yield rows_of(found)
 
-    files = spark.read.schema(_MANIFEST).parquet(f"{folder}/_manifest").select("file")
-    return files.repartition("file").mapInArrow(read, schema)
+    manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/_manifest")
+    # a set number of tasks: rows of the manifest are so small that Spark would
+    # otherwise put all files into one
+    tasks = 1 + (manifest.agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES
+    return manifest.select("file").repartition(tasks, "file").mapInArrow(read, schema)

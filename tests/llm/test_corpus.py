@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,25 @@ def test_fingerprints_estimate_similarity(spark):
         assert got[i] == pytest.approx((1000 - k) / (1000 + k), abs=0.1)
 
 
+def test_empty_bins_copy_the_first_filled_one_of_their_walk():
+    draw = np.random.default_rng(3)
+    sizes = np.array([1, 0, 5, 40, 900])
+    hashes = draw.integers(0, 2 ** 64, sizes.sum(), np.uint64)
+    got, start = fingerprints.bins_of(hashes, sizes), 0
+    for row, size in zip(got.tolist(), sizes):
+        filled = {}
+        for h in hashes[start:start + size].tolist():
+            at = (h >> 55) % fingerprints.BINS
+            filled[at] = min(filled.get(at, h % 2 ** 55), h % 2 ** 55)
+        start += size
+        for at in range(fingerprints.BINS if size else 0):
+            donor, step = at, 0
+            while donor not in filled:
+                step += 1
+                donor = int(fingerprints._donor(np.array([at]), step)[0])
+            assert row[at] == filled[donor]
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [(i, prose(500 + i, 40)) for i in range(5)] + [(8, None), (9, "short")]
     draw, docs = random.Random(2), []
@@ -117,7 +137,7 @@ def test_mix_of_many_small_sources_keeps_to_exact_weights():
     assert sum(placed) == length and all(16 * n >= d for n, d in zip(placed, documents))
 
 
-def test_archive_round_trip(spark):
+def test_archive_round_trip(spark, monkeypatch):
     big = "<p>" + prose(1, 400)
     pages = [(1, "http://a/\r\nX: y", big), (2, None, big), (5000, "http://b/", big), (4, "http://c/", "é"),
              (5, "http://d/", "é"), (6, "http://e/", None), (7, "http://f/", prose(2, 90_000))]
@@ -134,6 +154,9 @@ def test_archive_round_trip(spark):
         assert (got[key].payload_bytes, got[key].payload_digest, got[key].record_type, got[key].refers_to) == (
             len(data), hashlib.sha1(data).hexdigest(), "revisit" if revisit else "response",
             5000 if revisit else None)
+    monkeypatch.setattr(archives, "TASK_BYTES", 1_000)
+    assert archives.read_archive(spark, folders[0]).rdd.getNumPartitions() > 2
+    assert archives.read_archive(spark, folders[0]).count() == len(pages)
     empty = scratch_dir(spark, "archive")
     assert archives.write_archive(docs.limit(0), empty, "2024-01-01T00:00:00Z").count() == 0
     assert archives.read_archive(spark, empty).count() == 0
