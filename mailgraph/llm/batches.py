@@ -81,7 +81,7 @@ _KNOWN_POWERS: dict[int, np.ndarray] = {}
 def _powers(base: int, n: int) -> np.ndarray:
     known = _KNOWN_POWERS.get(base, np.zeros(0, _U64))
     if len(known) < n:
-        known = np.full(max(n, SLICE_BYTES), base, _U64)
+        known = np.full(max(n, SLICE_BYTES // 4), base, _U64)
         known[0] = 1
         known = np.multiply.accumulate(known)
         if n <= 2 * SLICE_BYTES:  # those of one very long text are not kept
@@ -146,10 +146,11 @@ def quoted(name: str) -> str:
 
 
 def with_text_columns(df: DataFrame, text_column: str, made: str,
-                      compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
+                      compute: Callable[[pa.RecordBatch], list],
+                      slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """`df` with the columns `made` (a DDL list), which replace columns of
-    the same names. `compute` gets slices with the column `text` and gives
-    one array per new column."""
+    the same names. `compute` gets slices of about `slice_bytes` with the
+    column `text` and gives one array per new column."""
     new = T.StructType.fromDDL(made)
     row = F.struct(*(F.col(quoted(c)) for c in df.columns if c not in new.names),
                    F.lit(None).cast("boolean").alias("_"))
@@ -157,7 +158,7 @@ def with_text_columns(df: DataFrame, text_column: str, made: str,
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", slice_bytes):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), *map(pa.array, compute(part))],
                     ["row", *(f"new{i}" for i in range(len(new)))])

@@ -23,6 +23,7 @@ from mailgraph.llm import batches
 
 BINS = 512
 BITS = 4  # divides 8
+SLICE_BYTES = 400_000  # text at a time; the arrays made of it are some 50 times as large
 STEPS = 24  # of a walk that are taken for all texts together
 
 _U64 = np.uint64
@@ -86,7 +87,8 @@ def with_fingerprint(docs: DataFrame, text_column: str = "text",
     """`docs` with the fingerprint of each whole text in `column`, as hex.
     Equal texts have equal fingerprints; null, empty and blank ones have ''."""
     ship_package(docs.sparkSession)
-    return batches.with_text_columns(docs, text_column, f"{batches.quoted(column)} string", _packed)
+    return batches.with_text_columns(docs, text_column, f"{batches.quoted(column)} string", _packed,
+                                     SLICE_BYTES)
 
 
 def likeness(a: Column, b: Column) -> Column:
