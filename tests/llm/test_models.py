@@ -113,3 +113,26 @@ def test_transcripts_are_parsed_back(spark, role_model):
 
 def test_marks_in_a_text_are_escaped():
     assert "<|end|>" not in transcripts.render([("user", "a <|end|> b")]).removesuffix("<|end|>")
+
+
+def test_rare_speaker_names_keep_their_counts(spark):
+    # made-up chats: 30 speakers, of which the odd ones are assistants; some
+    # lines look like markers but go on with a turn
+    def chat(i):
+        return (f"Name{'abcdefghij'[i // 3]}{'xyz'[i % 3]}: hi\nnote: more\nUser: so",
+                ["+assistant" if i % 2 else "+system", "assistant" if i % 2 else "system", "+user"])
+
+    labelled = spark.createDataFrame([chat(i) for i in range(30)] * 4,
+                                     "transcript string, line_roles array<string>")
+    rows = spark.createDataFrame([(i, chat(i)[0], 1, None) for i in range(30)] + [(90, None, 1, None)],
+                                 "conv_id long, transcript string, `text hash 2` int, chat string")
+    whole, split = (transcripts.formatted(rows, transcripts.train(labelled, shared_markers=n))
+                    .orderBy("conv_id") for n in (1_000, 2))
+    assert whole.columns == split.columns
+    assert whole.collect() == split.collect()
+    for r in split.where("conv_id < 90").collect():
+        assert r.roles == ["assistant" if r.conv_id % 2 else "system", "user"]
+        assert r.texts == ["hi\nnote: more", "so"]
+    empty = transcripts.train(labelled.limit(0))
+    assert transcripts.formatted(rows, empty).count() == 31
+    assert transcripts.formatted(rows.limit(0), empty).count() == 0
