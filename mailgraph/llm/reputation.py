@@ -24,7 +24,6 @@ from mailgraph.llm.tables import stored
 # Posterior standard deviations below the mean, and the least good rate there.
 BOUND = 1.0
 LEAST_RATE = 0.5
-MAX_STRENGTH = 1_000.0
 # Common public suffixes of more than one label. Others can be passed.
 SUFFIXES = tuple("""
     co.uk org.uk me.uk ltd.uk plc.uk net.uk ac.uk gov.uk nhs.uk
@@ -76,11 +75,13 @@ def _shrunk(children: DataFrame, parents: DataFrame | None, level: str, parent:
         rows = children.join(parents.select(parent, F.col("rate").alias("prior")), parent)
     # E[(good/n - prior)^2] = prior (1 - prior) (1/n + (1 - 1/n) / (strength + 1))
     p = F.col("prior") * (1 - F.col("prior"))
-    spread = rows.where("n > 1").agg(
-        F.sum(F.col("n") * (F.col("good") / F.col("n") - F.col("prior")) ** 2 - p).alias("between"),
-        F.sum(p * (F.col("n") - 1)).alias("within")).first()
+    spread = rows.agg(
+        F.sum(F.when(F.col("n") > 1, F.col("n") * (F.col("good") / F.col("n") - F.col("prior")) ** 2 - p))
+        .alias("between"),
+        F.sum(p * (F.col("n") - 1)).alias("within"), F.sum("n").alias("pages")).first()
     share = (spread["between"] or 0.0) / spread["within"] if spread["within"] else 0.0
-    strength = min(MAX_STRENGTH, max(1.0, 1 / share - 1)) if share > 0 else MAX_STRENGTH
+    # without any spread the prior counts as much as all pages together
+    strength = max(1.0, 1 / share - 1 if share > 0 else spread["pages"] or 0)
     return (rows.withColumn("weight", F.col("n") + strength)
             .withColumn("rate", (F.col("good") + strength * F.col("prior")) / F.col("weight")))
 
