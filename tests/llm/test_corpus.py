@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,48 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.leaks(table.limit(0), bench).count() == 0
 
 
+def fewest_edits(item, text):
+    """Edits between an item and the part of a text that is most like it."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+        row = new
+    return min(row)
+
+
+def test_items_of_all_lengths_are_found_as_by_full_alignment():
+    draw = random.Random(4)
+    items = ["".join(draw.choices("abcdefgh", k=n)) for n in range(1, 61)] + ["", " ?", "ab" * 20]
+    texts = [None, ""]
+    for item in items * 3:
+        text = list(item)
+        for _ in range(draw.randint(0, len(item) * decontamination.EDITS // 100 + 1)):
+            at = draw.randrange(len(text) + 1)
+            text[at:at + draw.randint(0, 1)] = draw.choice(["", "a", "z"])
+        texts.append("".join(draw.choices("abcdefgh", k=20)) + "".join(text) + "".join(
+            draw.choices("abcdefgh", k=draw.choice([0, 15]))))
+    part = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    got = {(r, k): e for r, k, _, _, e in decontamination.matches(
+        part, decontamination.index(list(range(len(items))), items))}
+    want = {}
+    for r, text in enumerate(texts):
+        for k, item in enumerate(items):
+            edits = fewest_edits(item, text or "") if item.strip(" ?") else 99
+            if edits <= decontamination.budget(len(item)):
+                want[r, k] = edits
+    assert got == want and {k for _, k in got} >= set(range(60))
+
+
+def test_a_long_run_of_one_letter_is_compared_once_per_band():
+    part = pa.RecordBatch.from_pydict({"text": ["x" * 8_000]})
+    items = decontamination.index([1], ["x" * 2_000])
+    codes, owner, _ = decontamination.folded(["x" * 8_000])
+    assert len(decontamination._bands(codes, owner, items, items.grams[0])[0]) < 200
+    assert [(r, k, e) for r, k, _, _, e in decontamination.matches(part, items)] == [(0, 0, 0)]
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark):
     sizes = {"a": 900, "b": 90, None: 30}
     rows = [(i, k) for i, k in enumerate(k for k, n in sizes.items() for _ in range(n))]
@@ -178,7 +221,8 @@ def test_pipeline_with_missing_and_repeated_ids(spark, tmp_path):
     import corpus_pipeline
 
     item = prose(90, 60)
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
+    # the short item is in every text and tells of no leak
+    spark.createDataFrame([(1, item), (2, "e")], "item_id long, text string").write.parquet(
         str(tmp_path / "benchmark.parquet"))
     texts = [(1, prose(1, 80)), (1, prose(1, 80)), (2, prose(2, 80)), (2, prose(3, 80)),
              (None, prose(4, 80)), (None, prose(5, 80)), (None, prose(2, 80)),
