@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from mailgraph.llm import (decontamination, mixing, near_duplicates, quality, repeated_text)
 from mailgraph.llm.tables import stored, table
 
+# Characters of a found benchmark item from which on it tells of a leak. Any
+# text may hold a shorter one ("yes", "a number") by chance.
+LEAST_LEAK = 12
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """`docs` with `key`, the same only for rows of equal doc_id and text: the
@@ -64,9 +68,11 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark of at least
+    LEAST_LEAK characters."""
     keyed = _keyed(docs)
-    found = decontamination.leaks(keyed, table(spark, sf_dir, "benchmark"), "key")
+    found = decontamination.leaks(keyed, table(spark, sf_dir, "benchmark"), "key").where(
+        F.col("stop") - F.col("start") >= LEAST_LEAK)
     return keyed.join(stored(found.select("key").distinct()), "key",
                       "left_anti").select(*docs.columns)
 
