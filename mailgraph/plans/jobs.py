@@ -4,13 +4,18 @@ quarantine and the edge-store upsert."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgraph.operators import copies as CP
 from mailgraph.operators import edges as E
 from mailgraph.operators import graph as G
+from mailgraph.operators import people as PP
 from mailgraph.operators import records as R
 from mailgraph.operators import scoring as SC
+from mailgraph.operators import search as SE
 from mailgraph.operators.lineage import cut
 from mailgraph.schemas import SCORED_EMAIL_SCHEMA, conform
 from mailgraph.sources import feed as FD
@@ -78,6 +83,37 @@ def rescore_store(spark: SparkSession, root: str, scores: DataFrame, model: str)
     store.publish(spark, root, {"emails": switched, "edges": edges})
 
 
+def count_mails_once(emails: DataFrame, root: str) -> None:
+    """Replace the edge table by one in which the copies of a mail count once,
+    and the table that tells which mail each document is a copy of. `emails`
+    has signed sentiments."""
+    ids = cut(CP.mail_ids(emails))
+    store.publish(emails.sparkSession, root, {
+        "mail_copies": ids, "edges": E.edge_table(CP.contacts_of_mails(emails, ids))})
+
+
+def merge_people(decoded: DataFrame, root: str) -> DataFrame:
+    """Replace the tables from address to person and of mail between people,
+    and return the people with their metrics."""
+    owners = cut(PP.mailbox_people(decoded))
+    contacts = cut(PP.person_contacts(R.recipient_lists(R.dedup_emails(decoded)), owners))
+    edges = PP.person_edges(contacts)
+    spark = decoded.sparkSession
+    store.publish(spark, root, {"person_edges": edges, "people": PP.people_of(edges, owners)})
+    return PP.merged_people(contacts, store.read(spark, root, "person_edges"), store.read(spark, root, "people"))
+
+
+def index_mail(dedup: DataFrame, root: str) -> None:
+    """Replace the full-text index by one over `dedup`."""
+    store.publish(dedup.sparkSession, root, SE.search_index(dedup))
+
+
+def search_mail(spark: SparkSession, root: str, searches: Sequence[str], n: int = 10) -> DataFrame:
+    """The `n` most relevant emails of each search, from the stored index."""
+    names = ("search_postings", "search_words", "search_size")
+    return SE.search({name: store.read(spark, root, name) for name in names}, searches, n)
+
+
 def write_email_table(scored: DataFrame, out: str) -> DataFrame:
     """Write the keyed email table (one row per doc_id) to a new folder.
     Non-finite scores are nulled before writing, so the stored table holds

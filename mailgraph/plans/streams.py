@@ -23,6 +23,7 @@ from mailgraph.streaming import graph as SG
 from mailgraph.streaming import sentiment as SS
 from mailgraph.streaming import simple as SM
 
+SEARCHES = ("gas storage contract", "Capacity dispute penalty", "café", "urgent")
 RUN_TO_END = {"availableNow": True}
 
 
@@ -182,3 +183,23 @@ def fast_sentiment_model(spark: SparkSession, base: str, model_path: str | None
         model.save(path)
         model = PipelineModel.load(path)
     return TS.scored(emails, model).select("doc_id", "held_out", "sentiment", "prob_positive", "predicted")
+
+
+def mail_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Find the copies of each mail and return the edge table that counts
+    every mail once."""
+    root = scratch_dir(spark, "store")
+    J.count_mails_once(cut(FP.scored_signed(spark, base)), root)
+    return ST.read(spark, root, "edges")
+
+
+def merged_people(spark: SparkSession, base: str) -> DataFrame:
+    """Rank people, each with all addresses of their mailbox."""
+    return J.merge_people(FP.decode_feed(spark, base), scratch_dir(spark, "store"))
+
+
+def mail_search(spark: SparkSession, base: str, searches=SEARCHES, n: int = 10) -> DataFrame:
+    """Index all mail and answer `searches` from the stored index."""
+    root = scratch_dir(spark, "store")
+    J.index_mail(FP.dedup_emails(spark, base), root)
+    return J.search_mail(spark, root, searches, n)

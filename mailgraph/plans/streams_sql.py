@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the stream jobs' final tables."""
 
 from mailgraph.plans import feed_sql as FQ
+from mailgraph.plans import graph_sql as GQ
 
 SENTIMENT_STREAM_SQL = FQ.SCORED_EMAILS_SQL
 
@@ -115,3 +116,81 @@ SELECT md5(src || '||' || dst) AS edge_id, src, dst, sum(weight)::BIGINT AS weig
        sum(sentiment_sum) FILTER (isfinite(sentiment_sum)) / sum(weight) AS avg_sentiment
 FROM usable GROUP BY src, dst
 """
+
+# The edge table in which all copies of a mail count as one email.
+MAILS_COUNTED_ONCE_SQL = FQ._with(
+    FQ.DECODED, FQ.KEYED, FQ.DEDUP, FQ.CLEAN, FQ.SCORES, FQ.SCORED,
+    FQ.SIGNED.replace("signed AS", "labelled AS"), f"""
+alike AS (
+  SELECT *, lower(regexp_replace(sender, '^{FQ.WS}+|{FQ.WS}+$', '', 'g')) AS who,
+         trim(regexp_replace(coalesce(subject, ''), '{FQ.WS}+', ' ', 'g')) AS about,
+         trim(regexp_replace(coalesce(body, ''), '{FQ.WS}+', ' ', 'g')) AS says
+  FROM labelled
+),
+mailed AS (
+  SELECT *, CASE WHEN who IS NULL OR sent_at IS NULL OR says = '' THEN doc_id
+                 ELSE min(doc_id) OVER (PARTITION BY who, sent_at, about, says) END AS mail_id
+  FROM alike
+),
+signed AS (
+  SELECT mail_id AS doc_id, first(sender ORDER BY doc_id) AS sender, first(sent_at) AS sent_at,
+         arg_min(struct_pack(s := subject), doc_id).s AS subject,
+         string_agg("to", ',') AS "to", string_agg(cc, ',') AS cc, string_agg(bcc, ',') AS bcc,
+         coalesce(first(signed_sentiment ORDER BY doc_id) FILTER (sentiment IS NOT NULL), 0.0) AS signed_sentiment
+  FROM mailed GROUP BY mail_id
+)""", FQ.EDGES) + "SELECT * FROM edge_table"
+
+MERGED_PEOPLE_SQL = FQ._with(FQ.DECODED, FQ.KEYED, FQ.DEDUP, f"""
+files AS (
+  SELECT lower(regexp_replace(sender, '^{FQ.WS}+|{FQ.WS}+$', '', 'g')) AS address,
+         split_part(file_path, '/', 1) AS mailbox, count(DISTINCT file_path) AS n
+  FROM decoded
+  WHERE split_part(file_path, '/', 2) IN ('sent', '_sent_mail', 'sent_items')
+    AND len(string_split(file_path, '/')) > 2 AND split_part(file_path, '/', 1) <> '' AND contains(sender, '@')
+  GROUP BY 1, 2
+),
+own AS (SELECT address, mailbox FROM files
+        QUALIFY row_number() OVER (PARTITION BY address ORDER BY n DESC, mailbox) = 1),
+person AS (SELECT address, min(address) OVER (PARTITION BY mailbox) AS id FROM own),
+sent AS (
+  SELECT doc_id, lower(regexp_replace(sender, '^{FQ.WS}+|{FQ.WS}+$', '', 'g')) AS a, unnest({FQ.RCPT}) AS b
+  FROM dedup WHERE contains(sender, '@')
+),
+ve AS (
+  SELECT DISTINCT doc_id, coalesce(p.id, a) AS src, coalesce(q.id, b) AS dst
+  FROM sent LEFT JOIN person p ON p.address = a LEFT JOIN person q ON q.address = b
+  WHERE coalesce(p.id, a) <> coalesce(q.id, b)
+),
+v AS (SELECT src AS id FROM ve UNION SELECT dst FROM ve),
+e AS (SELECT DISTINCT src, dst FROM ve)""", GQ.DEGREES, GQ.LINKS, GQ._pagerank_ctes("links")) + """
+SELECT email AS person_id,
+       coalesce((SELECT list(address ORDER BY address) FROM person WHERE id = email), [email]) AS addresses,
+       (SELECT count(DISTINCT doc_id) FROM ve WHERE src = email) AS n_sent,
+       (SELECT count(DISTINCT doc_id) FROM ve WHERE dst = email) AS n_received,
+       in_degree, out_degree, pagerank
+FROM deg JOIN pr USING (email)
+"""
+
+MAIL_SEARCH_SQL = FQ._with(FQ.DECODED, FQ.KEYED, FQ.DEDUP, r"""
+asked AS (
+  SELECT DISTINCT search, unnest(string_split_regex(lower(search), '[^\p{L}\p{Nd}]+')) AS word
+  FROM (SELECT unnest(['gas storage contract', 'Capacity dispute penalty', 'café', 'urgent']) AS search)
+),
+mail AS (
+  SELECT doc_id, list_filter(string_split_regex(lower(coalesce(subject, '') || ' ' || coalesce(body, '')),
+                                                '[^\p{L}\p{Nd}]+'), lambda w: w <> '') AS words
+  FROM dedup
+),
+size AS (SELECT count(*) AS n, avg(len(words)) AS l FROM mail WHERE len(words) > 0),
+held AS (SELECT doc_id, len(words) AS len, unnest(words) AS word FROM mail),
+tf AS (SELECT word, doc_id, len, count(*) AS tf FROM held GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+found AS (
+  SELECT search, doc_id, round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf
+                                   / (tf + 1.2 * (0.25 + 0.75 * len / l))), 6) AS score
+  FROM asked JOIN tf USING (word) JOIN df USING (word), size GROUP BY search, doc_id
+)""") + """
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, score
+FROM found WHERE score > 0 QUALIFY rank <= 10
+"""

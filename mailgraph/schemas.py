@@ -105,6 +105,13 @@ EDGE_TABLE_SCHEMA = T.StructType([
     T.StructField(f.name, T.LongType() if f.name == "weight" else f.dataType)
     for f in EDGE_DOC_SCHEMA.fields])
 
+
+def _columns(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, t) for name, t in types.items()])
+
+
+_TEXT, _LONG = T.StringType(), T.LongType()
+
 # Tables of a store, each written with this schema on every run.
 STORE_SCHEMAS = {
     "emails": SCORED_EMAIL_SCHEMA,
@@ -119,4 +126,10 @@ STORE_SCHEMAS = {
         T.StructField("total_edges", T.LongType()), T.StructField("total_vertices", T.LongType()),
         T.StructField("total_communities", T.LongType()),
         T.StructField("last_computed_at", T.TimestampType())]),
+    "mail_copies": _columns(doc_id=_TEXT, mail_id=_TEXT),
+    "people": _columns(address=_TEXT, person_id=_TEXT),
+    "person_edges": _columns(src=_TEXT, dst=_TEXT, weight=_LONG),
+    "search_postings": _columns(word=_TEXT, doc_id=_TEXT, n_words=_LONG, times=_LONG),
+    "search_words": _columns(word=_TEXT, n_emails=_LONG),
+    "search_size": _columns(n_emails=_LONG, n_words=_LONG),
 }
