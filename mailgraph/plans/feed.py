@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailgraph.config import PRIMARY_MODEL, use_utc
 from mailgraph.operators import edges as E
+from mailgraph.operators import quotations as QM
 from mailgraph.operators import records as R
 from mailgraph.operators import scoring as SC
 from mailgraph.operators import threads as TH
@@ -106,3 +107,7 @@ def mail_threads(spark: SparkSession, base: str) -> DataFrame:
 
 def reply_times(spark: SparkSession, base: str) -> DataFrame:
     return TH.reply_times(TH.thread_mail(dedup_emails(spark, base)))
+
+
+def quoted_mail(spark: SparkSession, base: str) -> DataFrame:
+    return QM.quoted_mail(dedup_emails(spark, base))
