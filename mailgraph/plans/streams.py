@@ -27,8 +27,12 @@ SEARCHES = ("gas storage contract", "Capacity dispute penalty", "café", "urgent
 RUN_TO_END = {"availableNow": True}
 
 
-def _feed_files(base: str) -> dict:
-    """The stored feed table read as a stream of feed files."""
+def _feed_files(spark: SparkSession, base: str) -> dict:
+    """The stored feed table, a single file or a folder of them, read as a
+    stream of feed files."""
+    path = TB.table_path(base, TB.MAIL_FEED)
+    if TB.is_folder(spark, path):
+        return {"feed_path": path}
     return {"feed_path": base, "file_glob": f"{TB.MAIL_FEED}.parquet"}
 
 
@@ -37,7 +41,7 @@ def _run_sentiment(spark: SparkSession, base: str) -> str:
     root = scratch_dir(spark, "sentiment-stream")
     scores = SC.normalize_scores(TB.read_table(spark, base, TB.MODEL_SCORES), model=PRIMARY_MODEL)
     q = SS.run_sentiment_stream(spark, root, f"{root}/_checkpoint", scores=scores,
-                                **_feed_files(base), trigger=RUN_TO_END)
+                                **_feed_files(spark, base), trigger=RUN_TO_END)
     q.awaitTermination()
     return root
 
@@ -73,7 +77,7 @@ def relationship_graph_stream(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = scratch_dir(spark, "graph-stream")
     checkpoint = f"{root}/_checkpoint"
-    q = SG.run_graph_stream(spark, root, checkpoint, **_feed_files(base), trigger=RUN_TO_END)
+    q = SG.run_graph_stream(spark, root, checkpoint, **_feed_files(spark, base), trigger=RUN_TO_END)
     q.awaitTermination()
     SG.finish_graph_stream(spark, root, checkpoint)
     return SG.read_graph_edges(spark, root)
@@ -83,7 +87,7 @@ def notebook_append_stream(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = scratch_dir(spark, "append-stream")
     q = SM.run_append_stream(spark, f"{root}/emails", f"{root}/_checkpoint",
-                             **_feed_files(base), trigger=RUN_TO_END)
+                             **_feed_files(spark, base), trigger=RUN_TO_END)
     q.awaitTermination()
     return spark.read.parquet(f"{root}/emails")
 
@@ -92,7 +96,7 @@ def stream_dedup_emails(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = scratch_dir(spark, "dedup-stream")
     q = SM.run_dedup_stream(spark, f"{root}/emails", f"{root}/_checkpoint",
-                            **_feed_files(base), trigger=RUN_TO_END)
+                            **_feed_files(spark, base), trigger=RUN_TO_END)
     q.awaitTermination()
     return spark.read.parquet(f"{root}/emails")
 

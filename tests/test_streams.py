@@ -29,6 +29,23 @@ def test_stream_queries_match_reference_sql(spark, odd, name, sql, ignore):
     assert_same_rows(getattr(P, name)(spark, odd), duck(odd, sql), ignore=ignore, rel=1e-7)
 
 
+def _in_several_files(spark, base, folder):
+    """The tables that streams read, each as a folder of files."""
+    for table in (TB.MAIL_FEED, TB.MODEL_SCORES):
+        TB.read_table(spark, base, table).repartition(3).write.parquet(TB.table_path(str(folder), table))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name,sql,ignore", [
+    ("sentiment_stream", Q.SENTIMENT_STREAM_SQL, ("ingested_at",)),
+    ("relationship_graph_stream", Q.RELATIONSHIP_GRAPH_STREAM_SQL, ()),
+    ("notebook_append_stream", Q.NOTEBOOK_APPEND_STREAM_SQL, ()),
+])
+def test_streams_read_a_feed_of_several_files(spark, odd, tmp_path, name, sql, ignore):
+    base = _in_several_files(spark, odd, tmp_path)
+    assert_same_rows(getattr(P, name)(spark, base), duck(odd, sql), ignore=ignore, rel=1e-7)
+
+
 def _split_feed(base, folder, n_parts):
     """Write the feed as n parquet files in arrival order (a stand-in for a
     topic read in several micro-batches)."""
