@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailgraph.operators import scoring as SC
+from mailgraph.plans import feed as FP
 from mailgraph.plans import streams as P
 from mailgraph.plans import streams_sql as Q
 from mailgraph.sources import tables as TB
@@ -46,6 +47,13 @@ def test_streams_read_a_feed_of_several_files(spark, odd, tmp_path, name, sql, i
     assert_same_rows(getattr(P, name)(spark, base), duck(odd, sql), ignore=ignore, rel=1e-7)
 
 
+def test_dedup_stream_reads_a_feed_of_several_files(spark, odd, tmp_path):
+    got = P.stream_dedup_emails(spark, _in_several_files(spark, odd, tmp_path))
+    wanted = {r.doc_id for r in FP.dedup_emails(spark, odd).select("doc_id").collect()}
+    ids = [r.doc_id for r in got.select("doc_id").collect()]
+    assert wanted and len(ids) == len(wanted) and set(ids) == wanted
+
+
 def _split_feed(base, folder, n_parts):
     """Write the feed as n parquet files in arrival order (a stand-in for a
     topic read in several micro-batches)."""
