@@ -110,7 +110,7 @@ def index_mail(dedup: DataFrame, root: str) -> None:
 
 def search_mail(spark: SparkSession, root: str, searches: Sequence[str], n: int = 10) -> DataFrame:
     """The `n` most relevant emails of each search, from the stored index."""
-    names = ("search_postings", "search_words", "search_size")
+    names = ("search_postings", "search_mail", "search_words", "search_size")
     return SE.search({name: store.read(spark, root, name) for name in names}, searches, n)
 
 

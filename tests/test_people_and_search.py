@@ -46,3 +46,16 @@ def test_search_of_nothing(spark):
     found = SE.search(SE.search_index(mail), ["gas", "gas", "??", "oil"]).collect()
     assert [(r.search, r.rank, r.doc_id) for r in found] == [("gas", 1, "1")]
     assert SE.search(SE.search_index(mail.limit(0)), ["gas"]).count() == 0
+
+
+def test_a_frequent_word_takes_few_rows_of_the_index(spark):
+    # made-up mail: all hold one word, and equal scores are ranked by id
+    mail = spark.range(3000).selectExpr("format_string('%04d', 2999 - id) AS doc_id", "'gas' AS subject",
+                                        "concat('w', id % 7) AS body").repartition(3)
+    index = SE.search_index(mail)
+    rows = index["search_postings"].where("word = 'gas'").collect()
+    assert len(rows) <= 3 and sum(len(r.mail) for r in rows) == 3000
+    # as in an archive so large that mail times words passes 32 bits
+    index["search_size"] = spark.createDataFrame([(2_000_000_000, 4_000_000_000)], "n_emails long, n_words long")
+    found = SE.search(index, ["gas"], n=5).orderBy("rank").collect()
+    assert [(r.rank, r.doc_id) for r in found] == [(i + 1, f"{i:04d}") for i in range(5)]
