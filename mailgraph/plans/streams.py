@@ -25,6 +25,7 @@ from mailgraph.streaming import simple as SM
 
 SEARCHES = ("gas storage contract", "Capacity dispute penalty", "café", "urgent")
 RUN_TO_END = {"availableNow": True}
+REPLAY_BLOCK = 8 << 20
 
 
 def _feed_files(spark: SparkSession, base: str) -> dict:
@@ -54,13 +55,20 @@ def stream_edges(spark: SparkSession, base: str) -> DataFrame:
     return SS.read_edge_table(spark, _run_sentiment(spark, base))
 
 
+def write_replay(feed: DataFrame, folder: str, parts: int, block_bytes: int = REPLAY_BLOCK) -> None:
+    """Write `feed` as `parts` files in order of arrival, in blocks of about
+    `block_bytes` each. Tasks share a file by its blocks, so that a micro-batch
+    of one file keeps all cores busy."""
+    (feed.repartitionByRange(parts, "arrived_at", "partition", "offset")
+     .write.option("parquet.block.size", block_bytes).parquet(folder))
+
+
 def stream_compaction(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
     """Replay the feed in `parts` micro-batches, compacting the store on the
     way and at the end; return the email table just as it is then stored."""
     use_utc(spark)
     root = scratch_dir(spark, "compacted-stream")
-    feed = TB.read_table(spark, base, TB.MAIL_FEED)
-    feed.repartitionByRange(parts, "arrived_at", "partition", "offset").write.parquet(f"{root}/feed")
+    write_replay(TB.read_table(spark, base, TB.MAIL_FEED), f"{root}/feed", parts)
     scores = SC.normalize_scores(TB.read_table(spark, base, TB.MODEL_SCORES), model=PRIMARY_MODEL)
     SS.run_sentiment_stream(spark, f"{root}/store", f"{root}/_checkpoint", scores=scores,
                             feed_path=f"{root}/feed", max_files_per_trigger=1, trigger=RUN_TO_END,

@@ -54,6 +54,17 @@ def test_dedup_stream_reads_a_feed_of_several_files(spark, odd, tmp_path):
     assert wanted and len(ids) == len(wanted) and set(ids) == wanted
 
 
+def test_a_replayed_file_can_be_shared_by_tasks(spark, tmp_path):
+    # made-up feed rows of 3 MB in all
+    feed = spark.range(3000).selectExpr(
+        "'t' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS arrived_at",
+        "'k' AS key", "repeat(sha2(string(id), 256), 16) AS value")
+    P.write_replay(feed, str(tmp_path / "feed"), 2, P.REPLAY_BLOCK // 32)
+    files = [pq.ParquetFile(f) for f in (tmp_path / "feed").glob("*.parquet")]
+    assert len(files) == 2 and all(f.num_row_groups >= 3 for f in files)
+    assert sum(f.metadata.num_rows for f in files) == 3000
+
+
 def _split_feed(base, folder, n_parts):
     """Write the feed as n parquet files in arrival order (a stand-in for a
     topic read in several micro-batches)."""
