@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mailgraph.llm import language, quality, transcripts
@@ -78,6 +79,19 @@ def test_quality_of_held_out_documents(spark):
     assert all((r.score >= quality.CUT) == bool(r.quality) for r in rows)
 
 
+def test_quality_learns_from_all_labels(spark):
+    # made-up documents; 100 of 5,100 good ones hold numbers, those with the last hashes
+    last = Window.orderBy(F.desc(F.xxhash64("doc_id")))
+    good = spark.range(5100).withColumnRenamed("id", "doc_id").withColumn(
+        "text", F.when(F.row_number().over(last) <= 100, "12 345 6789 12").otherwise("all is well here"))
+    bad = spark.range(6000, 6050).selectExpr("id AS doc_id", "'$$ all## is $$' AS text")
+    docs = good.withColumn("quality", F.lit(1)).union(bad.withColumn("quality", F.lit(0))).cache()
+    some = docs.where("text NOT LIKE '12%'")
+    whole, part = (quality.train(docs.drop("quality"), d.drop("text")) for d in (docs, some))
+    assert abs(whole.weights - part.weights).max() > 1e-3
+    assert quality.scored(docs, whole).where("(score >= 0.3) <> (quality = 1)").count() == 0
+
+
 def test_quality_of_odd_rows_and_no_labels(odd_docs, no_docs):
     labels = odd_docs.select("doc_id", F.lit(1).alias("quality"))
     ranking = quality.train(odd_docs, labels)
