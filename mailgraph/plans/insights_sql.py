@@ -143,7 +143,7 @@ SELECT rank,
 FROM recent
 """
 
-CONTACTS_BASE = (*SCORED_BASE, FQ.EDGES)
+CONTACTS_BASE = (*SCORED_BASE, FQ.SIGNED, FQ.EDGES)
 
 TRAFFIC_BY_SCOPE_SQL = _w(*CONTACTS_BASE) + """
 SELECT CASE WHEN contains(src, 'corvane') THEN 'internal' ELSE 'external' END AS src_scope,

@@ -36,7 +36,7 @@ LEFT JOIN pick p ON p.src = a.src AND p.dst = a.dst
 """
 
 EDGE_STORE_MERGE_SQL = FQ._with(FQ.DECODED, FQ.KEYED, FQ.DEDUP, FQ.CLEAN, FQ.SCORES, FQ.SCORED,
-                                FQ.EDGES) + """
+                                FQ.SIGNED, FQ.EDGES) + """
 , j AS (
   SELECT s.edge_id AS s_edge_id, s.src AS s_src, s.dst AS s_dst, s.weight AS s_weight,
          s.first_contact_at AS s_first, s.last_contact_at AS s_last,
